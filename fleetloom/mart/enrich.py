@@ -60,10 +60,14 @@ def with_last_contact(rows: DataFrame) -> DataFrame:
     return Sequences(rows, "vehicle_name", NAME_ORDER).fill_forward(rows, CONTACT, LAST_CONTACT)
 
 
+def contact_trail(rows: DataFrame, *extra: str) -> DataFrame:
+    """The rows that name a contact, in just the columns that ``with_last_contact`` looks at."""
+    return rows.where(F.isnotnull(CONTACT)).select(*extra, *CONTACT_TRAIL)
+
+
 def last_contact_rows(rows: DataFrame, *also_by: str) -> DataFrame:
     """Per vehicle name, its last row with a contact: all that later rows need of these rows."""
-    named = rows.where(F.isnotnull(CONTACT)).select(*also_by, *CONTACT_TRAIL)
-    return latest_per_key(named, [*also_by, "vehicle_name"], NAME_ORDER)
+    return latest_per_key(contact_trail(rows, *also_by), [*also_by, "vehicle_name"], NAME_ORDER)
 
 
 def read_real_rows(spark: SparkSession, data_dir: str) -> DataFrame:

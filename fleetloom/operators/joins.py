@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are small; a larger one gets shuffled."""
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= limit_bytes else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a lookup table are small enough to broadcast it."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it is small; a larger one is joined by a shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def skew_join(

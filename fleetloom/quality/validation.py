@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +56,14 @@ def failing_rows(
         .groupBy(*keys, version, "newest")
         .agg(F.count("*").alias("copies"))
     )
-    failed = names_where(
-        **rules, superseded=F.col(version) < F.col("newest"), repeated=F.col("copies") > 1
-    )
+    checks = rules | {
+        "superseded": F.col(version) < F.col("newest"),
+        "repeated": F.col("copies") > 1,
+    }
     return (
         skew_join(rows, materialise(versions), [*keys, version], "left")
-        .select(*rows.columns, failed.alias("failed_rules"))
-        .where(F.size("failed_rules") > 0)
+        .where(reduce(or_, checks.values()))
+        .select(*rows.columns, names_where(**checks).alias("failed_rules"))
     )
 
 

@@ -73,19 +73,13 @@ def customer_fleet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_off_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written-off vehicle with the last customer known when the write-off first showed."""
     rows = enrich.read_real_rows(spark, data_dir)
-    position = F.struct(*enrich.NAME_ORDER)
-    details = "vehicle_name", "write_off_date", "write_off_type", "assembly_date"
-    write_offs = (
-        rows.dropna(subset="write_off_date")
-        .groupBy("vehicle_id")
-        .agg(F.min_by(F.struct(*enrich.NAME_ORDER, *details, contacts.CONTACT), position).alias("row"))
-        .select("row.*")
-    )
+    details = "write_off_date", "write_off_type", "assembly_date"
+    first = F.min_by(F.struct(*enrich.CONTACT_TRAIL, *details), F.struct(*enrich.NAME_ORDER))
+    per_vehicle = rows.where(F.isnotnull("write_off_date")).groupBy("vehicle_id")
+    write_offs = materialise(per_vehicle.agg(first.alias("row")).select("row.*"))
     # Only the contacts of the names concerned are sorted and carried forward.
-    trail = rows.dropna(subset=contacts.CONTACT).select(*enrich.CONTACT_TRAIL)
-    write_offs = materialise(write_offs)
     names = write_offs.select("vehicle_name").distinct()
-    context = skew_join(trail, names, ["vehicle_name"], "left_semi")
+    context = skew_join(enrich.contact_trail(rows), names, ["vehicle_name"], "left_semi")
     filled = enrich.with_last_contact(write_offs.unionByName(context, allowMissingColumns=True))
     return filled.dropna(subset="write_off_date").select(
         *mart_columns("vehicle_id", "write_off_date", "write_off_type"),

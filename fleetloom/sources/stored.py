@@ -64,21 +64,23 @@ class StoredTable:
             rows = self.spark.read.option("basePath", self.path).parquet(*paths)
             return rows.drop("write", self._partition) if self.bucket_by else rows.drop("write")
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.read.schema(self.schema).parquet().limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, label: str, partitions: Partitions = ()) -> None:
+    def replace(
+        self, rows: DataFrame, label: str, partitions: Partitions = (), shuffle: bool = True
+    ) -> None:
         """Replace the partitions that the rows fall into, or the whole table if it has none.
 
-        Those listed in ``partitions`` are replaced even if no row falls into them.
+        Those listed in ``partitions`` are replaced even if no row falls into them. The ``shuffle``
+        avoids small files, and can be saved if the rows already lie together by partition.
         """
-        self._write(rows, "replace", label, partitions)
+        self._write(rows, "replace", label, partitions, shuffle)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows and keep the stored ones."""
-        self._write(rows, "append", label, ())
+        self._write(rows, "append", label, (), shuffle=True)
 
     def merge(
         self, batch: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
@@ -117,17 +119,17 @@ class StoredTable:
             return rows
         return rows.withColumn(self._partition, F.pmod(F.xxhash64(*self.bucket_by), self.buckets))
 
-    def _write(self, rows: DataFrame, mode: str, label: str, partitions: Partitions) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, label: str, partitions: Partitions, shuffle: bool
+    ) -> None:
         number = max((int(write["number"]) for write in self._writes("write=*")), default=0) + 1
         name = f"write={number:06d}-{mode}-{label}"
         if not _WRITE.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if self._partition:
-            balanced = self._with_partition(rows).hint("rebalance", self._partition)
-            writer = balanced.write.partitionBy(self._partition)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.path}/{name}")
+        rows = self._with_partition(rows)
+        if self._partition and shuffle:
+            rows = rows.hint("rebalance", self._partition)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=self._partition)
         files = self._file_system()
         written = {path.split("/")[-1] for path in self._glob(f"{name}/*=*")} if partitions else ()
         for emptied in {self._subfolder(value) for value in partitions}.difference(written):
