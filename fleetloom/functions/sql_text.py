@@ -14,11 +14,16 @@ COMMENT_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*"
 # A reference: optional project, dataset and name, bare or in backticks or brackets.
 _WORD = r"[\p{L}\p{N}_]"
 _SPACE = r"\p{IsWhite_Space}"
-REFERENCE_PATTERN = (
+_NAME_PATTERN = (
     rf"(?iu:FROM|JOIN){_SPACE}+[`\[]?"
-    rf"(?:({_WORD}[-{_WORD}]+?)`?[:.])?`?({_WORD}+?)`?\.`?({_WORD}+)"
-    rf"[`\]]?(?:{_SPACE}|\z)"
+    rf"(?:({_WORD}[-{_WORD}]+?)`?[:.])?`?({_WORD}+?)`?\.`?({_WORD}+)[`\]]?"
 )
+REFERENCE_PATTERN = rf"{_NAME_PATTERN}(?:{_SPACE}|\z)"
+
+# For running a text: any such name, whatever follows it. Comments and string literals match as a
+# whole, with no groups, so that names inside them are left alone.
+_INERT_PATTERN = rf"{COMMENT_PATTERN}|'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\""
+MENTION_PATTERN = rf"{_INERT_PATTERN}|{_NAME_PATTERN}"
 
 
 def without_comments(text: Column | str) -> Column:
@@ -31,9 +36,11 @@ def reference_matches(text: Column | str) -> Column:
     return F.regexp_extract_all(without_comments(text), F.lit(REFERENCE_PATTERN), 0)
 
 
-def reference_parts(match: Column | str, own_project: Column | str) -> list[Column]:
+def reference_parts(
+    match: Column | str, own_project: Column | str, pattern: str = REFERENCE_PATTERN
+) -> list[Column]:
     """``ref_project``, ``ref_dataset`` and ``ref_name`` of one match, spelled as written."""
-    project, dataset, name = (F.regexp_extract(match, REFERENCE_PATTERN, n) for n in (1, 2, 3))
+    project, dataset, name = (F.regexp_extract(match, pattern, group) for group in (1, 2, 3))
     return [
         F.coalesce(F.nullif(project, F.lit("")), own_project).alias("ref_project"),
         dataset.alias("ref_dataset"),
@@ -41,6 +48,29 @@ def reference_parts(match: Column | str, own_project: Column | str) -> list[Colu
     ]
 
 
+def mentions(text: Column | str) -> Column:
+    """An array with every match of ``MENTION_PATTERN``, in order."""
+    return F.regexp_extract_all(text, F.lit(MENTION_PATTERN), 0)
+
+
+def replace_mentions(text: Column | str, replacements: Column) -> Column:
+    """The text with each of its ``mentions`` that is a key of the map replaced by the value."""
+    pieces = F.zip_with(
+        F.split(text, MENTION_PATTERN),
+        mentions(text),
+        lambda before, mention: F.concat_ws("", before, F.coalesce(replacements[mention], mention)),
+    )
+    return F.array_join(pieces, "")
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether the text holds nothing but spaces, tabs and line ends."""
     return F.btrim(text, F.lit(" \t\r\n")) == ""
+
+
+def is_single_query(text: Column | str) -> Column:
+    """A quick check, short of parsing: one statement, a query, with nothing left unclosed."""
+    code = F.regexp_replace(text, rf"{_INERT_PATTERN}|`[^`]*`", " ")
+    shaped = code.rlike(r"""(?i)\A[\s(]*+(?:SELECT|WITH)\b[^;'"`]*+[;\s]*+\z""")
+    opened, closed = (F.regexp_count(code, F.lit(bracket)) for bracket in (r"\(", r"\)"))
+    return shaped & (opened == closed) & ~code.contains("/*")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetloom.catalog import steps, sync
+from fleetloom.catalog import serving, steps, sync
 from fleetloom.ingest import loads, sheets
 from fleetloom.mart import build, extracts, history, store
 from fleetloom.models import early_return, forecast, maintenance_risk, usage
@@ -105,6 +105,7 @@ JOBS = _by_name(
     steps.orphan_view_cleanup,
     steps.view_authorisation,
     steps.removed_dataset_cleanup,
+    serving.folder_views_evaluate,
     snapshots.stream_snapshot_enrichment,
     snapshots.stream_daily_uptime,
     vehicles.stream_latest_vehicle_state,

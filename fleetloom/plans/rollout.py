@@ -14,13 +14,13 @@ from fleetloom.views.lineage import name_parts, node, reference_edges
 from fleetloom.views.references import OBJECT, VIEW, deployed_views, is_view, with_presence
 
 
-def with_waves(views: DataFrame) -> DataFrame:
+def with_waves(views: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each view's ``needed_views`` among the others, and the ``wave`` in which to create it.
 
     Wave 0 needs no other view. A view on or above a cycle has no wave.
     """
     names = views.select(node(VIEW).alias("dst"))
-    needs = materialise(skew_join(reference_edges(views), names, ["dst"], "left_semi"))
+    needs = materialise(skew_join(edges, names, ["dst"], "left_semi"))
     counts = needs.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("needed_views"))
     wave = F.when(F.isnull("needed_views"), 0).otherwise(F.col("height"))
     return (
@@ -35,7 +35,7 @@ def view_deploy_order(
 ) -> DataFrame:
     """The folder's views in waves, such that each comes after all the views that it reads."""
     views = wanted_views(read_files(spark, data_dir, tree)).withColumn("project", F.lit(project))
-    return with_waves(views).select(*VIEW_KEY, "needed_views", "wave")
+    return with_waves(views, reference_edges(views)).select(*VIEW_KEY, "needed_views", "wave")
 
 
 def sync_drop_impact(
