@@ -29,8 +29,9 @@ def synchronise(catalog: Catalog, files: DataFrame, stop_after: str | None = Non
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"No such step: {stop_after!r}. The steps are {', '.join(STEPS)}.")
-    plans = StoredTable(catalog.spark, f"{catalog.folder}/sync_plan")
-    log = StoredTable(catalog.spark, f"{catalog.folder}/action_log")
+    folder = f"{catalog.folder}/syncs/{catalog.project}"
+    plans = StoredTable(catalog.spark, f"{folder}/plan")
+    log = StoredTable(catalog.spark, f"{folder}/action_log")
     run = f"{catalog.project}.{len(log.labels()) + 1}"
     if run not in plans.labels():
         state = catalog.datasets.read(), catalog.objects.read(), catalog.entries.read()

@@ -14,16 +14,14 @@ COMMENT_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*"
 # A reference: optional project, dataset and name, bare or in backticks or brackets.
 _WORD = r"[\p{L}\p{N}_]"
 _SPACE = r"\p{IsWhite_Space}"
-_NAME_PATTERN = (
-    rf"(?iu:FROM|JOIN){_SPACE}+[`\[]?"
-    rf"(?:({_WORD}[-{_WORD}]+?)`?[:.])?`?({_WORD}+?)`?\.`?({_WORD}+)[`\]]?"
-)
-REFERENCE_PATTERN = rf"{_NAME_PATTERN}(?:{_SPACE}|\z)"
+_NAME = rf"[`\[]?(?:({_WORD}[-{_WORD}]+?)`?[:.])?`?({_WORD}+?)`?\.`?({_WORD}+)[`\]]?"
+REFERENCE_PATTERN = rf"(?iu:FROM|JOIN){_SPACE}+{_NAME}(?:{_SPACE}|\z)"
 
-# For running a text: any such name, whatever follows it. Comments and string literals match as a
-# whole, with no groups, so that names inside them are left alone.
-_INERT_PATTERN = rf"{COMMENT_PATTERN}|'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\""
-MENTION_PATTERN = rf"{_INERT_PATTERN}|{_NAME_PATTERN}"
+# Running a text takes a wider rule, the mention: such a name whatever follows it, and also after a
+# comment. Comments ('#' too) and string literals match as a whole, so names in them are left alone.
+_ANY_COMMENT = rf"{COMMENT_PATTERN}|#[^\n]*"
+_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
+MENTION_PATTERN = rf"{_ANY_COMMENT}|{_STRING}|\b(?i:FROM|JOIN)(?:\s|{_ANY_COMMENT})++{_NAME}"
 
 
 def without_comments(text: Column | str) -> Column:
@@ -54,13 +52,13 @@ def mentions(text: Column | str) -> Column:
 
 
 def replace_mentions(text: Column | str, replacements: Column) -> Column:
-    """The text with each of its ``mentions`` that is a key of the map replaced by the value."""
-    pieces = F.zip_with(
-        F.split(text, MENTION_PATTERN),
-        mentions(text),
-        lambda before, mention: F.concat_ws("", before, F.coalesce(replacements[mention], mention)),
-    )
-    return F.array_join(pieces, "")
+    """The text with its ``mentions`` replaced as a map says, and '#' comments in Spark's form."""
+
+    def rewritten(before: Column, mention: Column) -> Column:
+        as_it_was = F.regexp_replace(mention, "^#", "--")
+        return F.concat_ws("", before, F.coalesce(replacements[mention], as_it_was))
+
+    return F.array_join(F.zip_with(F.split(text, MENTION_PATTERN), mentions(text), rewritten), "")
 
 
 def is_blank(text: Column | str) -> Column:
@@ -70,7 +68,7 @@ def is_blank(text: Column | str) -> Column:
 
 def is_single_query(text: Column | str) -> Column:
     """A quick check, short of parsing: one statement, a query, with nothing left unclosed."""
-    code = F.regexp_replace(text, rf"{_INERT_PATTERN}|`[^`]*`", " ")
+    code = F.regexp_replace(text, rf"{_ANY_COMMENT}|{_STRING}|`[^`]*`", " ")
     shaped = code.rlike(r"""(?i)\A[\s(]*+(?:SELECT|WITH)\b[^;'"`]*+[;\s]*+\z""")
     opened, closed = (F.regexp_count(code, F.lit(bracket)) for bracket in (r"\(", r"\)"))
     return shaped & (opened == closed) & ~code.contains("/*")

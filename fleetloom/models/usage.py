@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.vehicles import in_groups
 from fleetloom.mart.days import read_vehicle_days
-from fleetloom.sources.scratch import save_and_count
+from fleetloom.sources.scratch import checkpoint, save_and_count
 
 SHARES = {
     "active_share": "Active Fleet",
@@ -21,18 +21,21 @@ def vehicle_usage_clusters(
 ) -> DataFrame:
     """Group the vehicles by k-means on their shares of active, available and maintenance days.
 
-    K-means can settle on a poor split, so the best of several seeded attempts is taken.
+    The centres are fitted to a grid of whole percents, weighted by vehicles, which stops growing
+    with the fleet. K-means can settle on a poor split, so the best of several attempts is taken.
     """
     in_group = [in_groups(group).cast("int").alias(name) for name, group in SHARES.items()]
-    shares, vehicles = save_and_count(
+    shares = checkpoint(
         read_vehicle_days(spark, data_dir, *in_group)
         .groupBy("vehicle_id")
         .agg(*(F.avg(name).alias(name) for name in SHARES))
     )
-    if not vehicles:
+    grid, cells = save_and_count(shares.groupBy(*(F.round(n, 2).alias(n) for n in SHARES)).count())
+    if cells < 2:
         return shares.withColumn("cluster_id", F.lit(0).cast("long"))
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-    fits = [KMeans(k=profiles, seed=seed, tol=1e-3).fit(points) for seed in range(attempts)]
+    as_points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform
+    learners = [KMeans(k=profiles, weightCol="count", tol=1e-3, seed=n) for n in range(attempts)]
+    fits = [learner.fit(as_points(grid)) for learner in learners]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     cluster = F.col("prediction").cast("long").alias("cluster_id")
-    return best.transform(points).select(*shares.columns, cluster)
+    return best.transform(as_points(shares)).select(*shares.columns, cluster)

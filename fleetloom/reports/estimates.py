@@ -27,13 +27,15 @@ def approx_active_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"contacts": "contact_id", "vehicles": "vehicle_id"}
     snapshot = read_table(spark, data_dir, SNAPSHOT)
     active = snapshot.where(F.col("historically_current") & F.isnotnull("contact_id"))
-    return (
+    sketches = (
         with_country(active, read_table(spark, data_dir, LOCATIONS))
         .groupBy("country_short", month_start("snapshot_date"))
         .agg(*(F.hll_sketch_agg(ids, _REGISTER_BITS).alias(name) for name, ids in counted.items()))
-        .cube("country_short", "month_start")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
     )
+    keys = ["country_short", "month_start"]
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    grouped = sketches.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*merged)
+    return grouped.unionByName(sketches.agg(*merged), allowMissingColumns=True)
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches; with a constant key, no input simply gives no row.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

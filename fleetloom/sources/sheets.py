@@ -19,19 +19,22 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, quoteAll=True, lineSep="\n", **_DIALECT)
 
 
-def read_sheet(
-    spark: SparkSession, path: str, schema: StructType, line_end: str = "\n"
-) -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Left to guess, Spark would also rewrite line breaks in cells."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a CSV sheet. Empty cells become null and rows of empty cells are skipped.
 
-    A wrong header or a cell of the wrong type fails the load instead of turning into nulls. The
-    line end is stated, not guessed, because guessing also rewrites line breaks inside cells.
+    A wrong header or a cell of the wrong type fails the load instead of turning into nulls.
     """
     rows = spark.read.csv(
         path,
         schema,
         multiLine=True,
-        lineSep=line_end,
+        lineSep=_line_end(spark, path),
         enforceSchema=False,
         mode="FAILFAST",
         **_DIALECT,
