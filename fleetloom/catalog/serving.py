@@ -100,7 +100,9 @@ def register_views(files: DataFrame, objects: DataFrame, project: str = PROJECT)
     )
 
 
-def read_view(registry: DataFrame, dataset: str, view_name: str, open_table: TableOpener) -> DataFrame:
+def read_view(
+    registry: DataFrame, dataset: str, view_name: str, open_table: TableOpener
+) -> DataFrame:
     """A registered view's rows, computed from the current tables when they are asked for.
 
     Faults that take a full analysis to find, such as an unknown column, are raised here by Spark.

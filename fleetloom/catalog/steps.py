@@ -41,8 +41,8 @@ def view_deploy(
     files = read_files(spark, data_dir, tree)
     label = _new_label("deploy")
     datasets = plan_datasets(files, catalog.datasets.read(), project)
-    views = plan_views(files, catalog.objects.read(), project).select(*VIEW_KEY, "sql_text", "action")
-    views = publish(having_action(views, "create", "update", "conflict"), f"{catalog.folder}/deploy")
+    wanted = plan_views(files, catalog.objects.read(), project).where(F.isnotnull("file_path"))
+    views = publish(wanted.select(*VIEW_KEY, "sql_text", "action"), f"{catalog.folder}/deploy")
     catalog.create_datasets(having_action(datasets, "create"), label)
     catalog.upsert_views(having_action(views, "create", "update"), label)
 
@@ -70,10 +70,8 @@ def orphan_view_cleanup(
     names = tally_names(files, catalog.objects.read(), project)
     unmatched = names.where(F.col("is_view") != (F.col("file_count") > 0))
     outcome = F.when(F.col("is_view"), "deleted").otherwise("no_view").alias("outcome")
-    mismatches = publish(
-        skew_join(unmatched, checked, ["dataset"], "left_semi").select(*VIEW_KEY, outcome, "file_count"),
-        f"{catalog.folder}/mismatches",
-    )
+    found = skew_join(unmatched, checked, ["dataset"]).select(*VIEW_KEY, outcome, "file_count")
+    mismatches = publish(found, f"{catalog.folder}/mismatches")
     warnings = skew_join(view_files(files), mismatches, VIEW_KEY, "left_semi")
     publish(warnings.select("file_path", *VIEW_KEY), f"{catalog.folder}/files_without_view")
     catalog.drop_views(mismatches.where(F.col("outcome") == "deleted"), _new_label("orphans"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.common import moment
 from fleetloom.operators.joins import skew_join
+from fleetloom.session import side_by_side
 from fleetloom.settings import STORAGE_LOCATION
 from fleetloom.sources.schemas import ACCESS_ENTRIES, DATASETS, OBJECTS, SCHEMAS
 from fleetloom.sources.scratch import new_folder
@@ -35,11 +36,14 @@ class Catalog:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, project: str, store: str | None) -> "Catalog":
-        """The catalog in ``store`` or a new folder. Tables that it lacks come from the data folder."""
+        """The catalog in ``store`` or a new folder. Tables that it lacks come from ``data_dir``."""
         catalog = cls(spark, store or new_folder(spark, "catalog"), project)
-        for name, table in catalog._tables.items():
-            if not table.labels():
-                table.replace(read_table(spark, data_dir, name), "import")
+
+        def seed(name: str) -> None:
+            if not catalog._tables[name].labels():
+                catalog._tables[name].replace(read_table(spark, data_dir, name), "import")
+
+        side_by_side(spark, seed, catalog._tables)
         return catalog
 
     def create_datasets(
@@ -69,9 +73,9 @@ class Catalog:
     def add_grants(self, grants: DataFrame, label: str) -> None:
         """Let each view (``dataset``, ``view_name``) read its target dataset, of any project."""
         view = F.struct(F.lit(self.project).alias("project"), "dataset", "view_name")
-        unused = F.lit(None).cast("string")
-        entries = grants.select("target_project", "target_dataset", unused, F.lit("view"), unused, view)
-        _append(self.entries, label, entries.toDF(*SCHEMAS[ACCESS_ENTRIES].names))
+        entries = grants.select("target_project", "target_dataset", F.lit("view"), view)
+        entries = entries.toDF("project", "dataset", "entity_type", "view_ref")
+        _append(self.entries, label, entries.to(SCHEMAS[ACCESS_ENTRIES]))
 
     def drop_datasets(self, datasets: DataFrame, label: str) -> None:
         """Delete the datasets named in column ``dataset``, with their objects and access entries.

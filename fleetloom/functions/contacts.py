@@ -15,8 +15,11 @@ def is_business(contact: str = CONTACT) -> Column:
 
 def company(contact: str = CONTACT) -> Column:
     """The third part of the name, untrimmed; null if it has fewer parts."""
-    name = F.col(contact)
-    return F.when(name.contains(" | "), F.get(F.split(name, r" \| "), 2))
+    # Searching is several times faster than split, which compiles its pattern for every row.
+    separator, width = F.lit(rules.NAME_SEPARATOR), len(rules.NAME_SEPARATOR)
+    second = F.position(separator, contact, F.position(separator, contact) + width)
+    rest = F.substr(contact, second + width)
+    return F.when(second > 0, F.substring_index(rest, rules.NAME_SEPARATOR, 1))
 
 
 def company_key(contact: str = CONTACT) -> Column:

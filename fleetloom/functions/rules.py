@@ -78,6 +78,7 @@ UNSERVICED_NAME_PREFIX = "ACJ"
 
 # A business contact is written "[B2B] | country | company".
 BUSINESS_TAG = "[B2B]"
+NAME_SEPARATOR = " | "
 
 # The product behind each business plan.
 PRODUCTS = {

@@ -43,7 +43,8 @@ def snapshot_load_merge(spark: SparkSession, data_dir: str, store: str | None =
     table = snapshot_table(spark, store or new_folder(spark, "snapshots"))
     loaded = F.col("loaded_at")
     quarter = F.trunc(loaded.cast("date"), "quarter")
-    for start, end in sorted(snapshot.select(quarter, F.add_months(quarter, 3)).distinct().collect()):
+    quarters = snapshot.select(quarter, F.add_months(quarter, 3)).distinct().collect()
+    for start, end in sorted(quarters):
         load = snapshot.where((loaded >= moment(start)) & (loaded < moment(end)))
         merge_snapshot_load(table, load, f"quarter_{start}")
     return table.read().select(

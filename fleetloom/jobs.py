@@ -9,7 +9,7 @@ from fleetloom.ingest import loads, sheets
 from fleetloom.mart import build, extracts, history, store
 from fleetloom.models import early_return, forecast, maintenance_risk, usage
 from fleetloom.plans import changes, rollout
-from fleetloom.quality import coverage, identity, validation
+from fleetloom.quality import coverage, deliveries, identity, validation
 from fleetloom.reports import (
     assignments,
     customers,
@@ -57,7 +57,9 @@ JOBS = _by_name(
     coverage.unmapped_values,
     coverage.snapshot_gaps,
     coverage.snapshot_assignment_mismatch,
+    deliveries.snapshot_load_audit,
     identity.vehicle_identity_clusters,
+    identity.borrowed_customers,
     uptime.customer_uptime_weekly,
     uptime.rolling_uptime_by_country,
     uptime.true_uptime_region_rollup,
@@ -91,10 +93,12 @@ JOBS = _by_name(
     folder.folder_rule_violations,
     references.view_dependencies,
     references.broken_references,
+    references.cross_location_references,
     references.object_usage,
     references.grant_audit,
     lineage.view_lineage_closure,
     lineage.view_cycles,
+    changes.sync_dry_run,
     changes.view_plan,
     changes.inventory_summary,
     rollout.view_deploy_order,

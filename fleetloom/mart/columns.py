@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, flags, places, products, vehicles
@@ -98,6 +98,9 @@ def _definitions(as_of: date) -> dict[str, str | Callable[[], Column]]:
 
 MART_COLUMNS = tuple(_definitions(AS_OF))
 
+# The columns that change for past days too when the reporting day moves on.
+DATED_COLUMNS = ("product_family", "vehicle_age_days", "is_vehicles_moved_b2b")
+
 # What the fleet dashboard shows of each row.
 DASHBOARD_COLUMNS = (
     "vehicle_id",
@@ -122,3 +125,10 @@ def mart_columns(*names: str, as_of: date = AS_OF) -> list[Column]:
     definitions = _definitions(as_of)
     chosen = ((name, definitions[name]) for name in names)
     return [(F.col(how) if isinstance(how, str) else how()).alias(name) for name, how in chosen]
+
+
+def with_source_names(mart: DataFrame) -> DataFrame:
+    """Add to mart rows their renamed inputs under the old names, so that rules apply to them."""
+    definitions = _definitions(AS_OF).items()
+    sources = {how: F.col(name) for name, how in definitions if isinstance(how, str)}
+    return mart.withColumns(sources | {"operator_count": F.col("historical_operator_count")})

@@ -32,7 +32,9 @@ def with_segment(located: DataFrame, customers: DataFrame) -> DataFrame:
     A company listed twice for a country, in whatever case, doubles its rows.
     """
     sheet = customers.select(
-        F.lower("customer").alias("sheet_company"), F.col("country").alias("sheet_country"), "segment"
+        F.lower("customer").alias("sheet_company"),
+        F.col("country").alias("sheet_country"),
+        "segment",
     )
     same_company = F.lower(contacts.company()) == F.col("sheet_company")
     same_country = F.col("country_short") == F.col("sheet_country")

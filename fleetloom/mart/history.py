@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.operators.intervals import (
@@ -51,16 +51,15 @@ def life_totals(history: DataFrame, steps: DataFrame) -> DataFrame:
     return running_totals(steps.unionByName(origins, allowMissingColumns=True), VEHICLE)
 
 
-def contact_debuts(covered: DataFrame) -> DataFrame:
-    """Per contact, the ``debut``: the interval with which it first appears anywhere in the fleet.
+def contact_debuts(covered: DataFrame, rank: Column) -> DataFrame:
+    """Per contact, its ``debut``: the lowest ``rank`` of its intervals anywhere in the fleet.
 
     A debut marks the change from the contact before it in order of ids. The smallest contact has
     none before it, so its ``is_debut`` is null instead of true.
     """
-    earliest = F.min(F.struct("first_date", "vehicle_id", "assignment_id", "last_date"))
     known = covered.where(F.isnotnull("contact_id"))
     smallest = known.agg(F.min("contact_id")).scalar()
-    debuts = known.groupBy("contact_id").agg(earliest.alias("debut"))
+    debuts = known.groupBy("contact_id").agg(F.min(rank).alias("debut"))
     return debuts.withColumn("is_debut", F.when(F.col("contact_id") > smallest, True))
 
 
@@ -71,7 +70,7 @@ def operator_periods(history: DataFrame, calendar: DataFrame, as_of: date) -> Da
     several history rows are ambiguous and belong to no interval.
     """
     covered = within_calendar(covered_intervals(history, as_of), calendar)
-    debuts = contact_debuts(covered).where("is_debut")
+    debuts = contact_debuts(covered, F.struct("first_date", "vehicle_id")).where("is_debut")
     steps = boundaries(covered, VEHICLE, covering_rows=F.lit(1)).unionByName(
         debuts.select("debut.vehicle_id", "debut.first_date", F.lit(1).alias("debuts")),
         allowMissingColumns=True,
@@ -125,21 +124,14 @@ def assignment_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     calendar = read_table(spark, data_dir, CALENDAR)
     # Of identical rows only one is the debut. Their place in the files tells them apart, and
     # unlike a generated id it is the same when a task is retried.
-    origin = F.struct("_metadata.file_path", "_metadata.row_index").alias("origin")
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("origin")
     covered = within_calendar(covered_intervals(history.select("*", origin), as_of), calendar)
     rank = F.struct("first_date", "vehicle_id", "assignment_id", "origin")
-    known = covered.where(F.isnotnull("contact_id"))
-    earliest = known.groupBy("contact_id").agg(F.min(rank).alias("earliest"))
-    marked = skew_join(covered, earliest, ["contact_id"], "left").select(
-        "assignment_id",
-        "vehicle_id",
-        "contact_id",
-        "first_date",
-        "last_date",
-        F.when(rank == F.col("earliest"), F.col("first_date")).alias("debut_date"),
+    debut_date = F.when(rank == F.col("debut"), F.col("first_date"))
+    marked = skew_join(covered, contact_debuts(covered, rank), ["contact_id"], "left")
+    days = expand_days(marked.withColumn("debut_date", debut_date), "history_date")
+    on_debut = F.col("history_date") == F.col("debut_date")
+    is_debut = F.when(on_debut, F.col("is_debut")).when(F.isnotnull("contact_id"), False)
+    return days.select(
+        "assignment_id", "vehicle_id", "contact_id", "history_date", is_debut.alias("is_debut")
     )
-    smallest = known.agg(F.min("contact_id")).scalar()
-    on_debut = F.col("history_date").eqNullSafe(F.col("debut_date"))
-    undefined = F.isnull("contact_id") | (on_debut & (F.col("contact_id") == smallest))
-    days = expand_days(marked, "history_date")
-    return days.withColumn("is_debut", F.when(~undefined, on_debut)).drop("debut_date")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.sources.scratch import save_and_count
+from fleetloom.sources.scratch import checkpoint
 
 
 def smoothed_rate(hits: Column, trials: Column, prior: float, weight: float) -> Column:
@@ -27,16 +27,18 @@ def train(examples: DataFrame, features: Sequence[str], label: str) -> LogisticR
     many passes then run over a table that stops growing with the number of examples. Without any
     examples the model is undecided and scores everything 0.5.
     """
-    cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).count()
-    cells, count = save_and_count(cells)
-    if not count:
-        undecided = [(*[0.0] * len(features), outcome, 1) for outcome in (0.0, 1.0)]
+    outcome = F.col(label).cast("double").alias("label")
+    cells = checkpoint(examples.groupBy(*features, outcome).count())
+    if cells.isEmpty():
+        undecided = [(*[0.0] * len(features), value, 1) for value in (0.0, 1.0)]
         cells = examples.sparkSession.createDataFrame(undecided, cells.columns)
     learner = LogisticRegression(weightCol="count", family="binomial", regParam=0.01, tol=1e-4)
     return learner.fit(_assembled(cells, features))
 
 
-def with_risk(rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str]) -> DataFrame:
+def with_risk(
+    rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str]
+) -> DataFrame:
     """Add ``risk``: the model's probability that the label is true."""
     chance_of_false = vector_to_array(F.col("probability"))[0]
     scored = model.transform(_assembled(rows, features))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.vehicles import in_groups
 from fleetloom.mart.days import read_vehicle_days
-from fleetloom.sources.scratch import checkpoint, save_and_count
+from fleetloom.sources.scratch import checkpoint
 
 SHARES = {
     "active_share": "Active Fleet",
@@ -30,8 +30,8 @@ def vehicle_usage_clusters(
         .groupBy("vehicle_id")
         .agg(*(F.avg(name).alias(name) for name in SHARES))
     )
-    grid, cells = save_and_count(shares.groupBy(*(F.round(n, 2).alias(n) for n in SHARES)).count())
-    if cells < 2:
+    grid = checkpoint(shares.groupBy(*(F.round(name, 2).alias(name) for name in SHARES)).count())
+    if grid.count() < 2:
         return shares.withColumn("cluster_id", F.lit(0).cast("long"))
     as_points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform
     learners = [KMeans(k=profiles, weightCol="count", tol=1e-3, seed=n) for n in range(attempts)]

@@ -4,13 +4,14 @@ Nodes may be of any orderable type and must not be null. Every loop runs to its
 no limit on depth, and saves each pass to the shared folder, so a lost executor costs one pass.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import skew_join, with_group_totals
-from fleetloom.sources.scratch import materialise, save_and_count
+from fleetloom.sources.scratch import checkpoint, materialise
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -22,21 +23,26 @@ def _leading_on(edges: DataFrame) -> DataFrame:
     return skew_join(edges, _reversed(edges).select("dst").distinct(), ["dst"], "left_semi")
 
 
+def _single_hops(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.distinct().withColumn("hops", F.lit(1).cast("long")))
+
+
+def _shortest_of(known: DataFrame, longer: DataFrame) -> DataFrame:
+    paths = known.unionByName(longer.select("src", "dst", "hops"))
+    return checkpoint(paths.groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` joined by a path of one or more edges, with the fewest ``hops``.
 
     Once all distances up to n are known, a longer shortest path is one of exactly n hops plus a
     known one. So each pass doubles n, and extends only the paths on the frontier.
     """
-    reach = 1
-    paths, frontier = save_and_count(edges.distinct().withColumn("hops", F.lit(1).cast("long")))
-    while frontier:
-        heads = paths.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
-        tails = paths.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
-        longer = skew_join(heads, tails, ["via"]).drop("via")
-        best = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        reach *= 2
-        paths, frontier = save_and_count(best, F.col("hops") == reach)
+    paths, reach, hops = _single_hops(edges), 1, F.col("hops")
+    while not (frontier := paths.where(hops == reach)).isEmpty():
+        heads = frontier.select("src", F.col("dst").alias("via"))
+        tails = paths.select(F.col("src").alias("via"), "dst", (hops + reach).alias("hops"))
+        paths, reach = _shortest_of(paths, skew_join(heads, tails, ["via"])), 2 * reach
     return paths
 
 
@@ -46,16 +52,12 @@ def paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     It walks backwards from the targets, so the rest of the graph's paths are never formed. The
     edges are read in every pass and should be saved beforehand.
     """
-    hops = 1
-    direct = skew_join(edges, targets, ["dst"], "left_semi").distinct()
-    paths, frontier = save_and_count(direct.withColumn("hops", F.lit(1).cast("long")))
-    steps = edges.withColumnRenamed("dst", "via")
-    while frontier:
-        tails = paths.where(F.col("hops") == hops).select(F.col("src").alias("via"), "dst")
-        hops += 1
-        longer = skew_join(steps, tails, ["via"]).select("src", "dst", F.lit(hops).alias("hops"))
-        best = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        paths, frontier = save_and_count(best, F.col("hops") == hops)
+    paths, reach = _single_hops(skew_join(edges, targets, ["dst"], "left_semi")), 1
+    heads = edges.withColumnRenamed("dst", "via")
+    while not (frontier := paths.where(F.col("hops") == reach)).isEmpty():
+        reach += 1
+        tails = frontier.select(F.col("src").alias("via"), "dst", F.lit(reach).alias("hops"))
+        paths = _shortest_of(paths, skew_join(heads, tails, ["via"]))
     return paths
 
 
@@ -63,15 +65,14 @@ def heights(edges: DataFrame) -> DataFrame:
     """Per ``node`` with outgoing edges, the ``height``: the length of its longest path.
 
     The height is null if the node can reach a cycle. Each pass peels off the edges that lead
-    nowhere further, and a node's height is the number of passes in which it still has one.
+    nowhere further, and a node's height is the number of passes in which it still has one. The
+    edges should be saved beforehand.
     """
-    remaining, count = save_and_count(edges)
     passes, before = [], None
-    while count not in (0, before):
-        passes.append(remaining.select("src", F.lit(len(passes) + 1).alias("height")))
-        before = count
-        remaining, count = save_and_count(_leading_on(remaining))
-    endless = remaining.select("src", F.lit(None).cast("long").alias("height"))
+    while (count := edges.count()) not in (0, before):
+        passes.append(edges.select("src", F.lit(len(passes) + 1).alias("height")))
+        edges, before = checkpoint(_leading_on(edges)), count
+    endless = edges.select("src", F.lit(None).cast("long").alias("height"))
     return (
         reduce(DataFrame.unionByName, passes, endless)
         .groupBy(F.col("src").alias("node"))
@@ -93,8 +94,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.inline(F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))))
         ).distinct()
         around = with_group_totals(both_ways, ["src"], F.min(F.least(src, dst)).alias("low"))
-        around, unsettled = save_and_count(around, (low != src) & (low != dst), materialise)
-        if not unsettled:
+        around = materialise(around)
+        if around.where((low != src) & (low != dst)).isEmpty():
             return around.select(src.alias("node"), low.alias("component")).distinct()
         large_star = around.where(dst > src).select(dst.alias("src"), low.alias("dst"))
         below = with_group_totals(large_star, ["src"], F.min(dst).alias("low"))
@@ -111,13 +112,10 @@ def cycles(edges: DataFrame) -> DataFrame:
     again.
     """
     src, dst = F.col("src"), F.col("dst")
-    edges, count = save_and_count(edges, src != dst)
+    edges = checkpoint(edges)
     remaining = edges.where(src != dst)
     found = [edges.select(src.alias("node"), src.alias("root")).limit(0)]
-    while count:
-        remaining, count = _trim(remaining, count)
-        if not count:
-            break
+    while not (remaining := _trimmed(remaining)).isEmpty():
         marks = _best_in_reach(remaining, seed=len(found))
         settled = F.col("downstream") == F.col("upstream")
         found.append(marks.where(settled).select("node", F.col("upstream.node").alias("root")))
@@ -125,7 +123,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         marked = skew_join(remaining, sides.toDF("src", "src_side"), ["src"])
         marked = skew_join(marked, sides.toDF("dst", "dst_side"), ["dst"])
         inside = marked.where(F.col("src_side") == F.col("dst_side")).select(src, dst)
-        remaining, count = save_and_count(inside, save=materialise)
+        remaining = materialise(inside)
 
     totals = F.min("node").alias("component"), F.count("*").alias("size")
     groups = with_group_totals(reduce(DataFrame.unionByName, found), ["root"], *totals)
@@ -135,14 +133,14 @@ def cycles(edges: DataFrame) -> DataFrame:
     return groups.unionByName(alone)
 
 
-def _trim(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
+def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop edges at dead ends, in both directions, for as long as that removes a good share."""
-    while True:
-        before = count
+    before = math.inf
+    while 0 < (count := edges.count()) < 0.8 * before:
         entered = _reversed(edges).select("src").distinct()
-        edges, count = save_and_count(skew_join(_leading_on(edges), entered, ["src"], "left_semi"))
-        if count == 0 or count > 0.9 * before:
-            return edges, count
+        edges = checkpoint(skew_join(_leading_on(edges), entered, ["src"], "left_semi"))
+        before = count
+    return edges
 
 
 def _best_in_reach(edges: DataFrame, seed: int) -> DataFrame:
@@ -157,8 +155,8 @@ def _best_in_reach(edges: DataFrame, seed: int) -> DataFrame:
         .select("forward", F.col("src").alias("node"), F.col("dst").alias("via"))
     )
     rank = F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node")
-    nodes = neighbours.select("node").distinct()
-    state = nodes.select(F.explode(F.lit([True, False])).alias("forward"), "node", rank.alias("best"))
+    direction = F.explode(F.lit([True, False])).alias("forward")
+    state = neighbours.select("node").distinct().select(direction, "node", rank.alias("best"))
     changed = True
     while changed:
         shortcuts = state.select("forward", "node", F.col("best.node").alias("via"))
@@ -170,7 +168,8 @@ def _best_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             .groupBy("forward", "node")
             .agg(F.min("best").alias("best"), F.min("before").alias("before"))
         )
-        state, changed = save_and_count(improved, F.col("best") < F.col("before"), materialise)
+        state = materialise(improved)
+        changed = not state.where(F.col("best") < F.col("before")).isEmpty()
     return state.groupBy("node").agg(
         F.min(F.when(F.col("forward"), F.col("best"))).alias("downstream"),
         F.min(F.when(~F.col("forward"), F.col("best"))).alias("upstream"),

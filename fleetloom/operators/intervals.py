@@ -84,7 +84,7 @@ def running_totals(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``first_date``, the sum of each other column up to that day, null counting 0."""
     amounts = [name for name in steps.columns if name not in (*keys, "first_date")]
     daily = steps.groupBy(*keys, "first_date").agg(*(F.sum(name).alias(name) for name in amounts))
-    so_far = Window.partitionBy(*keys).orderBy("first_date").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("first_date")
     return daily.withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in amounts})
 
 

@@ -50,7 +50,8 @@ class Sequences:
             return rows.withColumn(name, nearby)
         closing = F.max_by(column, F.when(F.isnotnull(column), F.struct(*self._order)))
         carried = F.last(closing, ignorenulls=True).over(self._earlier_slices())
-        return self._across_slices(rows, {"_carried": carried}, {name: F.coalesce(nearby, "_carried")})
+        found = F.coalesce(nearby, "_carried")
+        return self._across_slices(rows, {"_carried": carried}, {name: found})
 
     def running_counts(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         """Add, per condition, how many rows up to and including each row meet it."""

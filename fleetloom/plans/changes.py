@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.common import is_true
 from fleetloom.operators.joins import skew_join
 from fleetloom.settings import PROJECT
-from fleetloom.sources.schemas import DATASETS, OBJECTS
+from fleetloom.sources.schemas import ACCESS_ENTRIES, DATASETS, OBJECTS
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, folders, read_files, view_files, wanted_views
 from fleetloom.views.references import VIEW, is_view, references, with_presence
@@ -65,7 +65,7 @@ def plan_grants(views: DataFrame, datasets: DataFrame, entries: DataFrame) -> Da
 
 
 def tally_names(files: DataFrame, objects: DataFrame, project: str) -> DataFrame:
-    """Per dataset and name: its ``file_count``, and if it ``is_view`` or ``is_other`` when deployed."""
+    """Per wanted or deployed name: its ``file_count``, and if it ``is_view`` or ``is_other``."""
     asked = view_files(files).select(*VIEW_KEY, "file_path")
     deployed = of_project(objects, project).withColumnRenamed("object_name", "view_name")
     return (
@@ -121,6 +121,14 @@ def plan_sync(
     return actions.dropna(subset="action").select(*ACTION_COLUMNS, "sql_text")
 
 
+def sync_dry_run(
+    spark: SparkSession, data_dir: str, project: str = PROJECT, tree: str | None = None
+) -> DataFrame:
+    """Every action that a sync would take, grants and dataset drops included."""
+    catalog = (read_table(spark, data_dir, name) for name in (DATASETS, OBJECTS, ACCESS_ENTRIES))
+    return plan_sync(read_files(spark, data_dir, tree), *catalog, project).select(*ACTION_COLUMNS)
+
+
 def view_plan(
     spark: SparkSession, data_dir: str, project: str = PROJECT, tree: str | None = None
 ) -> DataFrame:
@@ -129,13 +137,14 @@ def view_plan(
     plan = plan_views(read_files(spark, data_dir, tree), objects, project)
     differs = ~F.col("sql_text").eqNullSafe(F.col("view_query"))
     text_changed = F.when(F.col("action") == "update", differs).alias("text_changed")
-    return plan.where(F.col("action") != "keep").select(*VIEW_KEY, "action", "file_path", text_changed)
+    views = plan.where(F.col("action") != "keep")
+    return views.select(*VIEW_KEY, "action", "file_path", text_changed)
 
 
 def inventory_summary(
     spark: SparkSession, data_dir: str, project: str = PROJECT, tree: str | None = None
 ) -> DataFrame:
-    """What a sync would do to each dataset, with the counts of its files, objects and mismatches."""
+    """What a sync would do to each dataset, with counts of its files, objects and mismatches."""
     files = read_files(spark, data_dir, tree)
     file_count, deployed = F.col("file_count"), F.col("is_view")
     counts = (

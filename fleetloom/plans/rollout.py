@@ -26,7 +26,8 @@ def with_waves(views: DataFrame, edges: DataFrame) -> DataFrame:
     return (
         views.withColumn("node", node(VIEW))
         .join(counts.join(graphs.heights(needs), "node"), "node", "left")
-        .select(*views.columns, F.zeroifnull("needed_views").alias("needed_views"), wave.alias("wave"))
+        .select(*views.columns, "needed_views", wave.alias("wave"))
+        .fillna({"needed_views": 0})
     )
 
 

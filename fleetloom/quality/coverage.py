@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, vehicles
 from fleetloom.mart.days import VEHICLE_DAY, along_days, read_vehicle_days
-from fleetloom.mart.enrich import with_location, with_segment
+from fleetloom.mart.enrich import read_located_rows, read_segmented_rows
 from fleetloom.mart.history import current_versions, elapsed_intervals
 from fleetloom.operators.intervals import concurrency, covers, length_days, merge_intervals
 from fleetloom.operators.joins import broadcast_if_small, skew_join
@@ -25,8 +25,7 @@ def mart_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(vehicles.is_placeholder()).alias("placeholder_rows"),
         F.count_if(vehicles.is_dummy()).alias("test_rows"),
     )
-    located = with_location(snapshot.where(vehicles.is_real()), read_table(spark, data_dir, LOCATIONS))
-    segmented = with_segment(located, read_table(spark, data_dir, CUSTOMERS))
+    located, segmented = read_located_rows(spark, data_dir), read_segmented_rows(spark, data_dir)
 
     def daily_rows(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("snapshot_date").agg(F.count("*").alias(name))
@@ -46,7 +45,7 @@ def mart_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statuses, groups and companies that the rules and sheets lack, and how often they occur."""
+    """The statuses, groups and companies that the rules and sheets lack, with their row counts."""
 
     def known(name: str, value: Column) -> DataFrame:
         return broadcast_if_small(read_table(spark, data_dir, name).select(value).distinct())
@@ -61,7 +60,7 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     unknown = rows.select(
         *VEHICLE_DAY,
-        F.when(~vehicles.in_groups_except(), F.col(vehicles.STATUS)).alias("status"),
+        F.when(F.isnull(vehicles.fleet_group()), F.col(vehicles.STATUS)).alias("status"),
         F.when(F.isnull("known_group"), F.col("group_id").cast("string")).alias("group"),
         F.when(F.isnull("known_company"), F.col("company")).alias("company"),
     )
@@ -97,7 +96,10 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         gaps.withColumn("day", F.explode(F.sequence("first_date", "last_date")))
         .join(fed_days, F.col("day") == F.col("fed_day"), "left")
         .groupBy("vehicle_id", "first_date", "last_date")
-        .agg(length_days().alias("missing_days"), F.count_if(F.isnull("fed_day")).alias("outage_days"))
+        .agg(
+            length_days().alias("missing_days"),
+            F.count_if(F.isnull("fed_day")).alias("outage_days"),
+        )
     )
 
 

@@ -1,10 +1,13 @@
-"""Vehicle records that share hardware: double registrations and swapped parts."""
+"""Vehicle records that share hardware or a name: double registrations and swapped parts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.functions.contacts import CONTACT
+from fleetloom.mart.enrich import NAME_ORDER, read_real_rows
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.joins import with_group_totals
+from fleetloom.operators.sequences import Sequences
 from fleetloom.sources.schemas import SNAPSHOT
 from fleetloom.sources.scratch import materialise
 from fleetloom.sources.tables import read_table
@@ -29,3 +32,25 @@ def vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("component", "vehicle_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def borrowed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose last known customer in the mart is really that of a namesake.
+
+    The mart carries customers forward by vehicle name, so vehicles that share one pass them on to
+    each other, and a write-off can land on the wrong customer.
+    """
+    rows = read_real_rows(spark, data_dir)
+    rows = rows.withColumn("holder", F.when(F.isnotnull(CONTACT), F.col("vehicle_id")))
+    return (
+        Sequences(rows, "vehicle_name", NAME_ORDER)
+        .fill_forward(rows, "holder", "lender")
+        .where(F.col("lender") != F.col("vehicle_id"))
+        .groupBy(F.col("vehicle_name").alias("zid"), "vehicle_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("lender").alias("lending_vehicles"),
+            F.min("snapshot_date").alias("first_date"),
+            F.max("snapshot_date").alias("last_date"),
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.common import is_true, names_where
 from fleetloom.mart.days import VEHICLE_DAY
 from fleetloom.operators.joins import skew_join
+from fleetloom.session import side_by_side
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import HISTORY, SNAPSHOT
 from fleetloom.sources.scratch import materialise, new_folder
@@ -85,14 +86,19 @@ def source_quality_report(
 ) -> DataFrame:
     """Check both feeds, quarantine the failing rows, and store the number of failures per rule."""
     store = store or new_folder(spark, "quality")
+    feeds = {
+        SNAPSHOT: (VEHICLE_DAY, "loaded_at", snapshot_rules(as_of)),
+        HISTORY: (["assignment_id"], "updated_at", history_rules()),
+    }
 
-    def check(name: str, keys: Sequence[str], version: str, rules: dict[str, Column]) -> DataFrame:
-        check_schema(spark, data_dir, name)
+    def check(name: str) -> DataFrame:
+        keys, version, rules = feeds[name]
         rows = read_table(spark, data_dir, name)
         quarantine = publish(failing_rows(rows, keys, version, rules), f"{store}/quarantine/{name}")
         counts = _rule_counts(rows, quarantine, [*rules, "superseded", "repeated"])
         return counts.select(F.lit(name).alias("source_table"), "*")
 
-    snapshot = check(SNAPSHOT, VEHICLE_DAY, "loaded_at", snapshot_rules(as_of))
-    history = check(HISTORY, ["assignment_id"], "updated_at", history_rules())
-    return publish(snapshot.unionByName(history), f"{store}/report")
+    for name in feeds:
+        check_schema(spark, data_dir, name)
+    report = reduce(DataFrame.unionByName, side_by_side(spark, check, feeds))
+    return publish(report, f"{store}/report")

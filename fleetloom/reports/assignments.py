@@ -90,7 +90,7 @@ def assignment_overlap_periods(
 
 
 def vehicle_utilisation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The share of days since its first assignment that each vehicle was out, and its idle spells."""
+    """Each vehicle's assigned share of the days since its first assignment, and its idle spells."""
     assignments = _assignments(spark, data_dir)
     steps = boundaries(elapsed_intervals(assignments, as_of), VEHICLE, held=F.lit(1))
     idle = (F.col("held") == 0).alias("idle")
@@ -111,7 +111,7 @@ def vehicle_utilisation(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def contact_peak_fleet(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The most vehicles that each contact held at once, its vehicle-days to bill and its fleet now."""
+    """Each contact's largest fleet at any one time, its vehicle-days to bill and its fleet now."""
     held = merge_intervals(_held_by_contacts(spark, data_dir, as_of), ["contact_id", "vehicle_id"])
     fleet = F.col("fleet")
     largest_then_earliest = F.struct(-fleet, "first_date")
@@ -160,11 +160,11 @@ def assignment_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     start, end = F.col("created_at").cast("date"), F.col("ended_at").cast("date")
     today = F.lit(as_of)
     censored = is_true(F.col("is_current") | (end > today))
-    length = F.datediff(F.when(censored, today).otherwise(end), start)
+    length = F.datediff(F.when(censored, today).otherwise(end), start).cast("long")
     outcomes = (
         _assignments(spark, data_dir)
         .where((start <= today) & (F.col("is_current") | (end >= start)))
-        .groupBy(F.year(start).cast("long").alias("start_year"), length.cast("long").alias("length_days"))
+        .groupBy(F.year(start).cast("long").alias("start_year"), length.alias("length_days"))
         .agg(F.count_if(~censored).alias("ended"), F.count_if(censored).alias("censored"))
     )
     year = Window.partitionBy("start_year")

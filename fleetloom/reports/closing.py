@@ -14,5 +14,5 @@ def closing_dates(snapshot: DataFrame) -> list[date]:
     They are returned as values, one per month, so that a filter on them reaches the file scan and
     the other days are skipped.
     """
-    months = snapshot.groupBy(month_start("snapshot_date")).agg(F.max("snapshot_date").alias("last"))
-    return sorted(month["last"] for month in months.collect())
+    months = snapshot.groupBy(month_start("snapshot_date")).agg(F.max("snapshot_date"))
+    return sorted(last_day for _, last_day in months.collect())

@@ -22,7 +22,7 @@ from fleetloom.sources.tables import read_table
 def vehicles_moved_b2b_monthly(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
-    """Vehicles placed with businesses per month, country and family, and how many for the first time."""
+    """Vehicles placed with businesses per month, country and family, and the first-timers."""
     keys = "month_start", "country_short", "product_family"
     periods = operator_count_periods(spark, data_dir, as_of)
     moved = enrich.read_located_rows(spark, data_dir).where(flags.is_moved_to_business(as_of))

@@ -39,7 +39,7 @@ def approx_active_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with at least 1% of the snapshot rows that have one, by a frequent-items sketch.
+    """The customers with at least 1% of the rows that have one, by a frequent-items sketch.
 
     The cut-off is 0.8%, so that the sketch's error cannot hide a customer at the threshold.
     """

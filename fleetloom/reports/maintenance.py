@@ -57,5 +57,6 @@ def top_downtime_vehicles(spark: SparkSession, data_dir: str, places: int = 10)
         .agg(F.count("*").alias("down_days"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("month_start", "country_short", F.col("place").cast("long"), "vehicle_id", "down_days")
+        .withColumn("place", F.col("place").cast("long"))
+        .select("month_start", "country_short", "place", "vehicle_id", "down_days")
     )

@@ -97,12 +97,12 @@ def true_uptime_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uptime_by_model_and_age(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """True uptime of the current fleet by model and half-year of age, for buying and retiring."""
-    columns = mart_columns("vehicle_id", "vehicle_sku", "make_model", "vehicle_age_days", as_of=as_of)
+    names = "vehicle_id", "vehicle_sku", "make_model", "vehicle_age_days"
     age_band = F.floor(F.col("vehicle_age_days") / AGE_BAND_DAYS).alias("age_band")
     return (
         read_segmented_rows(spark, data_dir)
         .where(flags.is_current_fleet())
-        .select(*columns, *_true_flags())
+        .select(*mart_columns(*names, as_of=as_of), *_true_flags())
         .groupBy("vehicle_sku", "make_model", age_band)
         .agg(F.count_distinct("vehicle_id").alias("vehicles"), *_due_and_up())
         .withColumn("uptime", uptime_ratio())

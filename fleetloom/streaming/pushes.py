@@ -51,6 +51,6 @@ def follow_pushes(
 
 
 def stream_push_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the pushed changes as a stream on top of the folder, and return the resulting views."""
+    """Replay the pushed changes as a stream on top of the folder, into the resulting views."""
     follow = partial(follow_pushes, initial_files=read_table(spark, data_dir, SQL_FILES))
     return replay(spark, data_dir, {FILE_CHANGES: _COLUMNS}, follow)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.common import moment
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import FILE_CHANGES, HISTORY, SNAPSHOT
-from fleetloom.sources.scratch import new_folder
+from fleetloom.sources.scratch import checkpoint, new_folder
 from fleetloom.sources.tables import read_table, table_path
 
 # When a feed's row was delivered.
@@ -26,15 +26,11 @@ REPLAY_PAUSE = AS_OF - timedelta(days=14)
 def drain(
     stream: DataFrame, store: str, sink: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> None:
-    """Pass everything new since the checkpoint in ``store`` to ``sink(batch, label)``, then stop."""
+    """Pass what is new since the checkpoint in ``store`` to ``sink(batch, label)``, and stop."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Sinks use a batch more than once, and a stateful one must be computed only once.
-        batch.persist()
-        try:
-            sink(batch, f"batch_{batch_id}")
-        finally:
-            batch.unpersist()
+        # Sinks use a batch more than once, but the state behind one must be updated only once.
+        sink(checkpoint(batch) if mode == "update" else batch, f"batch_{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{store}/checkpoint").start().awaitTermination()

@@ -103,5 +103,5 @@ def stream_snapshot_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshot as a stream into daily true uptime per group, counting late rows apart."""
+    """Replay the snapshot as a stream into daily true uptime per group, with late rows apart."""
     return replay(spark, data_dir, {SNAPSHOT: _COLUMNS}, follow_daily_uptime)

@@ -37,7 +37,7 @@ _STATE_COLUMNS = [
 
 
 def follow_vehicle_state(spark: SparkSession, landing: str, store: str) -> DataFrame:
-    """Upsert each vehicle's newest state. A late row for an older day never replaces a newer one."""
+    """Upsert each vehicle's newest state. A late row for an older day never replaces it."""
     rows = stream_table(spark, landing, SNAPSHOT).select(*_STATE_COLUMNS)
     stream = rows.withColumn("first_date", F.col("snapshot_date"))
     table = StoredTable(spark, f"{store}/vehicle_state", stream.schema, bucket_by=["vehicle_id"])
@@ -112,8 +112,9 @@ def follow_assignment_confirmation(spark: SparkSession, landing: str, store: str
     )
     sightings = (
         stream_table(spark, landing, SNAPSHOT)
-        .select(F.col("vehicle_assignment_id").alias("assignment_id"), "vehicle_id", "snapshot_date")
+        .withColumnRenamed("vehicle_assignment_id", "assignment_id")
         .where(F.isnotnull("assignment_id"))
+        .select(*key, "snapshot_date")
     )
     confirming = F.filter(
         "seen", lambda day: F.datediff(day, "start_date").between(0, CONFIRMATION_DAYS)
@@ -121,7 +122,10 @@ def follow_assignment_confirmation(spark: SparkSession, landing: str, store: str
     stream = (
         starts.unionByName(sightings, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.collect_set("start_date").alias("starts"), F.collect_set("snapshot_date").alias("seen"))
+        .agg(
+            F.collect_set("start_date").alias("starts"),
+            F.collect_set("snapshot_date").alias("seen"),
+        )
         .withColumn("start_date", F.explode("starts"))
         .select(
             *key,
@@ -146,7 +150,7 @@ def stream_last_known_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_maintenance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the snapshot as a stream into alerts for vehicles in maintenance for a week or more."""
+    """Replay the snapshot as a stream into alerts for a week or more in maintenance."""
     feeds = {SNAPSHOT: ["vehicle_id", "snapshot_date", STATUS]}
     return replay(spark, data_dir, feeds, follow_maintenance_alerts)
 

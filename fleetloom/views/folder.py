@@ -89,7 +89,9 @@ def sql_folder_scan(
     return files.select("file_path", *VIEW_KEY, "sql_text", "is_winner")
 
 
-def folder_rule_violations(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
+def folder_rule_violations(
+    spark: SparkSession, data_dir: str, tree: str | None = None
+) -> DataFrame:
     """Badly named folders, and files that a sync would ignore, shadow or deploy blank."""
     files = read_files(spark, data_dir, tree)
     path = F.col("file_path")
@@ -106,6 +108,9 @@ def folder_rule_violations(spark: SparkSession, data_dir: str, tree: str | None
         wrong_case_suffix=~is_sql & F.lower(path).endswith(SUFFIX),
     )
     useless = broken(
-        _marked_view_files(files), "file_path", shadowed=~F.col("is_winner"), blank=is_blank("sql_text")
+        _marked_view_files(files),
+        "file_path",
+        shadowed=~F.col("is_winner"),
+        blank=is_blank("sql_text"),
     )
     return named.unionByName(ignored).unionByName(useless)

@@ -24,7 +24,7 @@ def deployed_views(objects: DataFrame) -> DataFrame:
 
 
 def references(views: DataFrame) -> DataFrame:
-    """One row per reference in a view's text, repeats included. Its project defaults to the view's."""
+    """One row per reference in a view's text, repeats included, by default to its own project."""
     matches = views.select(*VIEW, F.explode(reference_matches("sql_text")).alias("match"))
     return matches.select(*VIEW, *reference_parts("match", "project"))
 
@@ -59,17 +59,30 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select(*VIEW, *REFERENCE, reason.alias("reason"))
 
 
+def cross_location_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views that read a dataset in another storage location, which warehouses refuse or bill."""
+    datasets = read_table(spark, data_dir, DATASETS)
+    views = deployed_views(read_table(spark, data_dir, OBJECTS))
+    reads = references(views).drop("ref_name").distinct()
+    return (
+        reads.join(datasets, VIEW[:2])
+        .join(datasets.toDF(*REFERENCE[:2], "ref_location"), REFERENCE[:2])
+        .where(F.col("storage_location") != F.col("ref_location"))
+        .select(*VIEW, "storage_location", *REFERENCE[:2], "ref_location")
+    )
+
+
 def object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many views read each object directly, which shows the critical and the unused ones."""
     objects = read_table(spark, data_dir, OBJECTS)
     foreign = F.when(F.col("project") != F.col("ref_project"), F.col("views"))
     readers = (
         references(deployed_views(objects))
-        .where(F.array(*VIEW) != F.array(*REFERENCE))
+        .distinct()
         .groupBy(*REFERENCE, "project", "dataset")
-        .agg(F.count_distinct("view_name").alias("views"))
+        .agg(F.count_if(F.array(*VIEW) != F.array(*REFERENCE)).alias("views"))
         .groupBy(*REFERENCE)
-        .agg(F.sum("views"), F.count("*"), F.sum(foreign))
+        .agg(F.sum("views"), F.count_if(F.col("views") > 0), F.sum(foreign))
         .toDF(*OBJECT, "reader_views", "reader_datasets", "foreign_readers")
     )
     return objects.select(*OBJECT, "table_type").join(readers, OBJECT, "left").fillna(0)

@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timedelta
 from random import Random
 
 from fleetloom.functions import rules
+from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import LOCATIONS, SCHEMAS
 from tests.support import write_tables
 
@@ -119,7 +120,7 @@ def _snapshot(random):
         vehicle_assignment_id=[*range(60), None],
         vehicle_assignment_created_at=[*sold, datetime(2024, 2, 29), None],
         archived_at=[None, None, None, datetime(2024, 4, 1)],
-        assembly_date=[date(2022, 1, 5), date(2024, 4, 1), date(2024, 6, 30), date(2024, 7, 1), None],
+        assembly_date=[date(2022, 1, 5), date(2024, 4, 1), AS_OF, date(2024, 7, 1), None],
         write_off_date=[*[None] * 20, date(2024, 3, 1), date(2024, 4, 1)],
         write_off_type=["Theft", None],
     )
@@ -179,7 +180,7 @@ def _texts(random):
         "from {d}.{n} ",
         "FROM {d}.{n}\r\n",
         "Join\t`{p}.{d}.{n}` ",
-        "from `{p}`.`{d}`.`{n}` ",
+        "from `{p}`.`{d}`.`{n}`\N{NBSP}",
         "from [{p}:{d}.{n}] ",
         "from {d}.{n}",
         "from {d}.{n}) ",
@@ -194,12 +195,15 @@ def _texts(random):
         names = {"p": PROJECTS, "d": DATASETS, "n": OBJECTS}
         return random.choice(forms).format(**{k: random.choice(v) for k, v in names.items()})
 
-    return ["", " \r\n\t", *("".join(part() for _ in range(random.randint(1, 6))) for _ in range(40))]
+    texts = ["".join(part() for _ in range(random.randint(1, 6))) for _ in range(40)]
+    return ["", " \r\n\t", *texts]
 
 
 def _paths():
-    folders = [f"{top}/{sub}" for top in [*DATASETS[:4], "new"] for sub in ("", "", "s/", "t u/", ".é/%/")]
-    files = [f"{name}.sql" for name in OBJECTS * 2] + ["v.SQL", "v.sql.bak", ".sql", "a+b:c.sql.sql"]
+    subfolders = "", "", "s/", "t u/", ".é/%/"
+    folders = [f"{top}/{sub}" for top in [*DATASETS[:4], "new"] for sub in subfolders]
+    odd_files = ["v.SQL", "v.sql.bak", ".sql", "a+b:c.sql.sql"]
+    files = [f"{name}.sql" for name in OBJECTS * 2] + odd_files
     return [folder + file for folder in ["", *folders] for file in files]
 
 

@@ -43,7 +43,8 @@ def test_a_second_sync_changes_nothing(spark, messy_dir, synced):
 
 def test_other_projects_only_gain_grants(spark, messy_dir, synced):
     others = f"project <> '{PROJECT}'"
-    objects, entries = (read_table(spark, messy_dir, n).where(others) for n in (OBJECTS, ACCESS_ENTRIES))
+    objects = read_table(spark, messy_dir, OBJECTS).where(others)
+    entries = read_table(spark, messy_dir, ACCESS_ENTRIES).where(others)
     assert rows_of(synced.objects.read().where(others)) == rows_of(objects)
     assert entries.exceptAll(synced.entries.read()).isEmpty()
     assert synced.entries.read().where(others).count() > entries.count()

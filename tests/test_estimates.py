@@ -3,7 +3,7 @@
 import pytest
 
 from fleetloom.reports.estimates import approx_active_contacts, approx_heavy_customers
-from fleetloom.sources.schemas import SNAPSHOT
+from fleetloom.sources.schemas import SCHEMAS, SNAPSHOT
 from fleetloom.sources.tables import table_path
 from tests.support import run_spec, write_tables
 
@@ -13,7 +13,7 @@ def crowded_dir(spark, tmp_path_factory):
     """Made-up rows: mostly distinct ids, with customers of exactly 30%, 1% and 0.4% among them."""
     locations = [{"group_id": n, "country_short": f"C{n}"} for n in range(2)]
     data_dir = write_tables(tmp_path_factory.mktemp("crowded"), locations=locations)
-    spark.range(300_000).selectExpr(
+    rows = spark.range(300_000).selectExpr(
         "id DIV 4 AS vehicle_id",
         "id % 200000 AS contact_id",
         "id % 3 AS group_id",
@@ -21,9 +21,8 @@ def crowded_dir(spark, tmp_path_factory):
         "true AS historically_current",
         """CASE WHEN id % 1000 < 300 THEN 'large' WHEN id % 1000 < 310 THEN 'borderline'
                 WHEN id % 1000 < 314 THEN 'small' ELSE string(id) END AS contact_full_name""",
-    ).to(spark.read.parquet(table_path(data_dir, SNAPSHOT)).schema).write.mode("append").parquet(
-        table_path(data_dir, SNAPSHOT)
     )
+    rows.to(SCHEMAS[SNAPSHOT]).write.mode("append").parquet(table_path(data_dir, SNAPSHOT))
     return data_dir
 
 

@@ -13,7 +13,7 @@ def test_awkward_names_and_texts_survive(spark, tmp_path):
     files = {
         "a/_hidden.sql": "select 1\r\n",
         "a/.dot/empty.sql": "",
-        "x=1/100% [a]{b}*+c:d.sql": "﻿-- é\x00",
+        "x=1/100% [a]{b}*+c:d.sql": "\N{BOM}-- é\x00",
         "root.sql": "select 2",
     }
     root = tmp_path / "the tree"

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -25,7 +26,13 @@ GRAPHS = {
     "sparse": random_graph(60, 55),
     "dense": random_graph(40, 90),
     "chain with a shortcut": [(n, n + 1) for n in range(17)] + [(0, 16)],
-    "rings in a row": [*ring(range(9)), (8, 50), (50, 10), *ring([10, 11]), (11, 20), *ring([20, 21, 22])],
+    "rings in a row": [
+        *ring(range(9)),
+        *[(8, 50), (50, 10)],
+        *ring([10, 11]),
+        (11, 20),
+        *ring([20, 21, 22]),
+    ],
     "hub": [(n, 500) for n in range(200)] + [(500, 501), (501, 7)],
 }
 
@@ -94,9 +101,9 @@ def test_connected_components(frame, edges):
 
 @pytest.mark.parametrize("search", [graphs.connected_components, graphs.cycles])
 def test_a_long_ring_takes_few_passes(spark, monkeypatch, search):
-    passes = []
-    save = graphs.save_and_count
-    monkeypatch.setattr(graphs, "save_and_count", lambda *a, **k: passes.append(1) or save(*a, **k))
+    save_pass = Mock(wraps=graphs.materialise)
+    monkeypatch.setattr(graphs, "materialise", save_pass)
+    monkeypatch.setattr(graphs, "checkpoint", save_pass)
     found = search(spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst"))
     assert_same_rows(found.select("node", "component").collect(), [(n, 0) for n in range(1000)])
-    assert len(passes) < 40
+    assert save_pass.call_count < 40

@@ -15,17 +15,17 @@ from fleetloom.sources.stored import StoredTable
 from fleetloom.sources.tables import SchemaMismatch, read_table, table_path
 from tests.support import assert_same_rows, rows_of, run_spec
 
+MERGES = {
+    SNAPSHOT: ("loaded_at", loads.snapshot_table, loads.merge_snapshot_load),
+    HISTORY: ("updated_at", loads.assignment_table, loads.merge_assignment_export),
+}
+
 
 @pytest.mark.parametrize(
-    ("source", "version", "open_table", "merge", "spec"),
-    [
-        (SNAPSHOT, "loaded_at", loads.snapshot_table, loads.merge_snapshot_load, "snapshot_load_merge"),
-        (HISTORY, "updated_at", loads.assignment_table, loads.merge_assignment_export, "assignment_upsert"),
-    ],
+    ("source", "spec"), [(SNAPSHOT, "snapshot_load_merge"), (HISTORY, "assignment_upsert")]
 )
-def test_batch_order_and_replays_change_nothing(
-    spark, messy_dir, tmp_path, source, version, open_table, merge, spec
-):
+def test_batch_order_and_replays_change_nothing(spark, messy_dir, tmp_path, source, spec):
+    version, open_table, merge = MERGES[source]
     rows = read_table(spark, messy_dir, source)
     newer = F.col(version) >= "2024-06-01"
     table = open_table(spark, str(tmp_path))
@@ -39,7 +39,7 @@ def test_batch_order_and_replays_change_nothing(
 def test_any_text_survives_a_sheet(spark, tmp_path):
     # Made-up cells from the characters that CSV readers tend to treat specially.
     random = Random(5)
-    pieces = [*"\",\\\n\r\t #'é🚲x", "\r\n", "null", "\\N", "﻿"]
+    pieces = [*"\",\\\n\r\t #'é🚲x", "\r\n", "null", "\\N", "\N{BOM}"]
     cells = ["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3000)]
     rows = [*zip(cells[::3], cells[1::3], cells[2::3]), ("", None, ""), ("x" * 100_000, None, None)]
     path = str(tmp_path / "sheet")
@@ -50,11 +50,12 @@ def test_any_text_survives_a_sheet(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_submitted_sheet_is_split_into_accepted_and_quarantined(spark, tmp_path, line_end):
-    lines = ["customer,country,segment", "Acme,US,Small", "ACME,US,Large", ",,", "Acme,UK,Small", ""]
+    lines = ["customer,country,segment", "Acme,US,Small", "ACME,US,Large", ",,", "Acme,UK,Small"]
     sheet = tmp_path / "customers.csv"
-    sheet.write_bytes(line_end.join(lines).encode())
+    sheet.write_bytes(line_end.join([*lines, ""]).encode())
     customer_sheet_ingest(spark, str(tmp_path), csv_path=str(sheet), store=str(tmp_path))
-    accepted, quarantine = (StoredTable(spark, f"{tmp_path}/{n}") for n in ("accepted", "quarantine"))
+    accepted = StoredTable(spark, f"{tmp_path}/accepted")
+    quarantine = StoredTable(spark, f"{tmp_path}/quarantine")
     assert rows_of(accepted.read()) == [("acme", "UK", "Small", 1, "accepted")]
     assert rows_of(quarantine.read()) == [("acme", "US", None, 2, "conflict")]
 
@@ -73,7 +74,8 @@ def test_the_quarantine_holds_the_rows_that_the_report_counts(spark, messy_dir,
         assert quarantine.columns == [*SCHEMAS[name].names, "failed_rules"]
         failures = quarantine.select(F.explode(F.array_append("failed_rules", "any")).alias("rule"))
         reported = report.where((report.source_table == name) & (report.failed_rows > 0))
-        assert rows_of(failures.groupBy("rule").count()) == rows_of(reported["rule_name", "failed_rows"])
+        counts = reported.select("rule_name", "failed_rows")
+        assert rows_of(failures.groupBy("rule").count()) == rows_of(counts)
 
 
 def test_a_source_with_a_missing_or_retyped_column_is_refused(spark, messy_dir, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.jobs import JOBS
 from fleetloom.mart.build import MartInputs
+from fleetloom.mart.columns import MART_COLUMNS
 from fleetloom.mart.history import operator_count_periods
 from fleetloom.mart.store import StoredMart
 from fleetloom.operators import joins
@@ -16,8 +17,8 @@ from fleetloom.sources.schemas import SNAPSHOT
 from tests.support import add_rows, assert_matches_spec, rows_of, write_tables
 
 
-def open_mart(spark, data_dir, folder):
-    return StoredMart(MartInputs.read(spark, data_dir, AS_OF), str(folder))
+def open_mart(spark, data_dir, folder, as_of=AS_OF):
+    return StoredMart(MartInputs.read(spark, data_dir, as_of), str(folder))
 
 
 def test_operator_counts_of_a_small_history(spark, tmp_path):
@@ -99,7 +100,29 @@ def test_a_backfill_skips_finished_quarters_and_redoes_a_torn_one(spark, messy_d
     mart.backfill()
     assert mart.table.labels() == ["quarter_2024-01-01", "quarter_2024-04-01"]
     assert any(first.name in path for path in mart.read().inputFiles())
-    assert_matches_spec(mart.read(), messy_dir, "vehicle_mart")
+    assert_matches_spec(mart.table.read().select(*MART_COLUMNS), messy_dir, "vehicle_mart")
+
+
+def test_a_stored_mart_follows_the_reporting_day(spark, tmp_path):
+    sold = {
+        "vehicle_id": 1,
+        "vehicle_name": "V1",
+        "snapshot_date": date(2024, 6, 1),
+        "loaded_at": datetime(2024, 6, 2),
+        "contact_full_name": "Ana",
+        "type_name": "B2B|Buy",
+        "vehicle_assignment_created_at": datetime(2023, 6, 30),
+        "assembly_date": date(2024, 6, 20),
+    }
+    data_dir = write_tables(tmp_path / "data", vehicle_daily_snapshot=[sold])
+    for as_of, expected in [
+        (date(2024, 6, 30), ("New Outright Sale", 10)),
+        (date(2024, 7, 1), ("Expired Outright Sale", 11)),
+    ]:
+        mart = open_mart(spark, data_dir, tmp_path / "store", as_of)
+        mart.catch_up()
+        assert rows_of(mart.read().select("product_family", "vehicle_age_days")) == [expected]
+    assert len(mart.table.labels()) == 1
 
 
 @pytest.mark.parametrize(
@@ -109,6 +132,7 @@ def test_a_backfill_skips_finished_quarters_and_redoes_a_torn_one(spark, messy_d
         "vehicle_mart_latest_day",
         "vehicle_mart_incremental",
         "write_off_attribution",
+        "borrowed_customers",
         "operator_changes_by_vehicle",
     ],
 )

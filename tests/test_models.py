@@ -32,7 +32,8 @@ def test_every_later_example_gets_its_label_and_a_probability(spark, request, mo
 
 def test_maintenance_risk_ranks_and_is_calibrated(spark, sample_dir, tmp_path):
     saved = tmp_path / "model"
-    scored = maintenance_risk.maintenance_risk_model(spark, sample_dir, model_path=str(saved)).toPandas()
+    result = maintenance_risk.maintenance_risk_model(spark, sample_dir, model_path=str(saved))
+    scored = result.toPandas()
     assert area_under_curve(scored.needs_maintenance, scored.risk) >= 0.58
     assert scored.risk.mean() == pytest.approx(scored.needs_maintenance.mean(), abs=0.08)
     assert saved.is_dir()
@@ -51,7 +52,8 @@ def test_maintenance_features_ignore_later_days(spark, messy_dir, tmp_path):
         examples = maintenance_risk.maintenance_examples(spark, data_dir)
         return rows_of(examples.where(examples.snapshot_date <= today).drop(maintenance_risk.LABEL))
 
-    assert features(write_tables(tmp_path, vehicle_daily_snapshot=known)) == features(messy_dir) != []
+    known_dir = write_tables(tmp_path, vehicle_daily_snapshot=known)
+    assert features(known_dir) == features(messy_dir) != []
 
 
 def test_return_features_ignore_later_starts_and_ends(spark, sample_dir, tmp_path):
@@ -68,7 +70,8 @@ def test_return_features_ignore_later_starts_and_ends(spark, sample_dir, tmp_pat
         started = examples.where(examples.start_date < now.date())
         return rows_of(started.select("assignment_id", *early_return.FEATURES))
 
-    assert features(write_tables(tmp_path, vehicle_assignment_history=known)) == features(sample_dir)
+    known_dir = write_tables(tmp_path, vehicle_assignment_history=known)
+    assert features(known_dir) == features(sample_dir) != []
 
 
 def test_usage_profiles_explain_most_of_the_spread(spark, sample_dir):

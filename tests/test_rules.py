@@ -16,7 +16,8 @@ BUSINESS = "[B2B] | DE | Kurvenblitz"
 @pytest.fixture
 def evaluate(spark):
     def values(column, rows, table=SNAPSHOT):
-        return [row[0] for row in spark.createDataFrame(rows, SCHEMAS[table]).select(column).collect()]
+        frame = spark.createDataFrame(rows, SCHEMAS[table])
+        return [row[0] for row in frame.select(column).collect()]
 
     return values
 
@@ -114,7 +115,7 @@ def test_references_in_sql_text(spark):
         "/* from z.z \n */ select 1 -- from y.y\nfrom [pp:ds.t]": ["pp.ds.t"],
         "select extract(day from o.ts ) from ds.a, ds.b": ["own.o.ts"],
         "select '--' from q.r \n# from h.h \n": ["own.h.h"],
-        "notfrom a.bé FROM a.bé": ["own.a.bé", "own.a.bé"],
+        "notfrom a.bé\N{NBSP}FROM a.bé": ["own.a.bé", "own.a.bé"],
         "/* unclosed from a.b -- from c.d ": ["own.a.b"],
         f"/*{'from x.y ' * 50_000}*/ from a./**/b": ["own.a.b"],
         "from `example` join ds.t) join ds.t; join a.b,c.d join `p`.`d`.`t` join aa.bb.cc.dd": [],
@@ -139,6 +140,4 @@ def test_telling_single_queries_from_other_texts(spark):
         "select 1 /* open": False,
     }
     frame = spark.createDataFrame([(text,) for text in cases], ["text"])
-    assert [row[0] for row in frame.select(sql_text.is_single_query("text")).collect()] == list(
-        cases.values()
-    )
+    assert dict(frame.select("text", sql_text.is_single_query("text")).collect()) == cases

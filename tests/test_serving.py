@@ -13,10 +13,12 @@ from tests.support import rows_of, run_spec, write_tables
 FILES = {
     "ops/trips.sql": "select t.id, extract(day from t.at) day from [raw-lake:feed.trips] t",
     "ops/Trips.sql": "select id + 100 id from (select * from raw-lake.feed.trips) where id < 1;",
-    "ops/odd.sql": "select id, ' from ops.trips -- ' note from `mart-prod.ops.trips` where id % 2 = 1",
+    "ops/odd.sql": """select id, ' from ops.trips -- ' note
+        from `mart-prod.ops.trips` where id % 2 = 1""",
     "ops/top.sql": """# join gone.gone.gone
         select o.id + u.id id, t.day, o.note
-        from /* main */ ops.odd o join `mart-prod`.`ops`.`trips` t on t.id = o.id join ops.Trips u""",
+        from /* main */ ops.odd o join `mart-prod`.`ops`.`trips` t on t.id = o.id
+        join ops.Trips u""",
     "bad/blank.sql": " \r\n",
     "bad/command.sql": "drop table ops.trips",
     "bad/missing.sql": "select * from `raw-lake.feed.nothing`",
@@ -85,4 +87,5 @@ def test_every_wanted_view_is_reported_and_none_too_early(spark, sample_dir):
     assert len(report) == len(order)
     for dataset, view_name, _, earliest in order:
         view = report[dataset, view_name]
-        assert view.status == "rejected" if earliest is None else view.reason or view.wave >= earliest
+        if view.status == "registered":
+            assert earliest is not None and view.wave >= earliest

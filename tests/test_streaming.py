@@ -23,7 +23,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_and_a_crash_after_writing(spark, messy_dir, tmp_path, monkeypatch, name):
+def test_shuffled_deliveries_and_a_crash_midway(spark, messy_dir, tmp_path, monkeypatch, name):
     static = {table: read_rows(messy_dir, table) for table in (LOCATIONS, SQL_FILES)}
     landing, store = write_tables(tmp_path / "landing", **static), str(tmp_path / "store")
 
@@ -39,9 +39,10 @@ def test_shuffled_deliveries_and_a_crash_after_writing(spark, messy_dir, tmp_pat
         raise ConnectionError("made-up crash before the checkpoint is updated")
 
     deliver_third(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with monkeypatch.context() as patch:
         patch.setattr(StoredTable, "_write", write_and_crash)
-        deliver_third(1)
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            deliver_third(1)
     assert_matches_spec(deliver_third(2), messy_dir, name)
 
 
