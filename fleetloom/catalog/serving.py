@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions import sql_text
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.plans.rollout import with_waves
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import OBJECTS
@@ -22,7 +22,7 @@ from fleetloom.sources.stored import publish
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, read_files, wanted_views
 from fleetloom.views.lineage import node
-from fleetloom.views.references import OBJECT, REFERENCE, VIEW, is_view, with_presence
+from fleetloom.views.references import OBJECT, REFERENCE, VIEW, is_view
 
 # Takes a project, dataset and table name, and returns that table's rows.
 TableOpener = Callable[[str, str, str], DataFrame]

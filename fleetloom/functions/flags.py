@@ -67,6 +67,6 @@ def is_moved_to_business(as_of: date) -> Column:
     New and used sales count alike, so the operator history is not needed.
     """
     business = is_true(contacts.is_business())
-    paying = products.family(as_of, used=F.lit(False)).isin(*rules.MOVED_FAMILIES)
+    paying = products.family_if_new(as_of).isin(*rules.MOVED_FAMILIES)
     placed = paying & in_groups_except("Write Off Vehicles", "Pending Write Off")
     return F.when(F.col("historically_current"), F.when(business, placed)).otherwise(False)

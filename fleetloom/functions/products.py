@@ -10,6 +10,7 @@ from fleetloom.functions.common import contains_any, first_match, is_true
 from fleetloom.functions.contacts import CONTACT
 
 PLAN = "type_name"
+NEW_SALE = "New Outright Sale"
 
 
 def product() -> Column:
@@ -39,12 +40,11 @@ def _contract_family() -> Column:
     return F.when(rented, "Rental").when(maintained, "Maintenance Contracts")
 
 
-def _sale_family(as_of: date, used: Column) -> Column:
+def _sale_family(as_of: date) -> Column:
     sold_on = F.col("vehicle_assignment_created_at").cast("date")
     expired = F.add_months(sold_on, rules.SALE_TERM_MONTHS) < F.lit(as_of)
     serviced = F.col(CONTACT) != rules.UNSERVICED_CONTACT
-    condition = F.when(used, "Used Outright Sale").otherwise("New Outright Sale")
-    family = F.when(expired, "Expired Outright Sale").when(~expired & serviced, condition)
+    family = F.when(expired, "Expired Outright Sale").when(~expired & serviced, NEW_SALE)
     return F.when(is_sale(), family)
 
 
@@ -54,11 +54,17 @@ def _remaining_family() -> Column:
     return first_match(((plan == p, family) for p, family in families.items()), "B2C")
 
 
-def family(as_of: date, used: Column) -> Column:
-    """One of eight product families: running contracts first, then outright sales, then the rest.
+def family_if_new(as_of: date) -> Column:
+    """The product family of a vehicle that has had no earlier operator.
 
-    ``used`` tells whether the vehicle had an earlier operator, and matters only where ``is_sale``.
-    Sales expire by the reporting day, not by the row's own day. A sale without a date, or an
-    unexpired one without a serviced contact, falls through to 'B2C'.
+    Running contracts come first, then outright sales, then the rest. Sales expire by the reporting
+    day, not by the row's own day. A sale without a date, or an unexpired one without a serviced
+    contact, falls through to 'B2C'.
     """
-    return F.coalesce(_contract_family(), _sale_family(as_of, used), _remaining_family())
+    return F.coalesce(_contract_family(), _sale_family(as_of), _remaining_family())
+
+
+def given_operators(family: Column) -> Column:
+    """A ``family_if_new`` corrected by the ``operator_count``: above 1, a sale is a used one."""
+    sold_as = F.when(F.col("operator_count") > 1, "Used Outright Sale").otherwise(NEW_SALE)
+    return F.replace(family, F.lit(NEW_SALE), sold_as)

@@ -8,20 +8,26 @@ counts, even in ``extract(day from t.created_at )``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _in_any_script(pattern: str) -> str:
+    """The pattern ignoring case, with Unicode's white space, letters and digits in its classes."""
+    return "(?iU)" + pattern.replace(r"\w", r"[\p{L}\p{N}_]")
+
+
 # Block and line comments. A lazy dot keeps the JVM's stack flat however long a comment is.
 COMMENT_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*"
 
-# A reference: optional project, dataset and name, bare or in backticks or brackets.
-_WORD = r"[\p{L}\p{N}_]"
-_SPACE = r"\p{IsWhite_Space}"
-_NAME = rf"[`\[]?(?:({_WORD}[-{_WORD}]+?)`?[:.])?`?({_WORD}+?)`?\.`?({_WORD}+)[`\]]?"
-REFERENCE_PATTERN = rf"(?iu:FROM|JOIN){_SPACE}+{_NAME}(?:{_SPACE}|\z)"
+# A table name: optional project, dataset and name, bare or in backticks or brackets.
+_NAME = r"[`\[]?(?:(\w[-\w]+?)`?[:.])?`?(\w+?)`?\.`?(\w+)[`\]]?"
+REFERENCE_PATTERN = _in_any_script(rf"(?:FROM|JOIN)\s+{_NAME}(?:\s|$)")
 
 # Running a text takes a wider rule, the mention: such a name whatever follows it, and also after a
 # comment. Comments ('#' too) and string literals match as a whole, so names in them are left alone.
 _ANY_COMMENT = rf"{COMMENT_PATTERN}|#[^\n]*"
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
-MENTION_PATTERN = rf"{_ANY_COMMENT}|{_STRING}|\b(?i:FROM|JOIN)(?:\s|{_ANY_COMMENT})++{_NAME}"
+MENTION_PATTERN = _in_any_script(
+    rf"{_ANY_COMMENT}|{_STRING}|\b(?:FROM|JOIN)(?:\s|{_ANY_COMMENT})++{_NAME}"
+)
 
 
 def without_comments(text: Column | str) -> Column:

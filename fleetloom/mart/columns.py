@@ -53,7 +53,7 @@ def _definitions(as_of: date) -> dict[str, str | Callable[[], Column]]:
         "b2x_segment": contacts.segment,
         "customer": contacts.customer,
         "customer_previous": partial(contacts.customer, LAST_CONTACT),
-        "product_family": lambda: products.family(as_of, used=F.col("operator_count") > 1),
+        "product_family": lambda: products.given_operators(products.family_if_new(as_of)),
         "product": products.product,
         "vehicle_sku": vehicles.vehicle_class,
         "make": "make",

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.common import is_true
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import ACCESS_ENTRIES, DATASETS, OBJECTS
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, folders, read_files, view_files, wanted_views
-from fleetloom.views.references import VIEW, is_view, references, with_presence
+from fleetloom.views.references import VIEW, is_view, references
 
 TARGET = ["target_project", "target_dataset"]
 ACTION_COLUMNS = ["action", *VIEW_KEY, *TARGET]

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.operators import graphs
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import OBJECTS
 from fleetloom.sources.scratch import materialise
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, folders, read_files, view_files, wanted_views
 from fleetloom.views.lineage import name_parts, node, reference_edges
-from fleetloom.views.references import OBJECT, VIEW, deployed_views, is_view, with_presence
+from fleetloom.views.references import OBJECT, VIEW, deployed_views, is_view
 
 
 def with_waves(views: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, vehicles
@@ -10,7 +10,7 @@ from fleetloom.mart.days import VEHICLE_DAY, along_days, read_vehicle_days
 from fleetloom.mart.enrich import read_located_rows, read_segmented_rows
 from fleetloom.mart.history import current_versions, elapsed_intervals
 from fleetloom.operators.intervals import concurrency, covers, length_days, merge_intervals
-from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import CUSTOMERS, HISTORY, LOCATIONS, SNAPSHOT
 from fleetloom.sources.tables import read_table
@@ -46,23 +46,15 @@ def mart_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses, groups and companies that the rules and sheets lack, with their row counts."""
-
-    def known(name: str, value: Column) -> DataFrame:
-        return broadcast_if_small(read_table(spark, data_dir, name).select(value).distinct())
-
-    groups = known(LOCATIONS, F.col("group_id").alias("known_group"))
-    companies = known(CUSTOMERS, F.lower("customer").alias("known_company"))
-    rows = (
-        read_table(spark, data_dir, SNAPSHOT)
-        .withColumn("company", contacts.company_key())
-        .join(groups, F.col("group_id") == F.col("known_group"), "left")
-        .join(companies, F.col("company") == F.col("known_company"), "left")
-    )
+    groups = read_table(spark, data_dir, LOCATIONS).select("group_id")
+    companies = read_table(spark, data_dir, CUSTOMERS).select(F.lower("customer").alias("company"))
+    rows = read_table(spark, data_dir, SNAPSHOT).withColumn("company", contacts.company_key())
+    rows = with_presence(with_presence(rows, groups, "known_group"), companies, "known_company")
     unknown = rows.select(
         *VEHICLE_DAY,
         F.when(F.isnull(vehicles.fleet_group()), F.col(vehicles.STATUS)).alias("status"),
-        F.when(F.isnull("known_group"), F.col("group_id").cast("string")).alias("group"),
-        F.when(F.isnull("known_company"), F.col("company")).alias("company"),
+        F.when(~F.col("known_group"), F.col("group_id").cast("string")).alias("group"),
+        F.when(~F.col("known_company"), F.col("company")).alias("company"),
     )
     return (
         unknown.unpivot(list(VEHICLE_DAY), None, "kind", "unmapped_value")

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, flags, products
 from fleetloom.functions.common import days_since, month_start
 from fleetloom.mart import enrich
 from fleetloom.mart.columns import mart_columns
-from fleetloom.mart.days import read_vehicle_days
+from fleetloom.mart.days import VEHICLE_DAY, read_vehicle_days
 from fleetloom.mart.history import operator_count_periods
 from fleetloom.operators.joins import skew_join
 from fleetloom.reports.closing import closing_dates
@@ -96,19 +96,15 @@ def sale_expiry_reclassification(
     Sales expire by the reporting day, so the mart restates its history; this shows by how much.
     """
     days = {"family_before": as_of, "family_after": later or date(as_of.year, 12, 31)}
-
-    def count_operators(sales: DataFrame) -> DataFrame:
-        for name, day in days.items():
-            periods = operator_count_periods(spark, data_dir, day)
-            sales = enrich.with_operator_count(sales, periods)
-            sales = sales.withColumnRenamed("operator_count", f"{name}_operators")
-        return sales
-
-    def family(name: str) -> Column:
-        return products.family(days[name], used=F.col(f"{name}_operators") > 1).alias(name)
-
+    keys = [*VEHICLE_DAY, *(products.family_if_new(day).alias(name) for name, day in days.items())]
+    rows, is_sale = enrich.read_real_rows(spark, data_dir), products.is_sale()
+    # Only sales depend on the operator count, and their repeats are counted before the joins.
+    sales = rows.where(is_sale).groupBy(*keys).count()
+    for name, day in days.items():
+        sales = enrich.with_operator_count(sales, operator_count_periods(spark, data_dir, day))
+        sales = sales.withColumn(name, products.given_operators(F.col(name))).drop("operator_count")
     return (
-        enrich.on_sales_only(enrich.read_real_rows(spark, data_dir), count_operators)
-        .groupBy(month_start("snapshot_date"), *map(family, days))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("vehicle_id").alias("vehicles"))
+        sales.unionByName(rows.where(~is_sale).select(*keys, F.lit(1).alias("count")))
+        .groupBy(month_start("snapshot_date"), *days)
+        .agg(F.sum("count").alias("row_count"), F.count_distinct("vehicle_id").alias("vehicles"))
     )

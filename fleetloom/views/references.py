@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.sql_text import reference_matches, reference_parts
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.sources.schemas import ACCESS_ENTRIES, DATASETS, OBJECTS
 from fleetloom.sources.tables import read_table
 
@@ -29,12 +29,6 @@ def references(views: DataFrame) -> DataFrame:
     return matches.select(*VIEW, *reference_parts("match", "project"))
 
 
-def with_presence(rows: DataFrame, known: DataFrame, name: str) -> DataFrame:
-    """Add the flag ``name``: whether ``known`` has a row that equals this one in its columns."""
-    marked = known.distinct().withColumn(name, F.lit(True))
-    return skew_join(rows, marked, known.columns, "left").withColumn(name, F.isnotnull(name))
-
-
 def view_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and views that each deployed view names, and how often."""
     views = deployed_views(read_table(spark, data_dir, OBJECTS))

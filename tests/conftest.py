@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+from fleetloom.jobs import JOBS
 from fleetloom.session import get_session
 from tests.messy_data import write_messy_tables
 
@@ -39,6 +41,25 @@ def messy_dir(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
 
 
+@pytest.fixture(scope="module")
+def start_jobs(request, spark):
+    """Starts, on a data folder, the jobs that the module's selected tests take as ``name``.
+
+    It returns a future of each job's schema and rows. Small jobs spend their time on planning, so
+    running several at once is much quicker.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return dict(result.dtypes), result.collect()
+
+    threads = ThreadPoolExecutor(4)
+    yield lambda data_dir: {name: threads.submit(run, name, data_dir) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""

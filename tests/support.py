@@ -59,11 +59,16 @@ def assert_same_rows(actual, expected):
     assert _floats(actual) == pytest.approx(_floats(expected), rel=1e-9, abs=1e-9)
 
 
+def assert_result_matches_spec(columns, rows, data_dir, name):
+    """Compare column names and rows with those of the SQL statement of the given name."""
+    expected_columns, expected_rows = run_spec(data_dir, name)
+    assert list(columns) == expected_columns, f"{list(columns)} should be {expected_columns}"
+    assert_same_rows(rows, expected_rows)
+
+
 def assert_matches_spec(frame, data_dir, name):
-    """Compare a result with the SQL statement of the same name, columns and rows."""
-    columns, expected = run_spec(data_dir, name)
-    assert frame.columns == columns, f"{frame.columns} should be {columns}"
-    assert_same_rows(frame.collect(), expected)
+    """Compare a DataFrame with the SQL statement of the given name."""
+    assert_result_matches_spec(frame.columns, frame.collect(), data_dir, name)
 
 
 def final_plan(frame):

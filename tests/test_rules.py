@@ -36,7 +36,7 @@ def test_channel_and_customer(evaluate):
     assert evaluate(F.struct(contacts.channel(), contacts.customer()), rows) == list(cases.values())
 
 
-def test_product_family(evaluate):
+def test_product_family(spark):
     leap_day, expired = datetime(2024, 2, 29, 23), datetime(2024, 2, 27, 23)
     cases = [
         ("B2B|Buffer-Paid", None, None, "Rental"),
@@ -54,9 +54,13 @@ def test_product_family(evaluate):
         ("Default", None, None, "Not Allocated"),
         (None, BUSINESS, leap_day, "B2C"),
     ]
-    columns = "type_name", "contact_full_name", "vehicle_assignment_created_at"
-    family = products.family(AS_OF, used=F.col("contact_full_name") == "second owner")
-    assert evaluate(family, [dict(zip(columns, case)) for case in cases]) == [c[3] for c in cases]
+    frame = spark.createDataFrame(
+        [(*case[:3], 2 if case[1] == "second owner" else None) for case in cases],
+        "type_name string, contact_full_name string, "
+        "vehicle_assignment_created_at timestamp_ntz, operator_count long",
+    )
+    families = frame.select(products.given_operators(products.family_if_new(AS_OF)))
+    assert families.collect() == [case[3:] for case in cases]
 
 
 def test_flags_of_a_rented_vehicle_and_its_variations(evaluate):
