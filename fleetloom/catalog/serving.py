@@ -18,7 +18,7 @@ from fleetloom.plans.rollout import with_waves
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import OBJECTS
 from fleetloom.sources.scratch import materialise, new_folder
-from fleetloom.sources.stored import publish
+from fleetloom.sources.stored import StoredTable, publish
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, read_files, wanted_views
 from fleetloom.views.lineage import node
@@ -127,6 +127,20 @@ def read_view(
     return spark.table(view.handle)
 
 
+def serve_view(
+    spark: SparkSession, store: str, tables_dir: str, dataset: str, view_name: str
+) -> DataFrame:
+    """The rows of a view registered in ``store``.
+
+    Its tables are read as Parquet from ``<tables_dir>/<project>/<dataset>/<name>``.
+    """
+
+    def open_table(*name: str) -> DataFrame:
+        return spark.read.parquet("/".join([tables_dir, *name]))
+
+    return read_view(StoredTable(spark, store).read(), dataset, view_name, open_table)
+
+
 def folder_views_evaluate(
     spark: SparkSession,
     data_dir: str,
@@ -136,7 +150,7 @@ def folder_views_evaluate(
 ) -> DataFrame:
     """Register every SQL file as a view in dependency order, and report which can be served.
 
-    The registry is kept in ``store``, from where ``read_view`` serves each view's rows.
+    The registry is kept in ``store``, from where ``serve_view`` gives each view's rows.
     """
     objects = read_table(spark, data_dir, OBJECTS)
     registry = register_views(read_files(spark, data_dir, tree), objects, project)

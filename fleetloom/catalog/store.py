@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,12 @@ class Catalog:
     def open(cls, spark: SparkSession, data_dir: str, project: str, store: str | None) -> "Catalog":
         """The catalog in ``store`` or a new folder. Tables that it lacks come from ``data_dir``."""
         catalog = cls(spark, store or new_folder(spark, "catalog"), project)
-
-        def seed(name: str) -> None:
-            if not catalog._tables[name].labels():
-                catalog._tables[name].replace(read_table(spark, data_dir, name), "import")
-
-        side_by_side(spark, seed, catalog._tables)
+        imports = [
+            partial(table.replace, read_table(spark, data_dir, name), "import")
+            for name, table in catalog._tables.items()
+            if not table.labels()
+        ]
+        side_by_side(spark, *imports)
         return catalog
 
     def create_datasets(

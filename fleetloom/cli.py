@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
+from fleetloom.catalog.serving import serve_view
 from fleetloom.jobs import JOBS, STREAMS, Job
 from fleetloom.session import get_session
 
@@ -36,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="fleetloom", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in (JOBS | STREAMS).items():
+    for name, job in {**JOBS, **STREAMS, "serve_view": serve_view}.items():
         _add_command(commands, name, job)
     return parser
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,5 +100,5 @@ def source_quality_report(
 
     for name in feeds:
         check_schema(spark, data_dir, name)
-    report = reduce(DataFrame.unionByName, side_by_side(spark, check, feeds))
-    return publish(report, f"{store}/report")
+    reports = side_by_side(spark, *(partial(check, name) for name in feeds))
+    return publish(reduce(DataFrame.unionByName, reports), f"{store}/report")

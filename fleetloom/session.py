@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,8 +34,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an action on a few independent items at once, so that their Spark jobs overlap."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of a few independent actions, run at once so that their Spark jobs overlap."""
     with ThreadPoolExecutor() as threads:
-        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]

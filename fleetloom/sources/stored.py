@@ -64,7 +64,7 @@ class StoredTable:
             rows = self.spark.read.option("basePath", self.path).parquet(*paths)
             return rows.drop("write", self._partition) if self.bucket_by else rows.drop("write")
         if not paths:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 

@@ -1,12 +1,12 @@
 """SQL files become views that can be read, unless something is wrong with them or beneath them."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from fleetloom.catalog.serving import ViewUnavailable, folder_views_evaluate, read_view
-from fleetloom.sources.stored import StoredTable
+from fleetloom.catalog.serving import ViewUnavailable, folder_views_evaluate, serve_view
 from tests.support import rows_of, run_spec, write_tables
 
 # Made-up files; those in "bad" are broken on purpose.
@@ -32,26 +32,29 @@ TABLES = [("raw-lake", "feed", "trips"), ("mart-prod", "bad", "taken")]
 
 
 @pytest.fixture(scope="module")
-def registered(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("serving")
+def folder(tmp_path_factory):
     fields = "project", "dataset", "object_name", "table_type", "modified_at"
-    data_dir = write_tables(
-        folder,
+    return write_tables(
+        tmp_path_factory.mktemp("serving"),
         sql_files=[{"file_path": path, "file_text": text} for path, text in FILES.items()],
         deployed_objects=[dict(zip(fields, (*t, "TABLE", datetime(2024, 1, 1)))) for t in TABLES],
     )
-    report = folder_views_evaluate(spark, data_dir, store=f"{folder}/registry")
-    return report, StoredTable(spark, f"{folder}/registry").read()
 
 
-@pytest.fixture
-def read(spark, registered):
+@pytest.fixture(scope="module")
+def report(spark, folder):
+    return folder_views_evaluate(spark, folder, store=f"{folder}/registry")
+
+
+@pytest.fixture(scope="module")
+def read(spark, folder, report):
     trips = spark.range(4).selectExpr("id", "date_add(DATE '2024-01-01', int(id)) AS at")
-    return lambda *view: read_view(registered[1], *view, lambda *name: {TABLES[0]: trips}[name])
+    trips.write.parquet(f"{folder}/tables/raw-lake/feed/trips")
+    return partial(serve_view, spark, f"{folder}/registry", f"{folder}/tables")
 
 
-def test_views_get_a_wave_or_a_reason(registered):
-    assert rows_of(registered[0].select("view_name", "wave", "reason")) == [
+def test_views_get_a_wave_or_a_reason(report):
+    assert rows_of(report.select("view_name", "wave", "reason")) == [
         ("Trips", 0, None),
         ("above", None, "blocked"),
         ("blank", None, "blank"),
