@@ -39,8 +39,10 @@ def synchronise(catalog: Catalog, files: DataFrame, stop_after: str | None = Non
 
     plan = plans.read()
     actions = plan.select(*ACTION_COLUMNS)
+    kinds = {row.action for row in plan.select("action").distinct().collect()}
     for step, (change, served) in STEPS.items():
-        change(catalog, having_action(plan, *served), f"{run}.{step}")
+        if kinds.intersection(served):
+            change(catalog, having_action(plan, *served), f"{run}.{step}")
         if step == stop_after:
             return actions
     log.append(actions.withColumn("run", F.lit(run)), run)

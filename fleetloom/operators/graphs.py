@@ -103,34 +103,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """Per ``node`` that can reach itself: its strongly connected ``component`` and that ``size``.
+    """Per ``node`` that can reach itself, its strongly connected ``component``, named by a member.
 
-    A component is named by its smallest node. No pairs of nodes are formed, so the work stays
-    linear even if one component holds most of the graph. Each node learns the best-ranked node
-    downstream and upstream of it. Where both are the same, the node lies in that one's component.
-    Edges between nodes that learned different things are on no cycle, and the rest is searched
-    again.
+    No pairs of nodes are formed, so the work stays linear even if one component holds most of the
+    graph. Each node learns the best-ranked node downstream and upstream of it. Where both are the
+    same, the node lies in that one's component. Edges between nodes that learned different things
+    are on no cycle, and the rest is searched again.
     """
     src, dst = F.col("src"), F.col("dst")
     edges = checkpoint(edges)
     remaining = edges.where(src != dst)
-    found = [edges.select(src.alias("node"), src.alias("root")).limit(0)]
+    loops = edges.where(src == dst).toDF("node", "component")
+    found = [loops.limit(0)]
     while not (remaining := _trimmed(remaining)).isEmpty():
         marks = _best_in_reach(remaining, seed=len(found))
         settled = F.col("downstream") == F.col("upstream")
-        found.append(marks.where(settled).select("node", F.col("upstream.node").alias("root")))
+        found.append(marks.where(settled).select("node", "upstream.node"))
         sides = marks.where(~settled).select("node", F.struct("downstream", "upstream"))
         marked = skew_join(remaining, sides.toDF("src", "src_side"), ["src"])
         marked = skew_join(marked, sides.toDF("dst", "dst_side"), ["dst"])
         inside = marked.where(F.col("src_side") == F.col("dst_side")).select(src, dst)
         remaining = materialise(inside)
 
-    totals = F.min("node").alias("component"), F.count("*").alias("size")
-    groups = with_group_totals(reduce(DataFrame.unionByName, found), ["root"], *totals)
-    groups = groups.where(F.col("size") > 1).drop("root")
-    loops = edges.where(src == dst).toDF("node", "component").distinct()
-    alone = loops.join(groups, "node", "left_anti").withColumn("size", F.lit(1))
-    return groups.unionByName(alone)
+    # A node that only found itself is on a cycle just if others found it, or if it has a loop.
+    members = reduce(DataFrame.union, found).where(F.col("node") != F.col("component"))
+    both = F.explode(F.array("node", "component")).alias("node")
+    groups = members.select(both, "component").distinct()
+    return groups.union(loops.distinct().join(groups, "node", "left_anti"))
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ def vehicles_moved_b2b_monthly(
     placements = rows.groupBy(
         month_start("snapshot_date"), *mart_columns(*keys[1:], "vehicle_id", as_of=as_of)
     ).agg(F.bit_count(F.bit_or(day_bit)).alias("days"), F.min("snapshot_date").alias("since"))
+    # A vehicle has at most one row per month, country and family here.
     first_ever = F.min("since").over(Window.partitionBy("vehicle_id"))
     return (
         placements.withColumn("first_time", F.col("since") == first_ever)

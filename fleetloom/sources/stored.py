@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ from pyspark.sql.types import StructType
 
 Partitions = Collection[date | int]
 
+# Session setting: the buckets of a keyed table, fixed for its life. The more there are, the less a
+# small batch rewrites.
+BUCKETS_SETTING = "spark.fleetloom.tableBuckets"
+DEFAULT_BUCKETS = 8
+
 _MARKER = "_DONE"
 _WRITE = re.compile(r"write=(?P<number>\d+)-(?P<mode>replace|append)-(?P<label>[\w.-]+)", re.ASCII)
 
@@ -39,7 +45,6 @@ class StoredTable:
     schema: StructType | None = None
     partition_by: str | None = None
     bucket_by: Sequence[str] = ()
-    buckets: int = 8
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first: the record of what was applied."""
@@ -107,9 +112,13 @@ class StoredTable:
         finished = [write.string for write in self._writes(f"write=*/{_MARKER}")]
         return [f"{self.path}/{name}" for name in finished if name not in needed]
 
+    @cached_property
+    def _buckets(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
     @property
     def _partition(self) -> str | None:
-        return f"bucket_of_{self.buckets}" if self.bucket_by else self.partition_by
+        return f"bucket_of_{self._buckets}" if self.bucket_by else self.partition_by
 
     def _subfolder(self, value: date | int) -> str:
         return f"{self._partition}={value}"
@@ -117,7 +126,7 @@ class StoredTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if not self.bucket_by:
             return rows
-        return rows.withColumn(self._partition, F.pmod(F.xxhash64(*self.bucket_by), self.buckets))
+        return rows.withColumn(self._partition, F.pmod(F.xxhash64(*self.bucket_by), self._buckets))
 
     def _write(
         self, rows: DataFrame, mode: str, label: str, partitions: Partitions, shuffle: bool

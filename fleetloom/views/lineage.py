@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.operators import graphs
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import skew_join, with_group_totals
 from fleetloom.sources.schemas import OBJECTS
 from fleetloom.sources.tables import read_table
 from fleetloom.views.references import OBJECT, REFERENCE, VIEW, deployed_views, references
@@ -41,13 +41,7 @@ def view_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of deployed views that depend on each other in a circle and can never be read."""
     edges = reference_edges(deployed_views(read_table(spark, data_dir, OBJECTS)))
-
-    def labelled(end: str) -> Column:
-        label = F.concat_ws(".", *name_parts(end, OBJECT))
-        return F.struct(label.alias("label"), F.col(end).alias("name")).alias(end)
-
-    return graphs.cycles(edges.select(labelled("src"), labelled("dst"))).select(
-        *name_parts("node.name", VIEW),
-        F.col("component.label").alias("cycle_label"),
-        F.col("size").alias("cycle_size"),
-    )
+    members = graphs.cycles(edges).select(*name_parts("node", VIEW), "component")
+    label, size = F.min(F.concat_ws(".", *VIEW)), F.count("*")
+    totals = label.alias("cycle_label"), size.alias("cycle_size")
+    return with_group_totals(members, ["component"], *totals).drop("component")

@@ -63,6 +63,13 @@ def all_paths(edges):
     return [(a, b, hops) for a, reached in distances(edges).items() for b, hops in reached.items()]
 
 
+def components(frame):
+    members = defaultdict(list)
+    for node, component in frame.collect():
+        members[component].append(node)
+    return {tuple(sorted(nodes)) for nodes in members.values()}
+
+
 def test_shortest_paths(frame, edges):
     assert_same_rows(graphs.shortest_paths(frame).collect(), all_paths(edges))
 
@@ -87,9 +94,8 @@ def test_heights(frame, edges):
 
 def test_cycles(frame, edges):
     reach = distances(edges)
-    groups = {a: [b for b in reach[a] if a in reach.get(b, ())] for a in reach}
-    expected = [(node, min(group), len(group)) for node, group in groups.items() if group]
-    assert_same_rows(graphs.cycles(frame).collect(), expected)
+    mutual = {tuple(sorted(b for b in reach[a] if a in reach.get(b, ()))) for a in reach}
+    assert components(graphs.cycles(frame)) == mutual - {()}
 
 
 def test_connected_components(frame, edges):
@@ -105,5 +111,5 @@ def test_a_long_ring_takes_few_passes(spark, monkeypatch, search):
     monkeypatch.setattr(graphs, "materialise", save_pass)
     monkeypatch.setattr(graphs, "checkpoint", save_pass)
     found = search(spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst"))
-    assert_same_rows(found.select("node", "component").collect(), [(n, 0) for n in range(1000)])
+    assert components(found) == {tuple(range(1000))}
     assert save_pass.call_count < 40

@@ -1,6 +1,6 @@
 """The models score the right rows, do well on held-out ones, and never look ahead."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -44,6 +44,57 @@ def test_early_return_risk_ranks(spark, sample_dir):
     assert area_under_curve(scored.returned_early, scored.risk) >= 0.6
 
 
+def daily_rows(vehicles, status_on):
+    """Made-up snapshot rows for half a year, some repeated and some with no status or make."""
+    rows = [
+        {
+            "vehicle_id": vehicle,
+            "snapshot_date": date(2024, 1, 1) + timedelta(days=day),
+            "loaded_at": datetime(2024, 7, 1),
+            "make": [None, "Vantrel"][vehicle % 2],
+            "vehicle_status_name": None if day < vehicle // 4 else status_on(vehicle, day),
+        }
+        for vehicle in range(vehicles)
+        for day in range(182)
+    ]
+    return rows + rows[::50]
+
+
+def test_a_make_that_keeps_breaking_down_is_found(spark, tmp_path):
+    def status_on(vehicle, day):
+        return "S11. Maintenance" if vehicle % 2 and day % 10 == 0 else "S10. Active"
+
+    data_dir = write_tables(tmp_path, vehicle_daily_snapshot=daily_rows(8, status_on))
+    scored = maintenance_risk.maintenance_risk_model(spark, data_dir).toPandas()
+    assert (scored.needs_maintenance == (scored.vehicle_id % 2 == 1)).all()
+    assert (scored.risk - scored.needs_maintenance).abs().max() < 0.1
+
+
+def test_contacts_who_keep_returning_early_are_found(spark, tmp_path):
+    def assignment(number):
+        start = datetime(2023, 1, 1) + timedelta(days=number)
+        return {
+            "assignment_id": number,
+            "vehicle_id": number % 7,
+            "contact_id": None if number % 97 == 0 else number % 10,
+            "created_at": start,
+            "ended_at": start + timedelta(days=30 if number % 2 else 31),
+            "updated_at": datetime(2024, 7, 1),
+        }
+
+    data_dir = write_tables(tmp_path, vehicle_assignment_history=map(assignment, range(520)))
+    scored = early_return.early_return_model(spark, data_dir).toPandas()
+    assert area_under_curve(scored.returned_early, scored.risk) > 0.99
+
+
+def test_four_plain_profiles_are_recovered(spark, tmp_path):
+    statuses = "S10. Active", "S9. Fleet Available", "S11. Maintenance", "no such status"
+    rows = daily_rows(24, lambda vehicle, _: statuses[vehicle % 4])
+    clusters = vehicle_usage_clusters(spark, write_tables(tmp_path, vehicle_daily_snapshot=rows))
+    pairs = {(row.vehicle_id % 4, row.cluster_id) for row in clusters.collect()}
+    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3]
+
+
 def test_maintenance_features_ignore_later_days(spark, messy_dir, tmp_path):
     today = date(2024, 4, 2)
     known = [row for row in read_rows(messy_dir, SNAPSHOT) if row["snapshot_date"] <= today]

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetloom.sources.stored import StoredTable, publish
+from fleetloom.sources.stored import BUCKETS_SETTING, StoredTable, publish
 from tests.support import rows_of
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -64,15 +64,15 @@ def test_a_failed_write_changes_nothing(by_day, rows):
     assert rows_of(by_day.read()) == [(MONDAY, 2)]
 
 
-def test_an_upsert_rewrites_only_its_buckets(spark, tmp_path, schema, rows):
+def test_an_upsert_rewrites_only_its_buckets(spark, settings, tmp_path, schema, rows):
     table = StoredTable(spark, str(tmp_path), schema, bucket_by=["id"])
     table.upsert(rows(*((MONDAY, n) for n in range(40))), "first")
     before = set(table.read().inputFiles())
     table.upsert(rows((TUESDAY, 0)), "second")
     assert rows_of(table.read()) == [*((MONDAY, n) for n in range(1, 40)), (TUESDAY, 0)]
     assert len(before - set(table.read().inputFiles())) == 1
-    with pytest.raises(ValueError, match="laid out differently"):
-        StoredTable(spark, str(tmp_path), schema, bucket_by=["id"], buckets=3).read()
+    with settings({BUCKETS_SETTING: 3}), pytest.raises(ValueError, match="laid out differently"):
+        StoredTable(spark, str(tmp_path), schema, bucket_by=["id"]).read()
 
 
 def test_a_reader_needs_no_schema(spark, tmp_path, rows):
