@@ -18,6 +18,8 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs that loop over loads or graph passes reuse more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
