@@ -8,6 +8,7 @@ work, never the result.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ _MAX_CUTS = 50_000
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class _Cuts(NamedTuple):
+    """The positions at which sequences are cut, as a sorted array literal, and whose they are."""
+
+    positions: Column
+    size: int
+    key_hashes: set[int]
+
+
 class Sequences:
     """The rows of each ``key``, ordered by the ``order`` columns.
 
@@ -37,7 +46,7 @@ class Sequences:
         self._key = key
         self._order = list(order)
         self._position = F.struct(F.xxhash64(key).alias("key_hash"), *order)
-        self._slice = self._choose_slices(rows)
+        self._cuts = _sample_cuts(rows.select(self._position.alias("row")).select("row.*"))
 
     def fill_forward(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the last non-null value of ``column`` up to each row. Tied rows must be copies."""
@@ -46,7 +55,7 @@ class Sequences:
     def previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the last non-null value of ``column`` before each row."""
         nearby = F.last(column, ignorenulls=True).over(self._rows_up_to(-1))
-        if self._slice is None:
+        if self._cuts is None:
             return rows.withColumn(name, nearby)
         closing = F.max_by(column, F.when(F.isnotnull(column), F.struct(*self._order)))
         carried = F.last(closing, ignorenulls=True).over(self._earlier_slices())
@@ -56,7 +65,7 @@ class Sequences:
     def running_counts(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         """Add, per condition, how many rows up to and including each row meet it."""
         nearby = {name: F.count_if(c).over(self._rows_up_to(0)) for name, c in conditions.items()}
-        if self._slice is None:
+        if self._cuts is None:
             return rows.withColumns(nearby)
         carried = {
             f"_carried_{name}": F.sum(F.count_if(condition)).over(self._earlier_slices())
@@ -66,7 +75,7 @@ class Sequences:
         return self._across_slices(rows, carried, counts)
 
     def _rows_up_to(self, offset: int) -> WindowSpec:
-        group = [self._key] if self._slice is None else [self._key, "_slice", "_salt"]
+        group = [self._key] if self._cuts is None else [self._key, "_slice", "_salt"]
         ordered = Window.partitionBy(*group).orderBy(*self._order)
         return ordered.rowsBetween(Window.unboundedPreceding, offset)
 
@@ -77,10 +86,12 @@ class Sequences:
     def _across_slices(
         self, rows: DataFrame, carried: dict[str, Column], results: dict[str, Column]
     ) -> DataFrame:
-        sliced = rows.withColumn("_slice", self._slice)
+        is_cut_up = F.xxhash64(self._key).isin(self._cuts.key_hashes)
+        number = _slice_number(self._position, self._cuts)
+        sliced = rows.withColumn("_slice", F.when(is_cut_up, number))
         # At most three rows per cut, and the number of cuts is capped, so it can be broadcast.
         summary = (
-            sliced.where(F.isnotnull("_slice"))
+            sliced.where(is_cut_up)
             .groupBy(self._key, "_slice")
             .agg(*(value.alias(name) for name, value in carried.items()))
         )
@@ -91,46 +102,53 @@ class Sequences:
         joined = skew_join(salted, F.broadcast(summary), [self._key, "_slice"], "left")
         return joined.withColumns(results).drop("_slice", "_salt", *carried)
 
-    def _choose_slices(self, rows: DataFrame) -> Column | None:
-        """A row's slice number, null if its key is short; None if every key is short."""
-        spark = rows.sparkSession
-        max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        positions = rows.select(self._position.alias("position")).select("position.*")
-        fraction = min(1.0, _SAMPLED_ROWS_OF_A_LONG_KEY / max_rows)
-        long_keys = (
-            positions.select("key_hash")
-            .sample(fraction, seed=1)
-            .groupBy("key_hash")
-            .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") > max_rows)
-        )
-        long_rows = long_keys.agg(F.sum("rows")).first()[0]
-        if not long_rows:
-            return None
-
-        wanted = min(_MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
-        fraction = min(0.5, _SLICES_PER_MAX_ROWS / max_rows, wanted / long_rows)
-        sampled = (
-            positions.sample(fraction, seed=2)
-            .join(long_keys, "key_hash", "left_semi")
-            .select("key_hash", F.to_json(F.struct("*"), _EXACT_TIMES).alias("json"))
-            .distinct()
-            .take(2 * wanted)
-        )
-        if not sampled:
-            return None
-        listed = F.lit(f"[{','.join(cut.json for cut in sampled)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES))
-        is_cut_up = F.xxhash64(self._key).isin({cut.key_hash for cut in sampled})
-        return F.when(is_cut_up, _slice_number(self._position, cuts, len(sampled)))
 
+def _sample_cuts(positions: DataFrame) -> _Cuts | None:
+    """A bounded random choice among the positions of long sequences; None if there are none."""
+    spark = positions.sparkSession
+    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_LONG_KEY / max_rows)
+    long_keys = (
+        positions.select("key_hash")
+        .sample(fraction, seed=1)
+        .groupBy("key_hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > max_rows)
+    )
+    long_rows = long_keys.agg(F.sum("rows")).first()[0]
+    if not long_rows:
+        return None
+
+    wanted = min(_MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
+    fraction = min(0.5, _SLICES_PER_MAX_ROWS / max_rows, wanted / long_rows)
+    sampled = (
+        positions.sample(fraction, seed=2)
+        .join(long_keys, "key_hash", "left_semi")
+        .select("key_hash", F.to_json(F.struct("*"), _EXACT_TIMES).alias("json"))
+        .distinct()
+        .take(2 * wanted)
+    )
+    if not sampled:
+        return None
+    listed = F.lit(f"[{','.join(cut.json for cut in sampled)}]")
+    parsed = F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES)
+    return _Cuts(F.sort_array(parsed), len(sampled), {cut.key_hash for cut in sampled})
 
-def _slice_number(position: Column, cuts: Column, count: int) -> Column:
+
+def _slice_number(position: Column, cuts: _Cuts) -> Column:
     """By binary search: 2n - 1 for a position on the n-th cut, 2n for one just after it."""
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(cuts, n + stride - 1) <= position, n + stride).otherwise(n),
-        lambda n: 2 * n - F.get(cuts, n - 1).eqNullSafe(position).cast("int"),
-    )
+    strides = F.lit([1 << bit for bit in reversed(range(cuts.size.bit_length()))])
+
+    def cut(number: Column) -> Column:
+        return F.get(cuts.positions, number - 1)
+
+    def search(target: Column) -> Column:
+        return F.aggregate(
+            strides,
+            F.lit(0),
+            lambda n, stride: F.when(cut(n + stride) <= target, n + stride).otherwise(n),
+            lambda n: 2 * n - cut(n).eqNullSafe(target).cast("int"),
+        )
+
+    # As a lambda's argument, the position is computed once instead of at every step.
+    return F.transform(F.array(position), search)[0]

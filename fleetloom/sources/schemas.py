@@ -1,4 +1,7 @@
-"""Declared schemas of the source tables. All timestamps hold UTC and carry no zone."""
+"""Declared schemas of the source tables. All timestamps hold UTC and carry no zone.
+
+The comments state all that the jobs rely on. Any other value may be null, and any id may dangle.
+"""
 
 from pyspark.sql import types as T
 
@@ -25,6 +28,9 @@ def _struct(**columns: T.DataType) -> T.StructType:
 
 
 SCHEMAS = {
+    # Each vehicle's state on each day, as nightly loads append it. Rows may come late, be repeated
+    # or be corrected by a later load. vehicle_id, snapshot_date and loaded_at are never null, and
+    # rows equal in these three are copies.
     SNAPSHOT: _struct(
         vehicle_id=_ID,
         snapshot_date=_DATE,
@@ -55,6 +61,8 @@ SCHEMAS = {
         write_off_type=_TEXT,
         loaded_at=_TIME,
     ),
+    # Who held which vehicle when, with old versions and repeats. assignment_id, vehicle_id,
+    # created_at and updated_at are never null, and rows equal in the first and last are copies.
     HISTORY: _struct(
         assignment_id=_ID,
         vehicle_id=_ID,
@@ -64,7 +72,9 @@ SCHEMAS = {
         is_current=_FLAG,
         updated_at=_TIME,
     ),
+    # The dates on which assignments count, each once and never null.
     CALENDAR: _struct(my_date=_DATE),
+    # A hand-kept sheet, meant to have one row per vehicle group.
     LOCATIONS: _struct(
         group_id=_ID,
         group_ancestry=_TEXT,
@@ -86,8 +96,12 @@ SCHEMAS = {
         maintenance_type=_TEXT,
         timezone=_TEXT,
     ),
+    # A hand-kept sheet, meant to have one row per company and country_short.
     CUSTOMERS: _struct(customer=_TEXT, country=_TEXT, segment=_TEXT),
+    # Every file below the root of the view folder, each path once. No nulls.
     SQL_FILES: _struct(file_path=_TEXT, file_text=_TEXT),
+    # Pushed changes to those files, in any order. Only file_text may be null, and rows equal in
+    # change_id are copies.
     FILE_CHANGES: _struct(
         change_id=_ID,
         push_id=_ID,
@@ -96,7 +110,9 @@ SCHEMAS = {
         change_type=_TEXT,
         file_text=_TEXT,
     ),
+    # The warehouse's datasets, each project and dataset once. No nulls.
     DATASETS: _struct(project=_TEXT, dataset=_TEXT, storage_location=_TEXT),
+    # The warehouse's tables and views, each full name once. Only view_query may be null.
     OBJECTS: _struct(
         project=_TEXT,
         dataset=_TEXT,
@@ -105,6 +121,7 @@ SCHEMAS = {
         view_query=_TEXT,
         modified_at=_TIME,
     ),
+    # The datasets' access lists, with repeats. An entry names a user or group, or a view.
     ACCESS_ENTRIES: _struct(
         project=_TEXT,
         dataset=_TEXT,

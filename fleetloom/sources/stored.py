@@ -10,6 +10,7 @@ A read takes, per partition, the last finished replacement and the appends after
 deleted; ``superseded`` lists what a retention job may remove. A table has one writer at a time.
 """
 
+import fnmatch
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
@@ -37,7 +38,7 @@ class StoredTable:
     """A table at ``path``: whole, partitioned by a date column, or in hash buckets of a key.
 
     Partitions and buckets limit what a change rewrites. They don't limit parallelism, since a
-    large one is written as many files. Without a ``schema`` it is taken from the files.
+    large one is written as many files. To read a table, its path is enough.
     """
 
     spark: SparkSession
@@ -67,7 +68,7 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for name in wanted for folder in current.get(name, ())]
         if self.schema is None:
             rows = self.spark.read.option("basePath", self.path).parquet(*paths)
-            return rows.drop("write", self._partition) if self.bucket_by else rows.drop("write")
+            return rows.drop("write", *fnmatch.filter(rows.columns, "bucket_of_*"))
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -150,12 +151,13 @@ class StoredTable:
         subfolders = defaultdict(list)
         for path in self._glob("write=*/*=*"):
             name, subfolder = path.split("/")[-2:]
-            if not subfolder.startswith(f"{self._partition}="):
+            if self.schema and not subfolder.startswith(f"{self._partition}="):
                 raise ValueError(f"{self.path} is laid out differently: it holds {subfolder}")
             subfolders[name].append(subfolder)
+        partitioned = bool(self._partition or subfolders)
         current: dict[str, list[str]] = {}
         for write in self._writes(f"write=*/{_MARKER}"):
-            for subfolder in subfolders[write.string] if self._partition else [""]:
+            for subfolder in subfolders[write.string] if partitioned else [""]:
                 earlier = current.get(subfolder, []) if write["mode"] == "append" else []
                 current[subfolder] = [*earlier, f"{write.string}/{subfolder}"]
         return current

@@ -75,10 +75,21 @@ def test_an_upsert_rewrites_only_its_buckets(spark, settings, tmp_path, schema,
         StoredTable(spark, str(tmp_path), schema, bucket_by=["id"]).read()
 
 
-def test_a_reader_needs_no_schema(spark, tmp_path, rows):
+def test_publishing_replaces_the_whole_table(tmp_path, rows):
     publish(rows((MONDAY, 1)), str(tmp_path))
-    publish(rows((TUESDAY, 2)), str(tmp_path))
-    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(TUESDAY, 2)]
+    assert rows_of(publish(rows((TUESDAY, 2)), str(tmp_path))) == [(TUESDAY, 2)]
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "day"}, {"bucket_by": ["id"]}])
+def test_a_reader_needs_only_the_path(spark, tmp_path, schema, rows, layout):
+    table = StoredTable(spark, str(tmp_path), schema, **layout)
+    table.replace(rows((MONDAY, 1), (TUESDAY, 2)), "first")
+    table.replace(rows((TUESDAY, 2)), "second")
+    table.append(rows(), "third")
+    reader = StoredTable(spark, str(tmp_path))
+    assert sorted(reader.read().columns) == schema.names
+    assert rows_of(reader.read().select(schema.names)) == rows_of(table.read())
+    assert reader.superseded() == table.superseded()
 
 
 def test_a_label_cannot_leave_the_folder(by_day, rows):
