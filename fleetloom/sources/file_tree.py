@@ -6,6 +6,7 @@ instead (local or mounted folders, HDFS, S3, GCS).
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.sources.schemas import SCHEMAS, SQL_FILES
+from fleetloom.sources.scratch import checkpoint
 
 
 def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
@@ -24,6 +26,11 @@ def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + uri.getPath()
 
 
+def _spread(paths: DataFrame) -> DataFrame:
+    """One share per core. The work lies in the file system, so the rows' size says little."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
 def write_tree(files: DataFrame, root: str) -> None:
     """Write each row as a UTF-8 file below ``root``, which must not exist yet."""
     spark = files.sparkSession
@@ -41,31 +48,38 @@ def write_tree(files: DataFrame, root: str) -> None:
             with system.open_output_stream(target, compression=None) as stream:
                 stream.write(text.encode())
 
-    tasks = spark.sparkContext.defaultParallelism
-    files.select("file_path", "file_text").repartition(tasks, "file_path").foreachPartition(write)
+    _spread(files.select("file_path", "file_text")).foreachPartition(write)
 
 
-def read_tree(spark: SparkSession, root: str, suffix: str = ".sql") -> DataFrame:
-    """Every file below ``root``. Only those ending in ``suffix`` are opened; others have no text.
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` of every file below ``root``, and ``name/`` for every empty folder.
 
-    Top-level folders are listed in parallel, and the paths are spread out again before reading,
-    so one large folder is read by many tasks. A top-level folder without files gives the single
-    row ``name/``, so that it still counts as a folder.
+    The tree is listed level by level, with each level's folders spread over the tasks, so a large
+    branch is shared out like any other.
     """
     system, base = _locate(spark, root)
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = system.get_file_info(fs.FileSelector(base))
-        names = [entry.base_name + ("" if entry.is_file else "/") for entry in entries]
-        yield pa.record_batch({"file_path": pa.array(names, pa.string())})
+    schema = "file_path string, is_folder boolean"
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["file_path"].to_pylist():
-                below = fs.FileSelector(f"{base}/{name}", recursive=True)
-                entries = system.get_file_info(below) if name.endswith("/") else ()
-                paths = [entry.path[len(base) + 1 :] for entry in entries if entry.is_file]
-                yield pa.record_batch({"file_path": paths or [name]})
+            for folder in batch["file_path"].to_pylist():
+                entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+                paths = [folder + entry.base_name for entry in entries] or [folder]
+                kinds = [entry.type == fs.FileType.Directory for entry in entries] or [False]
+                yield pa.record_batch({"file_path": paths, "is_folder": kinds})
+
+    levels = []
+    folders = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
+    while not folders.isEmpty():
+        level = checkpoint(_spread(folders).mapInArrow(list_folders, schema))
+        levels.append(level.where(~F.col("is_folder")).select("file_path"))
+        folders = level.where("is_folder").selectExpr("concat(file_path, '/') AS file_path")
+    return reduce(DataFrame.union, levels).where(F.col("file_path") != "")
+
+
+def read_tree(spark: SparkSession, root: str, suffix: str = ".sql") -> DataFrame:
+    """The rows of ``list_tree`` with their text. Only files ending in ``suffix`` are opened."""
+    system, base = _locate(spark, root)
 
     def read_text(file_path: str) -> str | None:
         if not file_path.endswith(suffix):
@@ -78,12 +92,4 @@ def read_tree(spark: SparkSession, root: str, suffix: str = ".sql") -> DataFrame
             texts = pa.array(map(read_text, batch["file_path"].to_pylist()), pa.string())
             yield batch.append_column("file_text", texts)
 
-    tasks = spark.sparkContext.defaultParallelism
-    return (
-        spark.range(0, 1, numPartitions=1)
-        .mapInArrow(list_root, "file_path string")
-        .repartition(tasks, F.col("file_path"))
-        .mapInArrow(list_folders, "file_path string")
-        .repartition(tasks, F.col("file_path"))
-        .mapInArrow(read_files, SCHEMAS[SQL_FILES])
-    )
+    return _spread(list_tree(spark, root)).mapInArrow(read_files, SCHEMAS[SQL_FILES])

@@ -30,6 +30,7 @@ def test_other_files_and_empty_folders_are_listed_but_not_opened(spark, tmp_path
 
 
 def test_a_missing_root_is_an_error_and_not_an_empty_tree(spark, tmp_path):
+    assert rows_of(read_tree(spark, str(tmp_path))) == []
     with pytest.raises(PythonException, match="FileNotFoundError"):
         read_tree(spark, str(tmp_path / "mistyped")).collect()
 
