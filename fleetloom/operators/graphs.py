@@ -103,33 +103,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """Per ``node`` that can reach itself, its strongly connected ``component``, named by a member.
+    """Per ``node`` that can reach itself, a number for its strongly connected ``component``.
 
     No pairs of nodes are formed, so the work stays linear even if one component holds most of the
-    graph. Each node learns the best-ranked node downstream and upstream of it. Where both are the
-    same, the node lies in that one's component. Edges between nodes that learned different things
-    are on no cycle, and the rest is searched again.
+    graph. Each node learns the lowest-numbered node downstream and upstream of it. Where both are
+    the same, the node lies in that one's component. Edges between nodes that learned different
+    things are on no cycle, and the rest is searched again.
     """
-    src, dst = F.col("src"), F.col("dst")
-    edges = checkpoint(edges)
-    remaining = edges.where(src != dst)
-    loops = edges.where(src == dst).toDF("node", "component")
-    found = [loops.limit(0)]
-    while not (remaining := _trimmed(remaining)).isEmpty():
-        marks = _best_in_reach(remaining, seed=len(found))
-        settled = F.col("downstream") == F.col("upstream")
-        found.append(marks.where(settled).select("node", "upstream.node"))
-        sides = marks.where(~settled).select("node", F.struct("downstream", "upstream"))
-        marked = skew_join(remaining, sides.toDF("src", "src_side"), ["src"])
-        marked = skew_join(marked, sides.toDF("dst", "dst_side"), ["dst"])
-        inside = marked.where(F.col("src_side") == F.col("dst_side")).select(src, dst)
-        remaining = materialise(inside)
-
-    # A node that only found itself is on a cycle just if others found it, or if it has a loop.
-    members = reduce(DataFrame.union, found).where(F.col("node") != F.col("component"))
-    both = F.explode(F.array("node", "component")).alias("node")
-    groups = members.select(both, "component").distinct()
-    return groups.union(loops.distinct().join(groups, "node", "left_anti"))
+    core = _trimmed(checkpoint(edges))
+    numbers = _shuffled_numbers(core)
+    remaining = materialise(_with_both_ends(core, numbers).drop("src", "dst").toDF("src", "dst"))
+    found = [remaining.limit(0)]
+    while not remaining.isEmpty():
+        marked = _with_both_ends(remaining, _lowest_in_reach(remaining))
+        inside = materialise(marked.where(F.col("of_src") == F.col("of_dst")))
+        settled = F.col("of_src.downstream") == F.col("of_src.upstream")
+        found.append(inside.where(settled).select("src", "of_src.upstream"))
+        remaining = _trimmed(inside.where(~settled).select("src", "dst"))
+    members = reduce(DataFrame.union, found).toDF("number", "component").distinct()
+    return numbers.join(members, "number").drop("number")
+
+
+def _shuffled_numbers(edges: DataFrame) -> DataFrame:
+    """A ``number`` per ``node``, in an order unrelated to theirs so that none is a worst case."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    shuffled = nodes.sortWithinPartitions(F.xxhash64("node"))
+    return materialise(shuffled.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Look up both ends in a table of node and value, as ``of_src`` and ``of_dst``."""
+    for end in ("src", "dst"):
+        edges = skew_join(edges, values.toDF(end, f"of_{end}"), [end])
+    return edges
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -142,34 +148,32 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _best_in_reach(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the lowest-ranked node ``downstream`` and ``upstream``, itself included.
+def _lowest_in_reach(edges: DataFrame) -> DataFrame:
+    """Per node, a pair: the lowest node ``downstream`` and ``upstream``, itself included.
 
-    Ranks are pseudo-random, so that names in sorted order are no worst case. A node takes over
-    its neighbours' best and its own best's best; the latter shortens long paths geometrically.
+    A node takes over its neighbours' lowest and its own lowest's lowest; the latter shortens long
+    paths geometrically.
     """
     neighbours = (
         edges.withColumn("forward", F.lit(True))
         .unionByName(_reversed(edges).withColumn("forward", F.lit(False)))
         .select("forward", F.col("src").alias("node"), F.col("dst").alias("via"))
     )
-    rank = F.struct(F.xxhash64("node", F.lit(seed)).alias("draw"), "node")
-    direction = F.explode(F.lit([True, False])).alias("forward")
-    state = neighbours.select("node").distinct().select(direction, "node", rank.alias("best"))
+    forward, low = F.col("forward"), F.col("low")
+    nodes = neighbours.select("node").distinct().withColumn("low", F.col("node"))
+    state = nodes.withColumn("forward", F.explode(F.lit([True, False])))
     changed = True
     while changed:
-        shortcuts = state.select("forward", "node", F.col("best.node").alias("via"))
-        known = state.select("forward", F.col("node").alias("via"), "best")
+        shortcuts = state.select(forward, "node", low.alias("via"))
+        known = state.select(forward, F.col("node").alias("via"), low)
         offers = skew_join(neighbours.unionByName(shortcuts), known, ["forward", "via"])
-        improved = (
-            state.withColumn("before", F.col("best"))
+        state = materialise(
+            state.withColumn("before", low)
             .unionByName(offers.drop("via"), allowMissingColumns=True)
-            .groupBy("forward", "node")
-            .agg(F.min("best").alias("best"), F.min("before").alias("before"))
+            .groupBy(forward, "node")
+            .agg(F.min(low).alias("low"), F.min("before").alias("before"))
         )
-        state = materialise(improved)
-        changed = not state.where(F.col("best") < F.col("before")).isEmpty()
-    return state.groupBy("node").agg(
-        F.min(F.when(F.col("forward"), F.col("best"))).alias("downstream"),
-        F.min(F.when(~F.col("forward"), F.col("best"))).alias("upstream"),
-    )
+        changed = not state.where(low < F.col("before")).isEmpty()
+    downstream = F.min(F.when(forward, low)).alias("downstream")
+    upstream = F.min(F.when(~forward, low)).alias("upstream")
+    return state.groupBy("node").agg(F.struct(downstream, upstream))
