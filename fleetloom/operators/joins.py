@@ -48,3 +48,21 @@ def with_presence(rows: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether ``known`` has a row that equals this one in its columns."""
     marked = known.distinct().withColumn(name, F.lit(True))
     return skew_join(rows, marked, known.columns, "left").withColumn(name, F.isnotnull(name))
+
+
+def join_unless_null(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``skew_join`` that rows with a null first key skip, so they crowd no partition."""
+    joined = skew_join(rows.where(F.isnotnull(keys[0])), other, keys, "left")
+    return joined.unionByName(rows.where(F.isnull(keys[0])), allowMissingColumns=True)
+
+
+def row_differences(left: DataFrame, right: DataFrame, keep_equal: bool = False) -> DataFrame:
+    """The rows of which two tables hold unequal numbers of copies, ``in_left`` and ``in_right``.
+
+    Columns match by position, and nulls equal each other. Both sides share one shuffle.
+    """
+    both = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
+    counted = both.groupBy(*left.columns).agg(
+        F.count_if("_left").alias("in_left"), F.count_if(~F.col("_left")).alias("in_right")
+    )
+    return counted if keep_equal else counted.where(F.col("in_left") != F.col("in_right"))

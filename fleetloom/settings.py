@@ -1,7 +1,9 @@
-"""Defaults shared by the jobs. Every job that uses one also takes it as an argument."""
+"""Settings shared by the jobs. The first three are defaults, which jobs also take as arguments."""
 
 from datetime import date
 
+from fleetloom.sources.schemas import CUSTOMERS, HISTORY, LOCATIONS, SNAPSHOT
+
 # The reporting day. It stands in for the clock, so a rerun gives the same result.
 AS_OF = date(2024, 6, 30)
 
@@ -10,3 +12,12 @@ PROJECT = "mart-prod"
 
 # Where a dataset created by a sync keeps its data.
 STORAGE_LOCATION = "south-1"
+
+# The project and dataset in which views find the fleet tables, and the tables' names there.
+SOURCE_DATASET = ("raw-lake", "fleet_core")
+SOURCE_TABLES = {
+    "vehicles": SNAPSHOT,
+    "assignments": HISTORY,
+    "sites": LOCATIONS,
+    "contacts": CUSTOMERS,
+}

@@ -15,6 +15,10 @@ FILE_CHANGES = "sql_file_changes"
 DATASETS = "deployed_datasets"
 OBJECTS = "deployed_objects"
 ACCESS_ENTRIES = "access_entries"
+RELEASES = "sql_releases"
+
+# Per sheet, the table with its later versions.
+VERSIONS = {LOCATIONS: "location_versions", CUSTOMERS: "b2b_customer_versions"}
 
 _ID = T.LongType()
 _TEXT = T.StringType()
@@ -130,4 +134,12 @@ SCHEMAS = {
         entity_name=_TEXT,
         view_ref=_struct(project=_TEXT, dataset=_TEXT, view_name=_TEXT),
     ),
+    # Whole releases of a view folder over the fleet tables. No nulls, no path twice in one.
+    RELEASES: _struct(release_no=_ID, file_path=_TEXT, file_text=_TEXT),
+}
+
+# Whole copies of a sheet. The rows with one saved_at, which is never null, are one version.
+SCHEMAS |= {
+    versions: T.StructType([*_struct(saved_at=_TIME), *SCHEMAS[sheet]])
+    for sheet, versions in VERSIONS.items()
 }

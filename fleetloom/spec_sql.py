@@ -6,6 +6,7 @@ not fast, and use the default settings. ``{{name}}`` in one stands for another a
 """
 
 import re
+from datetime import date
 from pathlib import Path
 
 from fleetloom.settings import AS_OF
@@ -19,13 +20,11 @@ def has_spec(name: str) -> bool:
     return name in _FILES
 
 
-def spec_sql(name: str) -> str:
-    """The self-contained statement for a job."""
-    return _INCLUDE.sub(_subquery, _FILES[name].read_text(encoding="utf-8"))
+def spec_sql(name: str, as_of: date | str = AS_OF) -> str:
+    """The self-contained statement for a job, on a reporting day."""
+    text = _INCLUDE.sub(_subquery, _FILES[name].read_text(encoding="utf-8"))
+    return text.replace(str(AS_OF), str(as_of))
 
 
 def _subquery(include: re.Match[str]) -> str:
-    text = spec_sql(include["name"])
-    if include["day"]:
-        text = text.replace(AS_OF.isoformat(), include["day"])
-    return f"(\n{text})"
+    return f"(\n{spec_sql(include['name'], include['day'] or AS_OF)})"

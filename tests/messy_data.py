@@ -76,7 +76,9 @@ def write_messy_tables(data_dir, seed):
         sql_file_changes=_with_repeats(random, _changes(random)),
         deployed_datasets=_datasets(random),
         deployed_objects=_objects(random),
-        access_entries=_with_repeats(random, _entries(random)),
+        access_entries=_with_repeats(random, _entries(random)) + _readers(random),
+        location_versions=_versions(random, _locations, days=(1, 3)),
+        b2b_customer_versions=_versions(random, _customers, days=(3,)),
     )
 
 
@@ -262,3 +264,12 @@ def _entries(random):
         entity_type=["view", "view", "user"],
         view_ref=[*views, {}, None, None],
     )
+
+
+def _readers(random):
+    who = {"entity_type": ["user", "group", "view"], "entity_name": ["ana", "Ana", "ops", None]}
+    return _draw(random, 20, project=PROJECTS, dataset=DATASETS, **who)
+
+
+def _versions(random, sheet, days):
+    return [row | {"saved_at": datetime(2024, 7, day, 9)} for day in days for row in sheet(random)]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import SCHEMAS
 from fleetloom.sources.tables import table_path
 from fleetloom.spec_sql import spec_sql
@@ -35,13 +36,19 @@ def read_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def run_spec(data_dir, name):
+def rows_written(table_dir):
+    """How many rows each write to a stored table put on disk, oldest first."""
+    writes = sorted(Path(table_dir).glob("write=*"))
+    return [sum(pq.read_metadata(f).num_rows for f in write.rglob("*.parquet")) for write in writes]
+
+
+def run_spec(data_dir, name, as_of=AS_OF):
     """The column names and rows that a job's SQL statement gives on a data folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(table_path(str(data_dir), table))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
-        result = database.execute(spec_sql(name))
+        result = database.execute(spec_sql(name, as_of))
         return [column[0] for column in result.description], result.fetchall()
 
 
