@@ -15,6 +15,7 @@ from fleetloom.mart.days import VEHICLE_DAY
 from fleetloom.mart.history import current_versions
 from fleetloom.operators.latest import latest_per_key
 from fleetloom.settings import AS_OF
+from fleetloom.sources.keyed import MergedTable
 from fleetloom.sources.schemas import HISTORY, SCHEMAS, SNAPSHOT
 from fleetloom.sources.scratch import new_folder
 from fleetloom.sources.stored import StoredTable
@@ -59,14 +60,14 @@ def snapshot_load_merge(spark: SparkSession, data_dir: str, store: str | None =
     )
 
 
-def assignment_table(spark: SparkSession, path: str) -> StoredTable:
+def assignment_table(spark: SparkSession, path: str) -> MergedTable:
     """The table with the newest version of each assignment."""
-    return StoredTable(spark, path, SCHEMAS[HISTORY], bucket_by=["assignment_id"])
+    return MergedTable(spark, path, SCHEMAS[HISTORY], current_versions)
 
 
-def merge_assignment_export(table: StoredTable, export: DataFrame, label: str) -> None:
+def merge_assignment_export(table: MergedTable, export: DataFrame, label: str) -> None:
     """Merge a batch of history rows. An older version never replaces a newer one."""
-    table.merge(export, label, current_versions)
+    table.merge(export, label)
 
 
 def assignment_upsert(

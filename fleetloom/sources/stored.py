@@ -6,73 +6,77 @@ replaces. So each write goes to a new numbered subfolder and counts only once it
     mart/write=000001-replace-first_load/date_snapshot=2024-01-01/part-....parquet
     mart/write=000001-replace-first_load/_DONE
 
-A read takes, per partition, the last finished replacement and the appends after it. Nothing is
-deleted; ``superseded`` lists what a retention job may remove. A table has one writer at a time.
+The marker lists the folders that make up the table from then on, so a read opens just the newest
+one. Nothing is deleted; ``superseded`` lists what a retention job may remove. A table has one
+writer at a time.
 """
 
-import fnmatch
+import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-Partitions = Collection[date | int]
+Partitions = Collection[date | str]
+Combine = Callable[[DataFrame], DataFrame]
 
-# Session setting: the buckets of a keyed table, fixed for its life. The more there are, the less a
-# small batch rewrites.
-BUCKETS_SETTING = "spark.fleetloom.tableBuckets"
-DEFAULT_BUCKETS = 8
+# Session setting: a partition that appends have spread over more folders is compacted.
+MAX_FOLDERS_SETTING = "spark.fleetloom.maxAppends"
+DEFAULT_MAX_FOLDERS = 50
 
 _MARKER = "_DONE"
-_WRITE = re.compile(r"write=(?P<number>\d+)-(?P<mode>replace|append)-(?P<label>[\w.-]+)", re.ASCII)
+_WRITE = re.compile(r"write=(?P<number>\d+)-(?:replace|append)-(?P<label>[\w.-]+)", re.ASCII)
+# The name that Spark gives the partition of the empty text.
+_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``: whole, partitioned by a date column, or in hash buckets of a key.
+    """A table at ``path``: whole, or partitioned by a date or text column that is never null.
 
-    Partitions and buckets limit what a change rewrites. They don't limit parallelism, since a
-    large one is written as many files. To read a table, its path is enough.
+    Partitions limit what a change rewrites. They don't limit parallelism, since a large one is
+    written as many files. To read a table, its path is enough.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: str | None = None
-    bucket_by: Sequence[str] = ()
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first: the record of what was applied."""
-        return [write["label"] for write in self._writes(f"write=*/{_MARKER}")]
-
-    def partitions(self) -> list[date | int]:
-        """The dates or buckets that have been written."""
-        parse = int if self.bucket_by else date.fromisoformat
-        return sorted(parse(name.partition("=")[2]) for name in self._current_folders())
-
-    def partitions_of(self, rows: DataFrame) -> list[date | int]:
-        """The dates or buckets into which the rows fall."""
-        values = self._with_partition(rows).select(self._partition).distinct()
-        return sorted(row[0] for row in values.collect())
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows, of all partitions or the given ones. Later writes don't affect it."""
-        current = self._current_folders()
-        wanted = current if partitions is None else map(self._subfolder, partitions)
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in current.get(name, ())]
+        return [write["label"] for write in self._writes(f"/{_MARKER}")]
+
+    def version(self) -> int:
+        """The number of the newest finished write, or 0."""
+        newest = self._newest()
+        return int(newest["number"]) if newest else 0
+
+    def partitions(self) -> list[date | str]:
+        """The partitions that hold rows."""
+        by_date = self.schema[self.partition_by].dataType == DateType()
+        return sorted(map(date.fromisoformat if by_date else str, self._folders()))
+
+    def partitions_of(self, rows: DataFrame) -> list[date | str]:
+        """The partitions into which the rows fall."""
+        return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
+
+    def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all or some partitions, now or at a version. Later writes don't affect it."""
+        folders = self._folders(version)
+        wanted = folders if partitions is None else map(str, partitions)
+        paths = [f"{self.path}/{folder}" for value in wanted for folder in folders.get(value, ())]
         if self.schema is None:
-            rows = self.spark.read.option("basePath", self.path).parquet(*paths)
-            return rows.drop("write", *fnmatch.filter(rows.columns, "bucket_of_*"))
+            return self.spark.read.option("basePath", self.path).parquet(*paths).drop("write")
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = reader.parquet(*paths).select(*self.schema.names)
+        return rows.fillna("", self.partition_by) if self.partition_by and "" in folders else rows
 
     def replace(
         self, rows: DataFrame, label: str, partitions: Partitions = (), shuffle: bool = True
@@ -84,94 +88,88 @@ class StoredTable:
         """
         self._write(rows, "replace", label, partitions, shuffle)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows and keep the stored ones."""
-        self._write(rows, "append", label, (), shuffle=True)
-
-    def merge(
-        self, batch: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> Partitions:
-        """Rewrite the partitions that a batch touches as ``combine`` of their rows and its own.
+    def append(
+        self, rows: DataFrame, label: str, replacing: Partitions = (), shuffle: bool = True
+    ) -> None:
+        """Add rows and keep the stored ones, except those of the partitions in ``replacing``."""
+        self._write(rows, "append", label, replacing, shuffle)
 
-        Returns those partitions.
-        """
+    def merge(self, batch: DataFrame, label: str, combine: Combine) -> None:
+        """Rewrite the partitions that a batch touches as ``combine`` of their rows and its own."""
         if touched := self.partitions_of(batch):
             self.replace(combine(self.read(touched).unionByName(batch)), label, touched)
-        return touched
 
-    def upsert(self, rows: DataFrame, label: str, keys: DataFrame | None = None) -> None:
-        """Put the rows in place of all stored ones with their bucket keys, or with ``keys``."""
-        keys = rows if keys is None else keys
-        if touched := self.partitions_of(keys):
-            kept = self.read(touched).join(keys, list(self.bucket_by), "left_anti")
-            self.replace(kept.unionByName(rows), label, touched)
+    def compact(self, combine: Combine = lambda rows: rows) -> None:
+        """Rewrite, through ``combine``, the partitions that have collected too many appends."""
+        most = int(self.spark.conf.get(MAX_FOLDERS_SETTING, str(DEFAULT_MAX_FOLDERS)))
+        if scattered := [value for value, each in self._folders().items() if len(each) > most]:
+            self.replace(combine(self.read(scattered)), "compaction", scattered)
 
     def superseded(self) -> list[str]:
-        """Folders of finished writes that no new read needs any more."""
-        folders = self._current_folders().values()
-        needed = {folder.split("/")[0] for per_partition in folders for folder in per_partition}
-        finished = [write.string for write in self._writes(f"write=*/{_MARKER}")]
-        return [f"{self.path}/{name}" for name in finished if name not in needed]
-
-    @cached_property
-    def _buckets(self) -> int:
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-
-    @property
-    def _partition(self) -> str | None:
-        return f"bucket_of_{self._buckets}" if self.bucket_by else self.partition_by
-
-    def _subfolder(self, value: date | int) -> str:
-        return f"{self._partition}={value}"
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if not self.bucket_by:
-            return rows
-        return rows.withColumn(self._partition, F.pmod(F.xxhash64(*self.bucket_by), self._buckets))
+        """Folders of finished writes that no read of the newest version needs."""
+        needed = {folder.split("/")[0] for each in self._folders().values() for folder in each}
+        finished = [write.string for write in self._writes(f"/{_MARKER}")]
+        return [f"{self.path}/{name}" for name in finished[:-1] if name not in needed]
 
     def _write(
-        self, rows: DataFrame, mode: str, label: str, partitions: Partitions, shuffle: bool
+        self, rows: DataFrame, mode: str, label: str, emptied: Partitions, shuffle: bool
     ) -> None:
-        number = max((int(write["number"]) for write in self._writes("write=*")), default=0) + 1
+        number = max((int(write["number"]) for write in self._writes()), default=0) + 1
         name = f"write={number:06d}-{mode}-{label}"
         if not _WRITE.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        rows = self._with_partition(rows)
-        if self._partition and shuffle:
-            rows = rows.hint("rebalance", self._partition)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self._partition)
-        files = self._file_system()
-        written = {path.split("/")[-1] for path in self._glob(f"{name}/*=*")} if partitions else ()
-        for emptied in {self._subfolder(value) for value in partitions}.difference(written):
-            files.mkdirs(self._hadoop_path(f"{name}/{emptied}"))
-        files.create(self._hadoop_path(f"{name}/{_MARKER}"), False).close()
-
-    def _current_folders(self) -> dict[str, list[str]]:
-        """Per partition subfolder ('' if there are none), the folders that hold its rows."""
-        subfolders = defaultdict(list)
-        for path in self._glob("write=*/*=*"):
-            name, subfolder = path.split("/")[-2:]
-            if self.schema and not subfolder.startswith(f"{self._partition}="):
-                raise ValueError(f"{self.path} is laid out differently: it holds {subfolder}")
-            subfolders[name].append(subfolder)
-        partitioned = bool(self._partition or subfolders)
-        current: dict[str, list[str]] = {}
-        for write in self._writes(f"write=*/{_MARKER}"):
-            for subfolder in subfolders[write.string] if partitioned else [""]:
-                earlier = current.get(subfolder, []) if write["mode"] == "append" else []
-                current[subfolder] = [*earlier, f"{write.string}/{subfolder}"]
-        return current
-
-    def _writes(self, pattern: str) -> list[re.Match[str]]:
-        names = [path.removesuffix(f"/{_MARKER}").split("/")[-1] for path in self._glob(pattern)]
+        if self.partition_by and shuffle:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by)
+
+        written = self._subfolders(name) if self.partition_by else {"": name}
+        dropped = {*map(str, emptied), *(written if mode == "replace" else ())}
+        folders = {value: each for value, each in self._folders().items() if value not in dropped}
+        for value, folder in written.items():
+            folders.setdefault(value, []).append(folder)
+        draft, marker = (self._hadoop_path(f"{name}/{_MARKER}{end}") for end in (".draft", ""))
+        stream = self._file_system().create(draft, False)
+        stream.write(json.dumps(folders).encode())
+        stream.close()
+        if not self._file_system().rename(draft, marker):
+            raise OSError(f"Could not finish {self.path}/{name}")
+
+    def _subfolders(self, write: str) -> dict[str, str]:
+        folders = self._glob(f"{write}/{self.partition_by}=*")
+        return {unquote(f.rpartition("=")[2]).replace(_EMPTY_TEXT, ""): f for f in folders}
+
+    def _folders(self, version: int | None = None) -> dict[str, list[str]]:
+        """Per partition ('' if there are none), the folders that hold its rows."""
+        if not (newest := self._newest(version)):
+            return {}
+        stream = self._file_system().open(self._hadoop_path(f"{newest.string}/{_MARKER}"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _newest(self, up_to: int | None = None) -> re.Match[str] | None:
+        for write in reversed(self._writes()):
+            if up_to is None or int(write["number"]) <= up_to:
+                if self._file_system().exists(self._hadoop_path(f"{write.string}/{_MARKER}")):
+                    return write
+        return None
+
+    def _writes(self, holding: str = "") -> list[re.Match[str]]:
+        names = [path.removesuffix(holding) for path in self._glob(f"write=*{holding}")]
         return sorted(map(_WRITE.fullmatch, names), key=lambda write: int(write["number"]))
 
     def _glob(self, pattern: str) -> list[str]:
-        found = self._file_system().globStatus(self._hadoop_path(pattern)) or ()
-        return [status.getPath().toString() for status in found]
+        """The matching paths within the table, fetched from the JVM in one call, not one each."""
+        if not (found := self._file_system().globStatus(self._hadoop_path(pattern))):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rpartition("write=")[0]
+        return f",{listed[1:-1]}".split(f",{root}")[1:]
 
     def _hadoop_path(self, relative: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{relative}")
 
     def _file_system(self):
         return self._hadoop_path("").getFileSystem(self.spark._jsc.hadoopConfiguration())

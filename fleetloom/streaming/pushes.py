@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.operators.joins import broadcast_if_small
 from fleetloom.operators.latest import latest_per_key
+from fleetloom.sources.keyed import KeyedTable, MergedTable
 from fleetloom.sources.schemas import FILE_CHANGES, SQL_FILES
-from fleetloom.sources.stored import StoredTable
+from fleetloom.sources.scratch import materialise
 from fleetloom.sources.tables import read_table, stream_table
 from fleetloom.streaming.runner import drain, replay
 from fleetloom.views.folder import VIEW_KEY, view_files, winners
@@ -35,16 +37,18 @@ def follow_pushes(
     """
     changes = stream_table(spark, landing, FILE_CHANGES).select(*_COLUMNS)
     stream = view_files(changes)
-    files = StoredTable(spark, f"{store}/files", stream.schema, bucket_by=VIEW_KEY)
-    views = StoredTable(spark, f"{store}/views", _views(stream).schema, bucket_by=VIEW_KEY)
-    if not views.labels():
+    files = MergedTable(spark, f"{store}/files", stream.schema, _last_change)
+    views = KeyedTable(spark, f"{store}/views", _views(stream).schema, VIEW_KEY)
+    if not views.batches.version():
         start = read_table(spark, landing, SQL_FILES) if initial_files is None else initial_files
-        files.replace(view_files(start).to(stream.schema), "initial")
-        views.replace(_views(files.read()), "initial")
+        files.merge(view_files(start).to(stream.schema), "initial")
+        views.upsert(_views(files.read()), "initial")
 
     def apply(batch: DataFrame, label: str) -> None:
-        touched = files.merge(batch, label, _last_change)
-        views.replace(_views(files.read(touched)), label, touched)
+        files.merge(batch, label)
+        names = materialise(batch.select(*VIEW_KEY).distinct())
+        concerned = files.batches.read().join(broadcast_if_small(names), VIEW_KEY, "left_semi")
+        views.upsert(_views(_last_change(concerned)), label, keys=names)
 
     drain(stream, store, apply)
     return views.read()

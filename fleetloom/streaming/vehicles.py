@@ -13,8 +13,8 @@ from fleetloom.mart.columns import mart_columns
 from fleetloom.mart.enrich import CONTACT_TRAIL, LAST_CONTACT, NAME_ORDER
 from fleetloom.operators.intervals import length_days, merge_intervals
 from fleetloom.operators.latest import latest_per_key
+from fleetloom.sources.keyed import KeyedTable, MergedTable
 from fleetloom.sources.schemas import HISTORY, SNAPSHOT
-from fleetloom.sources.stored import StoredTable
 from fleetloom.sources.tables import stream_table
 from fleetloom.streaming.runner import drain, replay
 
@@ -40,13 +40,13 @@ def follow_vehicle_state(spark: SparkSession, landing: str, store: str) -> DataF
     """Upsert each vehicle's newest state. A late row for an older day never replaces it."""
     rows = stream_table(spark, landing, SNAPSHOT).select(*_STATE_COLUMNS)
     stream = rows.withColumn("first_date", F.col("snapshot_date"))
-    table = StoredTable(spark, f"{store}/vehicle_state", stream.schema, bucket_by=["vehicle_id"])
 
     def keep_newest(states: DataFrame) -> DataFrame:
         order = "snapshot_date", "loaded_at"
         return latest_per_key(states, ["vehicle_id"], order, first_date=F.min("first_date"))
 
-    drain(stream, store, lambda batch, label: table.merge(batch, label, keep_newest))
+    table = MergedTable(spark, f"{store}/vehicle_state", stream.schema, keep_newest)
+    drain(stream, store, table.merge)
     return table.read()
 
 
@@ -66,7 +66,7 @@ def follow_last_known_customer(spark: SparkSession, landing: str, store: str) ->
             *mart_columns("b2x_previous", "customer_previous"),
         )
     )
-    table = StoredTable(spark, f"{store}/last_known_customer", stream.schema, bucket_by=["zid"])
+    table = KeyedTable(spark, f"{store}/last_known_customer", stream.schema, ["zid"])
     drain(stream, store, table.upsert, mode="update")
     return table.read()
 
@@ -91,7 +91,7 @@ def follow_maintenance_alerts(spark: SparkSession, landing: str, store: str) ->
         long_ones = episodes.where(length_days() >= ALERT_DAYS)
         return long_ones.withColumnRenamed("starts", "maintenance_days")
 
-    table = StoredTable(spark, f"{store}/alerts", alerts(stream).schema, bucket_by=["vehicle_id"])
+    table = KeyedTable(spark, f"{store}/alerts", alerts(stream).schema, ["vehicle_id"])
 
     def restate(vehicles: DataFrame, label: str) -> None:
         table.upsert(alerts(vehicles), label, keys=vehicles)
@@ -134,7 +134,7 @@ def follow_assignment_confirmation(spark: SparkSession, landing: str, store: str
             F.size(confirming).cast("long").alias("confirming_days"),
         )
     )
-    table = StoredTable(spark, f"{store}/confirmations", stream.schema, bucket_by=key)
+    table = KeyedTable(spark, f"{store}/confirmations", stream.schema, key)
     drain(stream, store, table.upsert, mode="update")
     return table.read()
 

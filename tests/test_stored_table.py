@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetloom.sources.stored import BUCKETS_SETTING, StoredTable, publish
-from tests.support import rows_of
+from fleetloom.operators.latest import latest_per_key
+from fleetloom.sources.keyed import KeyedTable, MergedTable
+from fleetloom.sources.stored import MAX_FOLDERS_SETTING, StoredTable, publish
+from tests.support import rows_of, rows_written
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -64,15 +66,58 @@ def test_a_failed_write_changes_nothing(by_day, rows):
     assert rows_of(by_day.read()) == [(MONDAY, 2)]
 
 
-def test_an_upsert_rewrites_only_its_buckets(spark, settings, tmp_path, schema, rows):
-    table = StoredTable(spark, str(tmp_path), schema, bucket_by=["id"])
-    table.upsert(rows(*((MONDAY, n) for n in range(40))), "first")
-    before = set(table.read().inputFiles())
-    table.upsert(rows((TUESDAY, 0)), "second")
-    assert rows_of(table.read()) == [*((MONDAY, n) for n in range(1, 40)), (TUESDAY, 0)]
-    assert len(before - set(table.read().inputFiles())) == 1
-    with settings({BUCKETS_SETTING: 3}), pytest.raises(ValueError, match="laid out differently"):
-        StoredTable(spark, str(tmp_path), schema, bucket_by=["id"]).read()
+def test_one_write_appends_to_some_days_and_replaces_others(by_day, rows):
+    by_day.replace(rows((MONDAY, 1), (TUESDAY, 2)), "first")
+    by_day.append(rows((MONDAY, 3), (TUESDAY, 4)), "second", replacing=[TUESDAY])
+    assert rows_of(by_day.read()) == [(MONDAY, 1), (MONDAY, 3), (TUESDAY, 4)]
+    assert rows_of(by_day.read(version=1)) == [(MONDAY, 1), (TUESDAY, 2)]
+
+
+def test_compaction_gathers_only_scattered_partitions(settings, by_day, rows):
+    by_day.append(rows((MONDAY, 1), (TUESDAY, 2)), "first")
+    by_day.append(rows((TUESDAY, 3)), "second")
+    with settings({MAX_FOLDERS_SETTING: 1}):
+        by_day.compact()
+        by_day.compact()
+    assert by_day.labels() == ["first", "second", "compaction"]
+    assert rows_written(by_day.path) == [2, 1, 2]
+    assert rows_of(by_day.read()) == [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)]
+
+
+def test_any_text_can_name_a_partition(spark, tmp_path):
+    names = ["", "007", "a, b/c=%41:é", "write=1"]
+    frame = spark.createDataFrame([(name, 1) for name in names], "name string, id long")
+    table = StoredTable(spark, str(tmp_path / "a, b"), frame.schema, "name")
+    table.replace(frame, "all")
+    assert table.partitions() == names
+    assert [rows_of(table.read([name])) for name in names] == [[(name, 1)] for name in names]
+
+
+def test_keyed_tables_write_only_their_batch(spark, tmp_path, schema):
+    def newest(rows):
+        return latest_per_key(rows, ["id"], ["day"])
+
+    everyone = spark.range(100_000).select(F.lit(MONDAY).alias("day"), "id")
+    few = spark.range(0, 100_000, 1_000).select(F.lit(TUESDAY).alias("day"), "id")
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), schema, ["id"])
+    merged = MergedTable(spark, str(tmp_path / "merged"), schema, newest)
+    for table, add in ((keyed, keyed.upsert), (merged, merged.merge)):
+        add(everyone, "first")
+        add(few, "second")
+        assert rows_written(table.batches.path) == [100_000, 100]
+        assert rows_of(table.read().groupBy("day").count()) == [(MONDAY, 99_900), (TUESDAY, 100)]
+
+
+def test_deleted_keys_stay_deleted_through_compaction(spark, settings, tmp_path, schema, rows):
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    table.upsert(rows((MONDAY, 1), (TUESDAY, 1), (MONDAY, 2), (MONDAY, None)), "first")
+    table.upsert(rows((TUESDAY, None)), "second", keys=rows((None, 2)))
+    expected = [(MONDAY, 1), (TUESDAY, None), (TUESDAY, 1)]
+    assert rows_of(table.read()) == expected
+    with settings({MAX_FOLDERS_SETTING: 2}):
+        table.upsert(rows(), "third")
+    assert rows_of(table.read()) == expected
+    assert rows_written(tmp_path)[-1] == 2 and len(table.batches.superseded()) == 3
 
 
 def test_publishing_replaces_the_whole_table(tmp_path, rows):
@@ -80,7 +125,7 @@ def test_publishing_replaces_the_whole_table(tmp_path, rows):
     assert rows_of(publish(rows((TUESDAY, 2)), str(tmp_path))) == [(TUESDAY, 2)]
 
 
-@pytest.mark.parametrize("layout", [{}, {"partition_by": "day"}, {"bucket_by": ["id"]}])
+@pytest.mark.parametrize("layout", [{}, {"partition_by": "day"}])
 def test_a_reader_needs_only_the_path(spark, tmp_path, schema, rows, layout):
     table = StoredTable(spark, str(tmp_path), schema, **layout)
     table.replace(rows((MONDAY, 1), (TUESDAY, 2)), "first")
