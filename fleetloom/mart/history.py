@@ -12,7 +12,7 @@ from fleetloom.operators.intervals import (
     steady_periods,
     within_calendar,
 )
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import join_unless_null
 from fleetloom.operators.latest import latest_per_key
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import CALENDAR, HISTORY
@@ -128,7 +128,7 @@ def assignment_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     covered = within_calendar(covered_intervals(history.select("*", origin), as_of), calendar)
     rank = F.struct("first_date", "vehicle_id", "assignment_id", "origin")
     debut_date = F.when(rank == F.col("debut"), F.col("first_date"))
-    marked = skew_join(covered, contact_debuts(covered, rank), ["contact_id"], "left")
+    marked = join_unless_null(covered, contact_debuts(covered, rank), ["contact_id"])
     days = expand_days(marked.withColumn("debut_date", debut_date), "history_date")
     on_debut = F.col("history_date") == F.col("debut_date")
     is_debut = F.when(on_debut, F.col("is_debut")).when(F.isnotnull("contact_id"), False)

@@ -9,7 +9,7 @@ from fleetloom.functions.common import is_true
 from fleetloom.mart.history import current_versions
 from fleetloom.models.scoring import smoothed_rate, train, with_risk
 from fleetloom.operators.intervals import running_totals
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import join_unless_null, skew_join
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import HISTORY
 from fleetloom.sources.scratch import materialise
@@ -62,10 +62,10 @@ def return_examples(history: DataFrame) -> DataFrame:
             (~running & (F.datediff(end, start) <= EARLY_DAYS)).alias(LABEL),
         )
     )
-    examples = labelled = materialise(labelled)
-    for subject in ("contact", "vehicle"):
-        record = _track_record(labelled, subject)
-        examples = skew_join(examples, record, [f"{subject}_id", "start_date"], "left")
+    labelled = materialise(labelled)
+    contacts, vehicles = (_track_record(labelled, subject) for subject in ("contact", "vehicle"))
+    examples = join_unless_null(labelled, contacts, ["contact_id", "start_date"])
+    examples = skew_join(examples, vehicles, ["vehicle_id", "start_date"], "left")
     return examples.fillna(0, subset=FEATURES)
 
 

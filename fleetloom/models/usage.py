@@ -21,8 +21,8 @@ def vehicle_usage_clusters(
 ) -> DataFrame:
     """Group the vehicles by k-means on their shares of active, available and maintenance days.
 
-    The centres are fitted to a grid of whole percents, weighted by vehicles, which stops growing
-    with the fleet. K-means can settle on a poor split, so the best of several attempts is taken.
+    The centres are fitted to the distinct exact shares, weighted by their vehicles. K-means can
+    settle on a poor split, so the best of several attempts is taken.
     """
     in_group = [in_groups(group).cast("int").alias(name) for name, group in SHARES.items()]
     shares = checkpoint(
@@ -30,12 +30,14 @@ def vehicle_usage_clusters(
         .groupBy("vehicle_id")
         .agg(*(F.avg(name).alias(name) for name in SHARES))
     )
-    grid = checkpoint(shares.groupBy(*(F.round(name, 2).alias(name) for name in SHARES)).count())
-    if grid.count() < 2:
+    distinct = checkpoint(shares.groupBy(*SHARES).count())
+    # Vehicles that are all exactly alike are one profile, and Spark's k-means fails on one point.
+    if distinct.count() < 2:
         return shares.withColumn("cluster_id", F.lit(0).cast("long"))
     as_points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform
-    learners = [KMeans(k=profiles, weightCol="count", tol=1e-3, seed=n) for n in range(attempts)]
-    fits = [learner.fit(as_points(grid)) for learner in learners]
+    # The tolerance is a distance, and would end the fit at once if all shares lay within it.
+    learners = [KMeans(k=profiles, weightCol="count", tol=0.0, seed=n) for n in range(attempts)]
+    fits = [learner.fit(as_points(distinct)) for learner in learners]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     cluster = F.col("prediction").cast("long").alias("cluster_id")
     return best.transform(as_points(shares)).select(*shares.columns, cluster)

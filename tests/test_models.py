@@ -125,8 +125,8 @@ def test_return_features_ignore_later_starts_and_ends(spark, sample_dir, tmp_pat
     assert features(known_dir) == features(sample_dir) != []
 
 
-def test_usage_profiles_explain_most_of_the_spread(spark, sample_dir):
-    vehicles = vehicle_usage_clusters(spark, sample_dir).toPandas()
+def assert_four_good_profiles(spark, data_dir):
+    vehicles = vehicle_usage_clusters(spark, data_dir).toPandas()
     shares = vehicles[list(SHARES)]
     within = shares - shares.groupby(vehicles.cluster_id).transform("mean")
     assert (within**2).sum().sum() <= 0.45 * ((shares - shares.mean()) ** 2).sum().sum()
@@ -134,6 +134,24 @@ def test_usage_profiles_explain_most_of_the_spread(spark, sample_dir):
     assert vehicles.groupby(list(SHARES)).cluster_id.nunique().max() == 1
 
 
+def test_usage_profiles_explain_most_of_the_spread(spark, sample_dir):
+    assert_four_good_profiles(spark, sample_dir)
+
+
+def test_shares_that_lie_close_together_still_make_four_profiles(spark, tmp_path):
+    rows = [
+        {
+            "vehicle_id": days,
+            "snapshot_date": date(2024, 1, 1) + timedelta(days=day),
+            "loaded_at": datetime(2024, 7, 1),
+            "vehicle_status_name": "S10. Active" if day else "S11. Maintenance",
+        }
+        for days in range(70, 183)
+        for day in range(days)
+    ]
+    assert_four_good_profiles(spark, write_tables(tmp_path, vehicle_daily_snapshot=rows))
+
+
 def test_usage_shares_are_exact(spark, messy_dir):
     shares = vehicle_usage_clusters(spark, messy_dir).drop("cluster_id")
     assert_same_rows(shares.collect(), run_spec(messy_dir, "vehicle_usage_shares")[1])
