@@ -101,6 +101,14 @@ MART_COLUMNS = tuple(_definitions(AS_OF))
 # The columns that change for past days too when the reporting day moves on.
 DATED_COLUMNS = ("product_family", "vehicle_age_days", "is_vehicles_moved_b2b")
 
+# The columns that show what a row has found in the two sheets.
+SHEET_COLUMNS = (
+    *MART_COLUMNS[MART_COLUMNS.index("fleetio_group_ancestry") : MART_COLUMNS.index("location")],
+    "location",
+    "b2x_segment",
+    "is_in_investigation",
+)
+
 # What the fleet dashboard shows of each row.
 DASHBOARD_COLUMNS = (
     "vehicle_id",

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, products, vehicles
@@ -21,12 +21,12 @@ NAME_ORDER = ("snapshot_date", "loaded_at", "vehicle_id")
 CONTACT_TRAIL = ("vehicle_name", *NAME_ORDER, CONTACT)
 
 
-def with_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
+def with_location(rows: DataFrame, locations: DataFrame, hints: bool = True) -> DataFrame:
     """Add the locations sheet's columns. A group listed twice there doubles its rows."""
-    return rows.join(broadcast_if_small(locations), "group_id", "left")
+    return rows.join(broadcast_if_small(locations) if hints else locations, "group_id", "left")
 
 
-def with_segment(located: DataFrame, customers: DataFrame) -> DataFrame:
+def with_segment(located: DataFrame, customers: DataFrame, hints: bool = True) -> DataFrame:
     """Add the ``segment`` that the customer sheet gives the contact's company in the row's country.
 
     A company listed twice for a country, in whatever case, doubles its rows.
@@ -38,10 +38,32 @@ def with_segment(located: DataFrame, customers: DataFrame) -> DataFrame:
     )
     same_company = F.lower(contacts.company()) == F.col("sheet_company")
     same_country = F.col("country_short") == F.col("sheet_country")
-    joined = located.join(broadcast_if_small(sheet), same_company & same_country, "left")
+    sheet = broadcast_if_small(sheet) if hints else sheet
+    joined = located.join(sheet, same_company & same_country, "left")
     return joined.drop("sheet_company", "sheet_country")
 
 
+def count_by_sheet_keys(
+    rows: DataFrame, locations: DataFrame, customers: DataFrame, *also_by: Column
+) -> DataFrame:
+    """Per day and sheet keys the ``source_rows``, and what each sheet's repeated keys make of them.
+
+    These are ``located_rows`` and ``mart_rows``. The rows are counted before they meet the sheets.
+    """
+    with_company = F.when(F.isnotnull(contacts.company()), F.col(CONTACT)).alias(CONTACT)
+    groups = rows.groupBy("snapshot_date", "group_id", with_company, *also_by)
+    counted = groups.agg(F.count("*").alias("source_rows"))
+    places = locations.groupBy("group_id", "country_short").agg(F.count("*").alias("places"))
+    copies = F.col("source_rows") * F.coalesce("places", F.lit(1))
+    return (
+        with_segment(with_location(counted, places), customers)
+        .groupBy(*counted.columns, "country_short")
+        .agg(F.max(copies).alias("located_rows"), F.sum(copies).alias("mart_rows"))
+        .groupBy(*counted.columns)
+        .agg(*(F.sum(name).alias(name) for name in ("located_rows", "mart_rows")))
+    )
+
+
 def with_operator_count(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Add the count from the ``operator_periods`` row covering the day, if there is one."""
     joined = skew_join(rows, periods, ["vehicle_id"], "left", where=covers("snapshot_date"))
@@ -62,6 +84,29 @@ def with_last_contact(rows: DataFrame) -> DataFrame:
     return Sequences(rows, "vehicle_name", NAME_ORDER).fill_forward(rows, CONTACT, LAST_CONTACT)
 
 
+def with_last_contact_by_day(rows: DataFrame) -> DataFrame:
+    """Like ``with_last_contact``, for plans that may not sample the rows first.
+
+    Each name is split by day, and a day starts from what the days before it closed with. Only the
+    distinct trail is sorted, and only rows without a contact are joined to it.
+    """
+    name, (day, *within_day) = "vehicle_name", NAME_ORDER
+    trail = rows.select(*CONTACT_TRAIL).distinct()
+    closing = F.max_by(CONTACT, F.when(F.isnotnull(CONTACT), F.struct(*within_day)))
+    earlier_days = Window.partitionBy(name).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    openings = trail.groupBy(name, day).agg(F.last(closing, True).over(earlier_days).alias(CONTACT))
+    # An opening has no load time, so it sorts before the rows of its day.
+    last = F.last(CONTACT, True).over(Window.partitionBy(name, day).orderBy(*within_day))
+    fills = (
+        trail.unionByName(openings, allowMissingColumns=True)
+        .withColumn(LAST_CONTACT, last)
+        .where(F.isnull(CONTACT) & F.isnotnull(LAST_CONTACT))
+        .select(*NAME_ORDER, LAST_CONTACT)
+    )
+    named = rows.where(F.isnotnull(CONTACT)).withColumn(LAST_CONTACT, F.col(CONTACT))
+    return skew_join(rows.where(F.isnull(CONTACT)), fills, NAME_ORDER, "left").unionByName(named)
+
+
 def contact_trail(rows: DataFrame, *extra: str) -> DataFrame:
     """The rows that name a contact, in just the columns that ``with_last_contact`` looks at."""
     return rows.where(F.isnotnull(CONTACT)).select(*extra, *CONTACT_TRAIL)

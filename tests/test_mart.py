@@ -14,7 +14,7 @@ from fleetloom.operators import joins
 from fleetloom.operators.sequences import MAX_ROWS_SETTING
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import SNAPSHOT
-from tests.support import add_rows, assert_matches_spec, rows_of, write_tables
+from tests.support import add_rows, assert_matches_spec, rows_of, rows_written, write_tables
 
 
 def open_mart(spark, data_dir, folder, as_of=AS_OF):
@@ -78,8 +78,31 @@ def test_a_late_row_restates_only_the_days_that_it_changes(spark, tmp_path):
     stored = mart.read().select(F.month("date_snapshot"), "customer_previous")
     assert rows_of(stored) == [(1, "Ana"), (2, "Ana"), (2, "Bo"), (3, "Bo"), (4, "Cy"), (5, "Cy")]
     rewritten = {path.split("/")[-2] for path in before - set(mart.read().inputFiles())}
-    assert rewritten == {"date_snapshot=2024-02-01", "date_snapshot=2024-03-01"}
-    assert len(mart.table.labels()) == 2
+    assert rewritten == {"date_snapshot=2024-03-01"}
+    assert rows_written(mart.table.path) == [5, 2]
+
+
+def test_rows_with_an_applied_or_older_load_time_are_not_lost(spark, tmp_path):
+    def row(vehicle, loaded_day):
+        return {
+            "vehicle_id": vehicle,
+            "vehicle_name": f"V{vehicle}",
+            "snapshot_date": date(2024, 6, 1),
+            "loaded_at": datetime(2024, 6, loaded_day, 3),
+            "contact_full_name": "Ana",
+        }
+
+    data_dir, store = write_tables(tmp_path / "data"), tmp_path / "store"
+    for vehicle, loaded_day in enumerate([9, 9, 2]):
+        add_rows(data_dir, SNAPSHOT, [row(vehicle, loaded_day)])
+        mart = open_mart(spark, data_dir, store)
+        mart.catch_up()
+        assert_matches_spec(mart.read(), data_dir, "vehicle_mart")
+    # The grown night is replayed, and the late row that restates nothing is all that is written.
+    assert rows_written(mart.table.path) == [1, 2, 1]
+    files = set(store.rglob("*"))
+    open_mart(spark, data_dir, store).catch_up()
+    assert set(store.rglob("*")) == files
 
 
 def test_loads_may_be_repeated_and_come_in_any_order(spark, messy_dir, tmp_path):
