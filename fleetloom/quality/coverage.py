@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions import contacts, vehicles
+from fleetloom.functions.common import first_match
 from fleetloom.mart.days import VEHICLE_DAY, along_days, read_vehicle_days
-from fleetloom.mart.enrich import read_located_rows, read_segmented_rows
+from fleetloom.mart.enrich import count_by_sheet_keys
 from fleetloom.mart.history import current_versions, elapsed_intervals
 from fleetloom.operators.intervals import concurrency, covers, length_days, merge_intervals
-from fleetloom.operators.joins import skew_join, with_presence
+from fleetloom.operators.joins import broadcast_if_small, skew_join, with_presence
 from fleetloom.settings import AS_OF
 from fleetloom.sources.schemas import CUSTOMERS, HISTORY, LOCATIONS, SNAPSHOT
 from fleetloom.sources.tables import read_table
@@ -18,48 +19,47 @@ from fleetloom.sources.tables import read_table
 
 def mart_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each day's mart row count: rows dropped by name, and rows added by repeated keys."""
-    snapshot = read_table(spark, data_dir, SNAPSHOT)
-    source = snapshot.groupBy("snapshot_date").agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(F.isnull("vehicle_name")).alias("null_name_rows"),
-        F.count_if(vehicles.is_placeholder()).alias("placeholder_rows"),
-        F.count_if(vehicles.is_dummy()).alias("test_rows"),
-    )
-    located, segmented = read_located_rows(spark, data_dir), read_segmented_rows(spark, data_dir)
+    dropped_by = {
+        "null_name_rows": F.isnull("vehicle_name"),
+        "placeholder_rows": vehicles.is_placeholder(),
+        "test_rows": vehicles.is_dummy(),
+    }
+    fate = first_match(((rule, name) for name, rule in dropped_by.items()), "kept").alias("fate")
+    tables = (read_table(spark, data_dir, name) for name in (SNAPSHOT, LOCATIONS, CUSTOMERS))
+    source, located, mart = map(F.col, ("source_rows", "located_rows", "mart_rows"))
 
-    def daily_rows(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("snapshot_date").agg(F.count("*").alias(name))
+    def total(rows: Column, of_fate: str = "kept") -> Column:
+        return F.sum(F.when(F.col("fate") == of_fate, rows).otherwise(0))
 
-    dropped = F.col("null_name_rows") + F.col("placeholder_rows") + F.col("test_rows")
     return (
-        source.join(daily_rows(located, "located_rows"), "snapshot_date", "left")
-        .join(daily_rows(segmented, "mart_rows"), "snapshot_date", "left")
-        .fillna(0)
-        .select(
-            *source.columns,
-            (F.col("located_rows") - (F.col("source_rows") - dropped)).alias("added_by_locations"),
-            (F.col("mart_rows") - F.col("located_rows")).alias("added_by_customers"),
-            "mart_rows",
+        count_by_sheet_keys(*tables, fate)
+        .groupBy("snapshot_date")
+        .agg(
+            F.sum(source).alias("source_rows"),
+            *(total(source, name).alias(name) for name in dropped_by),
+            total(located - source).alias("added_by_locations"),
+            total(mart - located).alias("added_by_customers"),
+            total(mart).alias("mart_rows"),
         )
     )
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses, groups and companies that the rules and sheets lack, with their row counts."""
-    groups = read_table(spark, data_dir, LOCATIONS).select("group_id")
-    companies = read_table(spark, data_dir, CUSTOMERS).select(F.lower("customer").alias("company"))
-    rows = read_table(spark, data_dir, SNAPSHOT).withColumn("company", contacts.company_key())
-    rows = with_presence(with_presence(rows, groups, "known_group"), companies, "known_company")
-    unknown = rows.select(
+    group = F.col("group_id").cast("string")
+    groups = read_table(spark, data_dir, LOCATIONS).select(F.lit("group"), group)
+    companies = read_table(spark, data_dir, CUSTOMERS).select(F.lit("company"), F.lower("customer"))
+    values = read_table(spark, data_dir, SNAPSHOT).select(
         *VEHICLE_DAY,
         F.when(F.isnull(vehicles.fleet_group()), F.col(vehicles.STATUS)).alias("status"),
-        F.when(~F.col("known_group"), F.col("group_id").cast("string")).alias("group"),
-        F.when(~F.col("known_company"), F.col("company")).alias("company"),
+        group.alias("group"),
+        contacts.company_key().alias("company"),
     )
+    key = ["kind", "unmapped_value"]
+    listed = values.unpivot(list(VEHICLE_DAY), None, *key).where(F.isnotnull("unmapped_value"))
     return (
-        unknown.unpivot(list(VEHICLE_DAY), None, "kind", "unmapped_value")
-        .where(F.isnotnull("unmapped_value"))
-        .groupBy("kind", "unmapped_value")
+        skew_join(listed, broadcast_if_small(groups.union(companies).toDF(*key)), key, "left_anti")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("vehicle_id").alias("vehicles"),

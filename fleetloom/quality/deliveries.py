@@ -11,7 +11,7 @@ from fleetloom.sources.tables import read_table
 def snapshot_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load day's rows split into new, correcting and repeated ones, and how far back they go.
 
-    ``days_touched`` is the least that an update of the stored mart has to rewrite for that load.
+    ``days_touched`` is how many days of the stored mart that load adds rows to.
     """
     deliveries = (
         read_table(spark, data_dir, SNAPSHOT)

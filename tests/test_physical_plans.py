@@ -39,6 +39,11 @@ def test_the_mart_shuffles_the_snapshot_once_while_its_lookups_are_small(spark,
     assert explain(JOBS["vehicle_mart"](spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_the_reconciliation_scans_the_snapshot_once(spark, sample_dir):
+    plan = explain(JOBS["mart_row_reconciliation"](spark, sample_dir), "formatted")
+    assert len(re.findall("ReadSchema: .*snapshot_date", plan)) == 1
+
+
 def test_an_extract_reads_only_its_columns_and_shuffles_nothing(spark, sample_dir):
     plan = explain(JOBS["product_and_sku"](spark, sample_dir), "formatted")
     read = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])
