@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from fleetloom.operators.joins import skew_join, with_group_totals
 from fleetloom.sources.scratch import checkpoint, materialise
 
+# A search that takes fewer passes than this is not worth speeding up.
+_SHALLOW = 6
+# No path is this long; only walks around a cycle get there, by doubling.
+_FARTHEST = 1 << 60
+
 
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -23,13 +28,20 @@ def _leading_on(edges: DataFrame) -> DataFrame:
     return skew_join(edges, _reversed(edges).select("dst").distinct(), ["dst"], "left_semi")
 
 
-def _single_hops(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.distinct().withColumn("hops", F.lit(1).cast("long")))
+def _hop(edges: DataFrame, distinct: bool = True) -> DataFrame:
+    edges = edges.select("src", "dst")
+    return (edges.distinct() if distinct else edges).withColumn("hops", F.lit(1).cast("long"))
+
+
+def _chained(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Each path of the first table continued by each of the second that starts at its end."""
+    met = skew_join(heads.toDF("src", "via", "head"), tails.toDF("via", "dst", "tail"), ["via"])
+    hops = F.col("head") + F.col("tail")
+    return met.select("src", "dst", hops.alias("hops")).where(F.col("hops") < _FARTHEST)
 
 
-def _shortest_of(known: DataFrame, longer: DataFrame) -> DataFrame:
-    paths = known.unionByName(longer.select("src", "dst", "hops"))
-    return checkpoint(paths.groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+def _fewest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -38,46 +50,69 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all distances up to n are known, a longer shortest path is one of exactly n hops plus a
     known one. So each pass doubles n, and extends only the paths on the frontier.
     """
-    paths, reach, hops = _single_hops(edges), 1, F.col("hops")
-    while not (frontier := paths.where(hops == reach)).isEmpty():
-        heads = frontier.select("src", F.col("dst").alias("via"))
-        tails = paths.select(F.col("src").alias("via"), "dst", (hops + reach).alias("hops"))
-        paths, reach = _shortest_of(paths, skew_join(heads, tails, ["via"])), 2 * reach
+    paths, reach = checkpoint(_hop(edges)), 1
+    while not (frontier := paths.where(F.col("hops") == reach)).isEmpty():
+        paths, reach = checkpoint(_fewest(paths.union(_chained(frontier, paths)))), 2 * reach
     return paths
 
 
 def paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of ``shortest_paths`` that end in a target (column ``dst``).
 
-    It walks backwards from the targets, so the rest of the graph's paths are never formed. The
-    edges are read in every pass and should be saved beforehand.
+    It walks backwards from the targets, so the rest of the graph's paths are never formed, and
+    each pass saves only the paths that are new or shorter. If the graph proves deep, jumps of
+    doubling length cross its chains. The edges are read in every pass and should be saved.
     """
-    paths, reach = _single_hops(skew_join(edges, targets, ["dst"], "left_semi")), 1
-    heads = edges.withColumnRenamed("dst", "via")
-    while not (frontier := paths.where(F.col("hops") == reach)).isEmpty():
-        reach += 1
-        tails = frontier.select(F.col("src").alias("via"), "dst", F.lit(reach).alias("hops"))
-        paths = _shortest_of(paths, skew_join(heads, tails, ["via"]))
-    return paths
+    frontier = known = materialise(_hop(skew_join(edges, targets, ["dst"], "left_semi")))
+    steps, jumps, passes = _hop(edges, distinct=False), None, 0
+    while not frontier.isEmpty():
+        offers, passes = _chained(steps, frontier), passes + 1
+        if passes >= _SHALLOW:
+            jumps = materialise(_chain_links(edges) if jumps is None else _chained(jumps, jumps))
+            offers = offers.union(_chained(jumps, known))
+        as_good = known.withColumnRenamed("hops", "known")
+        beaten = F.col("known") <= F.col("hops")
+        better = skew_join(_fewest(offers), as_good, ["src", "dst"], "left_anti", beaten)
+        frontier = materialise(better)
+        known = known.union(frontier)
+    return _fewest(known)
+
+
+def _chain_links(edges: DataFrame) -> DataFrame:
+    """The one edge that leads on from each node that has no second such edge."""
+    only = F.when(F.count("*") == 1, F.min("dst")).alias("dst")
+    return _hop(_leading_on(edges).groupBy("src").agg(only).dropna(), distinct=False)
 
 
 def heights(edges: DataFrame) -> DataFrame:
     """Per ``node`` with outgoing edges, the ``height``: the length of its longest path.
 
-    The height is null if the node can reach a cycle. Each pass peels off the edges that lead
-    nowhere further, and a node's height is the number of passes in which it still has one. The
-    edges should be saved beforehand.
+    The height is null if the node can reach a cycle. Each pass closes the edges into nodes whose
+    height is settled, and leads those into a node with one open edge past it. So chains shrink
+    geometrically. A closed edge has no ``dst``, and its length is that of a whole path.
     """
-    passes, before = [], None
-    while (count := edges.count()) not in (0, before):
-        passes.append(edges.select("src", F.lit(len(passes) + 1).alias("height")))
-        edges, before = checkpoint(_leading_on(edges)), count
-    endless = edges.select("src", F.lit(None).cast("long").alias("height"))
-    return (
-        reduce(DataFrame.unionByName, passes, endless)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.when(F.every(F.isnotnull("height")), F.max("height")).alias("height"))
+    paths, before = _hop(edges, distinct=False), None
+    while (count := paths.where(F.isnotnull("dst")).count()) not in (0, before):
+        longest = _advanced(paths).groupBy("src", "dst").agg(F.max("hops").alias("hops"))
+        paths, before = materialise(longest), count
+    height = F.when(F.count("dst") == 0, F.max("hops"))
+    return paths.groupBy(F.col("src").alias("node")).agg(height.alias("height"))
+
+
+def _advanced(paths: DataFrame) -> DataFrame:
+    """One pass of ``heights``: each open edge continued by those of its end, if these are few."""
+    dst, hops, is_open = F.col("dst"), F.col("hops"), F.isnotnull("dst")
+    ahead = paths.groupBy(F.col("src").alias("via")).agg(
+        F.count(dst).alias("open"),
+        F.max(F.when(~is_open, hops)).alias("closed"),
+        F.max(F.when(is_open, F.struct(dst, hops))).alias("next"),
     )
+    met = skew_join(paths.where(is_open).withColumn("via", dst), ahead, ["via"], "left")
+    forks = F.col("open") > 1
+    further = F.least(hops, F.lit(_FARTHEST) - F.col("next.hops")) + F.col("next.hops")
+    onward = F.when(forks, dst).otherwise(F.col("next.dst")), F.when(forks, hops).otherwise(further)
+    closing = F.lit(None).cast(paths.schema["dst"].dataType), hops + F.zeroifnull("closed")
+    return paths.where(~is_open).union(met.select("src", F.stack(F.lit(2), *onward, *closing)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

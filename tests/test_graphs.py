@@ -26,6 +26,7 @@ GRAPHS = {
     "sparse": random_graph(60, 55),
     "dense": random_graph(40, 90),
     "chain with a shortcut": [(n, n + 1) for n in range(17)] + [(0, 16)],
+    "deep below a ring": [*((n + 1, n) for n in range(30)), (25, 12), *ring([30, 31, 32])],
     "rings in a row": [
         *ring(range(9)),
         *[(8, 50), (50, 10)],
@@ -113,3 +114,13 @@ def test_a_long_ring_takes_few_passes(spark, monkeypatch, search):
     found = search(spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst"))
     assert components(found) == {tuple(range(1000))}
     assert save_pass.call_count < 40
+
+
+def test_a_long_chain_over_a_shared_table_takes_few_passes(spark, monkeypatch):
+    save_pass = Mock(wraps=graphs.materialise)
+    monkeypatch.setattr(graphs, "materialise", save_pass)
+    chain = spark.range(1, 201).selectExpr("id AS src", "explode(array(id - 1, -1L)) AS dst")
+    assert dict(graphs.heights(chain).collect()) == {n: n for n in range(1, 201)}
+    paths = graphs.paths_to(chain, spark.range(1).toDF("dst"))
+    assert_same_rows(paths.collect(), [(n, 0, n) for n in range(1, 201)])
+    assert save_pass.call_count < 40
