@@ -19,7 +19,7 @@ from fleetloom.plans.changes import (
     plan_views,
     tally_names,
 )
-from fleetloom.settings import PROJECT
+from fleetloom.settings import PROJECT, STORAGE_LOCATION
 from fleetloom.sources.stored import publish
 from fleetloom.views.folder import VIEW_KEY, read_files, view_files
 from fleetloom.views.references import deployed_views, is_view
@@ -35,9 +35,10 @@ def view_deploy(
     project: str = PROJECT,
     tree: str | None = None,
     store: str | None = None,
+    storage_location: str = STORAGE_LOCATION,
 ) -> DataFrame:
     """Create missing datasets, write one view per SQL file, and list the project's objects."""
-    catalog = Catalog.open(spark, data_dir, project, store)
+    catalog = Catalog.open(spark, data_dir, project, store, storage_location)
     files = read_files(spark, data_dir, tree)
     label = _new_label("deploy")
     datasets = plan_datasets(files, catalog.datasets.read(), project)

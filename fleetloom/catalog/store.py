@@ -22,43 +22,60 @@ class Catalog:
     """The datasets, objects and access entries under ``folder``, changed on behalf of ``project``.
 
     Every change carries a label and is skipped by a table that has recorded that label, so an
-    interrupted run can simply be repeated.
+    interrupted run can simply be repeated. The tables are partitioned by project, and a change
+    rewrites no other project's files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, project: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        project: str,
+        storage_location: str = STORAGE_LOCATION,
+    ):
         self.spark = spark
         self.folder = folder
         self.project = project
+        self.storage_location = storage_location
         self._tables = {
-            name: StoredTable(spark, f"{folder}/{name}", SCHEMAS[name])
+            name: StoredTable(spark, f"{folder}/{name}", SCHEMAS[name], "project")
             for name in (DATASETS, OBJECTS, ACCESS_ENTRIES)
         }
         self.datasets, self.objects, self.entries = self._tables.values()
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, project: str, store: str | None) -> "Catalog":
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        project: str,
+        store: str | None,
+        storage_location: str = STORAGE_LOCATION,
+    ) -> "Catalog":
         """The catalog in ``store`` or a new folder. Tables that it lacks come from ``data_dir``."""
-        catalog = cls(spark, store or new_folder(spark, "catalog"), project)
+        catalog = cls(spark, store or new_folder(spark, "catalog"), project, storage_location)
         imports = [
-            partial(table.replace, read_table(spark, data_dir, name), "import")
+            partial(table.replace, read_table(spark, data_dir, name), "import", shuffle=False)
             for name, table in catalog._tables.items()
-            if not table.labels()
+            if not table.version()
         ]
         side_by_side(spark, *imports)
         return catalog
 
-    def create_datasets(
-        self, datasets: DataFrame, label: str, storage_location: str = STORAGE_LOCATION
-    ) -> None:
+    def labels(self) -> set[str]:
+        """The labels of all changes that have reached at least one table."""
+        return {label for table in self._tables.values() for label in table.labels()}
+
+    def create_datasets(self, datasets: DataFrame, label: str) -> None:
         """Add the datasets named in column ``dataset``, which must be new."""
-        location = F.lit(storage_location).alias("storage_location")
+        location = F.lit(self.storage_location).alias("storage_location")
         _append(self.datasets, label, self._named(datasets, "dataset").select("*", location))
 
     def upsert_views(self, views: DataFrame, label: str) -> None:
         """Create or overwrite the views given by ``dataset``, ``view_name`` and ``sql_text``."""
         written = self._named(views, "dataset", "view_name", "sql_text").toDF(*OBJECT, "view_query")
         stamps = {"table_type": F.lit("VIEW"), "modified_at": moment(datetime.now(UTC))}
-        _rewrite(
+        self._rewrite(
             self.objects,
             label,
             lambda rows: rows.join(written, OBJECT, "left_anti").unionByName(
@@ -69,7 +86,7 @@ class Catalog:
     def drop_views(self, views: DataFrame, label: str) -> None:
         """Delete the views given by ``dataset`` and ``view_name``. Their grants stay."""
         names = self._named(views, "dataset", "view_name").toDF(*OBJECT)
-        _rewrite(self.objects, label, lambda rows: rows.join(names, OBJECT, "left_anti"))
+        self._rewrite(self.objects, label, lambda rows: rows.join(names, OBJECT, "left_anti"))
 
     def add_grants(self, grants: DataFrame, label: str) -> None:
         """Let each view (``dataset``, ``view_name``) read its target dataset, of any project."""
@@ -83,19 +100,20 @@ class Catalog:
 
         The datasets themselves go last, so an interruption leaves no contents without a dataset.
         """
-        names = self._named(datasets, "dataset")
+        names, key = self._named(datasets, "dataset"), ["project", "dataset"]
         for table in (self.objects, self.entries, self.datasets):
-            _rewrite(table, label, lambda rows: skew_join(rows, names, names.columns, "left_anti"))
+            self._rewrite(table, label, partial(skew_join, other=names, keys=key, how="left_anti"))
 
     def _named(self, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.select(F.lit(self.project).alias("project"), *columns)
 
+    def _rewrite(
+        self, table: StoredTable, label: str, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if label not in table.labels():
+            table.replace(change(table.read([self.project])), label, [self.project], shuffle=False)
+
 
 def _append(table: StoredTable, label: str, rows: DataFrame) -> None:
     if label not in table.labels():
         table.append(rows, label)
-
-
-def _rewrite(table: StoredTable, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
-    if label not in table.labels():
-        table.replace(change(table.read()), label)

@@ -1,11 +1,13 @@
 """The whole synchronisation of a project with a folder of SQL files."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.catalog.store import Catalog
 from fleetloom.plans.changes import ACTION_COLUMNS, having_action, plan_sync
-from fleetloom.settings import PROJECT
+from fleetloom.settings import PROJECT, STORAGE_LOCATION
 from fleetloom.sources.stored import StoredTable
 from fleetloom.views.folder import read_files
 from fleetloom.views.references import is_view
@@ -25,28 +27,47 @@ def synchronise(catalog: Catalog, files: DataFrame, stop_after: str | None = Non
 
     The plan is stored before anything changes, and the action log is written last. A run that
     stopped in between, by failure or after the step ``stop_after``, is finished by the next call,
-    which follows the stored plan and skips the steps already done.
+    which skips the steps already done. If the files have changed meanwhile, the stopped run is
+    logged as far as it came, and a new one is planned from the catalog as it stands.
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"No such step: {stop_after!r}. The steps are {', '.join(STEPS)}.")
     folder = f"{catalog.folder}/syncs/{catalog.project}"
     plans = StoredTable(catalog.spark, f"{folder}/plan")
     log = StoredTable(catalog.spark, f"{folder}/action_log")
-    run = f"{catalog.project}.{len(log.labels()) + 1}"
-    if run not in plans.labels():
+
+    def record(plan: DataFrame, run: str) -> None:
+        log.append(plan.select(*ACTION_COLUMNS, F.lit(run).alias("run")), run)
+        log.compact()
+
+    fingerprint, runs = _fingerprint(files), plans.labels()
+    run = runs[-1] if runs and runs[-1] not in log.labels() else None
+    if run and not run.endswith(fingerprint):
+        applied = catalog.labels()
+        done = [served for step, (_, served) in STEPS.items() if f"{run}.{step}" in applied]
+        record(having_action(plans.read(), *chain(*done)), run)
+        run = None
+    if run is None:
+        run = f"{catalog.project}.{len(runs) + 1}.{fingerprint}"
         state = catalog.datasets.read(), catalog.objects.read(), catalog.entries.read()
         plans.replace(plan_sync(files, *state, catalog.project), run)
 
     plan = plans.read()
-    actions = plan.select(*ACTION_COLUMNS)
     kinds = {row.action for row in plan.select("action").distinct().collect()}
     for step, (change, served) in STEPS.items():
         if kinds.intersection(served):
             change(catalog, having_action(plan, *served), f"{run}.{step}")
         if step == stop_after:
-            return actions
-    log.append(actions.withColumn("run", F.lit(run)), run)
-    return actions
+            break
+    else:
+        record(plan, run)
+    return plan.select(*ACTION_COLUMNS)
+
+
+def _fingerprint(files: DataFrame) -> str:
+    """A digest of all paths and texts, whatever their order. No path occurs twice."""
+    digest = files.agg(F.bit_xor(F.xxhash64("file_path", "file_text"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
 
 
 def describe_datasets(catalog: Catalog) -> DataFrame:
@@ -73,9 +94,10 @@ def catalog_sync(
     project: str = PROJECT,
     tree: str | None = None,
     store: str | None = None,
+    storage_location: str = STORAGE_LOCATION,
 ) -> DataFrame:
     """Make a project's datasets, views and grants match the SQL files, and list what was done."""
-    catalog = Catalog.open(spark, data_dir, project, store)
+    catalog = Catalog.open(spark, data_dir, project, store, storage_location)
     return synchronise(catalog, read_files(spark, data_dir, tree))
 
 
@@ -85,6 +107,7 @@ def catalog_sync_restart(
     project: str = PROJECT,
     tree: str | None = None,
     store: str | None = None,
+    storage_location: str = STORAGE_LOCATION,
 ) -> DataFrame:
     """Sync in two sittings and describe the resulting datasets.
 
@@ -92,8 +115,8 @@ def catalog_sync_restart(
     what is stored, and finishes.
     """
     files = read_files(spark, data_dir, tree)
-    stopped = Catalog.open(spark, data_dir, project, store)
+    stopped = Catalog.open(spark, data_dir, project, store, storage_location)
     synchronise(stopped, files, stop_after="upsert_views")
-    resumed = Catalog(spark, stopped.folder, project)
+    resumed = Catalog(spark, stopped.folder, project, storage_location)
     synchronise(resumed, files)
     return describe_datasets(resumed)

@@ -9,6 +9,7 @@ from fleetloom.functions.common import is_true
 from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import ACCESS_ENTRIES, DATASETS, OBJECTS
+from fleetloom.sources.scratch import materialise
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, folders, read_files, view_files, wanted_views
 from fleetloom.views.references import VIEW, is_view, references
@@ -57,7 +58,8 @@ def plan_views(files: DataFrame, objects: DataFrame, project: str) -> DataFrame:
 def plan_grants(views: DataFrame, datasets: DataFrame, entries: DataFrame) -> DataFrame:
     """Per view and dataset that it names, the ``outcome``: 'no_dataset', 'present' or 'added'."""
     needs = references(views).select(*VIEW, "ref_project", "ref_dataset").toDF(*VIEW, *TARGET)
-    granted = entries.select("view_ref.*", "project", "dataset").toDF(*VIEW, *TARGET)
+    of_views = entries.where(F.isnotnull("view_ref"))
+    granted = of_views.select("view_ref.*", "project", "dataset").toDF(*VIEW, *TARGET)
     existing = datasets.select("project", "dataset").toDF(*TARGET)
     judged = with_presence(with_presence(needs.distinct(), existing, "exists"), granted, "granted")
     outcome = F.when(~F.col("exists"), "no_dataset").when(F.col("granted"), "present")
@@ -93,8 +95,9 @@ def plan_sync(
         renamed("action", create="create_dataset", delete="drop_dataset"), "dataset"
     )
 
+    planned = plan_views(files, objects, project).where(F.col("action") != "keep")
+    view_changes = materialise(planned.select(*VIEW_KEY, "action", "sql_text"))
     # The views of a dataset that is dropped go with it and are not listed.
-    view_changes = plan_views(files, objects, project)
     view_actions = skew_join(view_changes, folders(files), ["dataset"], "left_semi").select(
         renamed(
             "action",

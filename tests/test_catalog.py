@@ -6,7 +6,7 @@ from fleetloom.catalog import steps
 from fleetloom.catalog.store import Catalog
 from fleetloom.catalog.sync import STEPS, catalog_sync, synchronise
 from fleetloom.settings import PROJECT
-from fleetloom.sources.schemas import ACCESS_ENTRIES, OBJECTS, SQL_FILES
+from fleetloom.sources.schemas import ACCESS_ENTRIES, OBJECTS, SCHEMAS, SQL_FILES
 from fleetloom.sources.stored import StoredTable
 from fleetloom.sources.tables import read_table
 from tests.support import assert_matches_spec, rows_of, write_tables
@@ -34,6 +34,34 @@ def test_stopping_after_every_step_gives_the_same_catalog(spark, messy_dir, tmp_
     assert_matches_spec(log.drop("run"), messy_dir, "catalog_sync")
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_a_resumed_sync_follows_the_files_as_they_are_now(spark, tmp_path, step):
+    def deployed(*dataset_name_and_type):
+        return dict(zip(SCHEMAS[OBJECTS].names, (PROJECT, *dataset_name_and_type)))
+
+    def files(*paths):
+        rows = [(path, "select * from b.base ") for path in paths]
+        return spark.createDataFrame(rows, SCHEMAS[SQL_FILES]).coalesce(1).checkpoint()
+
+    data_dir = write_tables(
+        tmp_path / "data",
+        deployed_datasets=[{"project": PROJECT, "dataset": name} for name in "ab"],
+        deployed_objects=[deployed("b", "base", "TABLE"), deployed("a", "old", "VIEW")],
+    )
+    catalog = Catalog.open(spark, data_dir, PROJECT, str(tmp_path / "store"), "north-9")
+    synchronise(catalog, files("a/v.sql", "c/x.sql"), stop_after=step)
+    synchronise(catalog, files("a/v.sql", "a/old.sql", "b/w.sql", "d/.gitkeep"))
+
+    names = rows_of(catalog.objects.read().select("dataset", "object_name"))
+    # Only a run that came as far as dropping it, by the files of its time, has lost the table.
+    base = [] if step == "drop_datasets" else [("b", "base")]
+    assert names == [("a", "old"), ("a", "v"), *base, ("b", "w")]
+    locations = dict(catalog.datasets.read().drop("project").collect())
+    assert sorted(locations) == ["a", "b", "d"] and locations["d"] == "north-9"
+    granted = [row.view_ref.view_name for row in catalog.entries.read().collect()]
+    assert len(granted) == len(set(granted)) and set(granted) >= {"v", "old", "w"}
+
+
 def test_a_second_sync_changes_nothing(spark, messy_dir, synced):
     before = contents(synced)
     actions = synchronise(synced, read_table(spark, messy_dir, SQL_FILES))
@@ -46,6 +74,8 @@ def test_other_projects_only_gain_grants(spark, messy_dir, synced):
     objects = read_table(spark, messy_dir, OBJECTS).where(others)
     entries = read_table(spark, messy_dir, ACCESS_ENTRIES).where(others)
     assert rows_of(synced.objects.read().where(others)) == rows_of(objects)
+    foreign = [f for f in synced.objects.read().inputFiles() if f"/project={PROJECT}/" not in f]
+    assert foreign and all("-import/" in path for path in foreign)
     assert entries.exceptAll(synced.entries.read()).isEmpty()
     assert synced.entries.read().where(others).count() > entries.count()
 
