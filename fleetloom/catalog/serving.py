@@ -1,136 +1,107 @@
 """The folder's SQL files as views that can be queried from Spark.
 
-Registering is a DataFrame job over all files: it resolves names, rejects what cannot run, orders
-the rest and stores the outcome as a registry table. Reading is lazy, as for any view: a session
-loads only the requested view and those beneath it, so the registry may be of any size.
+Registering is a DataFrame job over all files. It makes the checks that need no parser, so that no
+text has to leave the cluster:
 
-Apart from their table names, texts must be Spark SQL that qualifies columns by alias.
-"""
+``shape``   one statement, a query, with nothing unclosed and no empty clause
+``inputs``  every table that it names is deployed, is a view of the folder, or is its own WITH table
+``order``   it is neither on nor above a cycle or a rejected view
 
-from collections.abc import Callable
+Spark's full analysis, which also knows the columns, follows when a view is read.
+"""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.catalog.reading import read_view
+from fleetloom.catalog.store import Catalog
 from fleetloom.functions import sql_text
+from fleetloom.functions.common import is_true, names_where
 from fleetloom.operators.joins import skew_join, with_presence
 from fleetloom.plans.rollout import with_waves
 from fleetloom.settings import PROJECT
-from fleetloom.sources.schemas import OBJECTS
+from fleetloom.sources.schemas import OBJECTS, SCHEMAS
 from fleetloom.sources.scratch import materialise, new_folder
-from fleetloom.sources.stored import StoredTable, publish
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, read_files, wanted_views
 from fleetloom.views.lineage import node
 from fleetloom.views.references import OBJECT, REFERENCE, VIEW, is_view
 
-# Takes a project, dataset and table name, and returns that table's rows.
-TableOpener = Callable[[str, str, str], DataFrame]
-
-
-class ViewUnavailable(LookupError):
-    """No file asks for the view, or its file was rejected."""
 
+def _outside_objects(objects: DataFrame, project: str) -> DataFrame:
+    """What the folder does not define: all tables, and the views of other projects."""
+    return objects.where(~is_view() | (F.col("project") != project))
 
-def _handle(name: Column | str) -> Column:
-    """The session name of a view or table. Spark's own names ignore case and have no projects."""
-    return F.concat(F.lit("folder_"), F.sha1(F.to_json(name))).alias("handle")
 
-
-def _inputs(views: DataFrame, tables: DataFrame) -> DataFrame:
-    """Per view (``src``) and ``mention`` of a name (``dst``): if it ``is_table``, null if unknown.
-
-    An unknown name without a project is left out, since it may be a column, as in
-    ``extract(day from t.created_at)``.
-    """
-    known = tables.select(node(OBJECT).alias("dst"), F.lit(True).alias("is_table")).union(
-        views.where(~F.col("name_taken")).select(node(VIEW), F.lit(False))
-    )
-    mention = F.explode(F.array_distinct(sql_text.mentions("sql_text"))).alias("mention")
+def _inputs(views: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per view (``src``) its known ``inputs``, and whether it ``lacks_input``."""
+    known = objects.select(node(OBJECT).alias("dst")).union(views.select(node(VIEW)))
+    mention = F.explode(F.array_distinct(sql_text.table_mentions("sql_text"))).alias("mention")
     mentioned = (
         views.select(*VIEW, mention)
         .select("*", *sql_text.reference_parts("mention", "project", sql_text.MENTION_PATTERN))
         .select(node(VIEW).alias("src"), node(REFERENCE).alias("dst"), "mention")
     )
-    has_project = F.regexp_extract("mention", sql_text.MENTION_PATTERN, 1) != ""
-    return skew_join(mentioned, known, ["dst"], "left").where(F.isnotnull("is_table") | has_project)
+    # After a comma, a name that no object has is a column, as in ``select t.a, t.b``.
+    missing = ~F.col("known") & ~F.col("mention").startswith(",")
+    return (
+        with_presence(mentioned, known, "known")
+        .groupBy("src")
+        .agg(
+            F.collect_set(F.when(F.col("known"), F.col("dst"))).alias("inputs"),
+            F.bool_or(missing).alias("lacks_input"),
+        )
+    )
 
 
 def register_views(files: DataFrame, objects: DataFrame, project: str = PROJECT) -> DataFrame:
-    """The registry: per wanted view its ``wave`` and runnable text, or the ``reason`` against it.
+    """Per wanted view its text, ``inputs``, ``checks_passed``, and ``wave`` or ``reason`` against.
 
-    Views may read each other and the ``objects`` that are not views. The reasons are 'name_taken'
-    (by a table), 'blank', 'not_a_query', 'missing_input', and 'blocked' for a view that lies on a
-    cycle or depends, at any distance, on a cycle or a rejected view.
+    The reasons are 'name_taken' (by a table), 'blank', 'not_a_query', 'missing_input', and
+    'blocked' for a view that lies on a cycle or depends on a cycle or a rejected view.
     """
-    tables = objects.where(~is_view()).select(*OBJECT)
+    outside = _outside_objects(objects, project).select(*OBJECT)
     views = wanted_views(files).withColumn("project", F.lit(project))
-    views = materialise(with_presence(views, tables.toDF(*VIEW), "name_taken"))
-    renamed = F.concat_ws(" ", F.substring("mention", 1, len("FROM")), _handle("dst"), F.lit(""))
-    inputs = (
-        _inputs(views, tables)
-        .groupBy("src")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("mention", renamed))).alias("renames"),
-            F.collect_set(F.struct("dst", "is_table", _handle("dst"))).alias("inputs"),
-            F.bool_or(F.isnull("is_table")).alias("lacks_input"),
+    views = materialise(with_presence(views, outside.toDF(*VIEW), "name_taken"))
+    lacks_input = is_true("lacks_input") | sql_text.names_an_undefined_table("sql_text")
+    checked = materialise(
+        views.join(_inputs(views, outside), node(VIEW) == F.col("src"), "left").select(
+            *VIEW,
+            "sql_text",
+            "name_taken",
+            sql_text.is_single_query("sql_text").alias("shaped"),
+            lacks_input.alias("lacks_input"),
+            F.coalesce("inputs", F.array()).alias("inputs"),
         )
     )
     own_fault = (
         F.when(F.col("name_taken"), "name_taken")
         .when(sql_text.is_blank("sql_text"), "blank")
-        .when(~sql_text.is_single_query("sql_text"), "not_a_query")
+        .when(~F.col("shaped"), "not_a_query")
         .when(F.col("lacks_input"), "missing_input")
     )
-    checked = materialise(
-        views.join(inputs, node(VIEW) == F.col("src"), "left").select(
-            *VIEW,
-            own_fault.alias("reason"),
-            sql_text.replace_mentions("sql_text", F.col("renames")).alias("sql_text"),
-            F.coalesce("inputs", F.array()).alias("inputs"),
-        )
-    )
 
     # A rejected view is made to wait for itself, which leaves all views above it without a wave.
-    awaited = F.when(F.isnull("reason"), F.col("inputs.dst")).otherwise(F.array(node(VIEW)))
+    awaited = F.when(F.isnull(own_fault), F.col("inputs")).otherwise(F.array(node(VIEW)))
     edges = checked.select(node(VIEW).alias("src"), F.explode(awaited).alias("dst"))
-    reason = F.coalesce("reason", F.when(F.isnull("wave"), "blocked")).alias("reason")
-    return with_waves(checked, edges).select(
-        *VIEW_KEY, "wave", reason, _handle(node(VIEW)), "sql_text", "inputs"
+    reason = F.coalesce(own_fault, F.when(F.isnull("wave"), "blocked")).alias("reason")
+    shaped = F.col("shaped")
+    passed = names_where(
+        shape=shaped, inputs=shaped & ~F.col("lacks_input"), order=F.isnotnull("wave")
     )
-
-
-def read_view(
-    registry: DataFrame, dataset: str, view_name: str, open_table: TableOpener
-) -> DataFrame:
-    """A registered view's rows, computed from the current tables when they are asked for.
-
-    Faults that take a full analysis to find, such as an unknown column, are raised here by Spark.
-    """
-    spark = registry.sparkSession
-    view = registry.where((F.col("dataset") == dataset) & (F.col("view_name") == view_name)).first()
-    if view is None or view.reason:
-        raise ViewUnavailable(f"{dataset}.{view_name}: {view.reason if view else 'no_file'}")
-
-    stack: dict[str, Row] = {}
-    layer = [view]
-    while layer:
-        stack |= {row.handle: row for row in layer}
-        below = {i.handle for row in layer for i in row.inputs if not i.is_table} - stack.keys()
-        layer = registry.where(F.col("handle").isin(below)).collect() if below else []
-
-    for table in {i for row in stack.values() for i in row.inputs if i.is_table}:
-        open_table(*table.dst).createOrReplaceTempView(table.handle)
-    for row in sorted(stack.values(), key=lambda row: row.wave):
-        # In this place the parser accepts only a query, so a file cannot run a command.
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {row.handle} AS {row.sql_text}")
-    return spark.table(view.handle)
+    checks = F.array_join(passed, ",").alias("checks_passed")
+    return with_waves(checked, edges).select(*VIEW, "wave", reason, checks, "sql_text", "inputs")
 
 
 def serve_view(
-    spark: SparkSession, store: str, tables_dir: str, dataset: str, view_name: str
+    spark: SparkSession,
+    store: str,
+    tables_dir: str,
+    dataset: str,
+    view_name: str,
+    project: str = PROJECT,
 ) -> DataFrame:
-    """The rows of a view registered in ``store``.
+    """The rows of a view that a sync has deployed, or a folder has registered, in ``store``.
 
     Its tables are read as Parquet from ``<tables_dir>/<project>/<dataset>/<name>``.
     """
@@ -138,7 +109,8 @@ def serve_view(
     def open_table(*name: str) -> DataFrame:
         return spark.read.parquet("/".join([tables_dir, *name]))
 
-    return read_view(StoredTable(spark, store).read(), dataset, view_name, open_table)
+    objects = Catalog(spark, store, project).objects.read()
+    return read_view(objects, (project, dataset, view_name), open_table)
 
 
 def folder_views_evaluate(
@@ -148,16 +120,22 @@ def folder_views_evaluate(
     tree: str | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Register every SQL file as a view in dependency order, and report which can be served.
+    """Register every SQL file as a view in dependency order, and report the checks that it passed.
 
-    The registry is kept in ``store``, from where ``serve_view`` gives each view's rows.
+    The accepted views, with the objects that they may read, become the catalog in ``store``. From
+    there ``serve_view`` gives each view's rows.
     """
     objects = read_table(spark, data_dir, OBJECTS)
-    registry = register_views(read_files(spark, data_dir, tree), objects, project)
-    return publish(registry, store or new_folder(spark, "view-registry")).select(
+    registry = materialise(register_views(read_files(spark, data_dir, tree), objects, project))
+    accepted = registry.where(F.isnull("reason")).select(*VIEW, F.lit("VIEW"), "sql_text")
+    accepted = accepted.toDF(*OBJECT, "table_type", "view_query").to(SCHEMAS[OBJECTS])
+    catalog = Catalog(spark, store or new_folder(spark, "view-registry"), project)
+    catalog.objects.replace(_outside_objects(objects, project).union(accepted), "folder", [project])
+    return registry.select(
         *VIEW_KEY,
         F.when(F.isnull("reason"), "registered").otherwise("rejected").alias("status"),
         "reason",
         "wave",
         F.size("inputs").cast("long").alias("inputs"),
+        "checks_passed",
     )

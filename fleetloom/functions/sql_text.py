@@ -5,6 +5,8 @@ must be followed by white space or the end, and anything that looks like one aft
 counts, even in ``extract(day from t.created_at )``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,24 +17,45 @@ def _in_any_script(pattern: str) -> str:
 
 
 # Block and line comments. A lazy dot keeps the JVM's stack flat however long a comment is.
-COMMENT_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*"
+_LINE_COMMENT = r"--[^\n]*"
+COMMENT_PATTERN = rf"(?s)/\*.*?\*/|{_LINE_COMMENT}"
 
 # A table name: optional project, dataset and name, bare or in backticks or brackets.
 _NAME = r"[`\[]?(?:(\w[-\w]+?)`?[:.])?`?(\w+?)`?\.`?(\w+)[`\]]?"
 REFERENCE_PATTERN = _in_any_script(rf"(?:FROM|JOIN)\s+{_NAME}(?:\s|$)")
 
-# Running a text takes a wider rule, the mention: such a name whatever follows it, and also after a
-# comment. Comments ('#' too) and string literals match as a whole, so names in them are left alone.
+# Running a text takes a wider rule, the mention: such a name after a comma too, whatever follows.
+MENTION_PATTERN = _in_any_script(rf"(?:\b(?:FROM|JOIN)\b|,)\s*+{_NAME}")
+
+# Comments ('#' too) and string literals. An unclosed one takes the rest of the text as group 1, so
+# that its end is searched for only once.
 _ANY_COMMENT = rf"{COMMENT_PATTERN}|#[^\n]*"
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
-MENTION_PATTERN = _in_any_script(
-    rf"{_ANY_COMMENT}|{_STRING}|\b(?:FROM|JOIN)(?:\s|{_ANY_COMMENT})++{_NAME}"
+_NOT_CODE = rf"""{_ANY_COMMENT}|{_STRING}|((?:/\*|['"]).*)"""
+
+# Where FROM is followed by a value, not by a table.
+_FROM_A_VALUE = (
+    r"(?i)\b(?:(?:EXTRACT|TRIM|SUBSTRING)\s*+\([^()]*?|IS(?:\s+NOT)?\s+DISTINCT\s+)\bFROM\b"
+)
+# A keyword or comma that needs something after it, followed by the end of its clause.
+_EMPTY_CLAUSE = (
+    r"(?i)(?:(?<![\w.])(?:SELECT|FROM|WHERE|HAVING|JOIN|ON|BY|WITH)\b|,)\s*+"
+    r"(?:[,);]|\z|(?:FROM|WHERE|HAVING|(?:GROUP|ORDER)\s+BY)\b)"
 )
 
 
 def without_comments(text: Column | str) -> Column:
-    """The text with its comments cut out, also where they stand inside quotes."""
-    return F.regexp_replace(text, COMMENT_PATTERN, "")
+    """The text with its comments cut out, also where they stand inside quotes.
+
+    Once a block comment stays unclosed, so do all later ones. From there on only line comments
+    are looked for, since searching the end of each would take quadratic time.
+    """
+    with_rest = rf"{COMMENT_PATTERN}|(/\*.*)"
+    rest = F.array_join(F.regexp_extract_all(text, F.lit(with_rest), 1), "")
+    parts = F.regexp_replace(text, with_rest, ""), F.regexp_replace(rest, _LINE_COMMENT, "")
+    may_stay_open = F.substring_index(text, "*/", -1).contains("/*")
+    plain = F.regexp_replace(text, COMMENT_PATTERN, "")
+    return F.when(may_stay_open, F.concat(*parts)).otherwise(plain)
 
 
 def reference_matches(text: Column | str) -> Column:
@@ -52,19 +75,54 @@ def reference_parts(
     ]
 
 
-def mentions(text: Column | str) -> Column:
-    """An array with every match of ``MENTION_PATTERN``, in order."""
-    return F.regexp_extract_all(text, F.lit(MENTION_PATTERN), 0)
+def _rewritten(text: Column | str, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """The text with each match of a pattern replaced by a function of it."""
+    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite)
+    pieces = F.zip_with(F.split(text, pattern), matches, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
+
+
+def _code(text: Column | str) -> Column:
+    """The text with a space for each comment and a 0 for each string. Unclosed ones stay."""
+
+    def stand_in(match: Column) -> Column:
+        stays = match.startswith("`") | (F.regexp_extract(match, _NOT_CODE, 1) != "")
+        return F.when(stays, match).when(match.rlike("^['\"]"), " 0 ").otherwise(" ")
+
+    return _rewritten(text, rf"`[^`]*`|{_NOT_CODE}", stand_in)
 
 
-def replace_mentions(text: Column | str, replacements: Column) -> Column:
-    """The text with its ``mentions`` replaced as a map says, and '#' comments in Spark's form."""
+def _table_clauses(text: Column | str) -> Column:
+    return F.regexp_replace(_code(text), _FROM_A_VALUE, "(")
 
-    def rewritten(before: Column, mention: Column) -> Column:
-        as_it_was = F.regexp_replace(mention, "^#", "--")
-        return F.concat_ws("", before, F.coalesce(replacements[mention], as_it_was))
 
-    return F.array_join(F.zip_with(F.split(text, MENTION_PATTERN), mentions(text), rewritten), "")
+def table_mentions(text: Column | str) -> Column:
+    """An array with every match of ``MENTION_PATTERN`` outside comments and strings."""
+    return F.regexp_extract_all(_table_clauses(text), F.lit(MENTION_PATTERN), 0)
+
+
+def names_an_undefined_table(text: Column | str) -> Column:
+    """Whether FROM or JOIN is followed by a name without a dataset that no WITH clause defines."""
+    code = F.lower(F.translate(_table_clauses(text), "`", ""))
+    used = _in_any_script(r"\b(?:from|join)\s++(?!values\b|lateral\b)(\w++)(?![-.:]|\s*+\()")
+    defined = _in_any_script(r"(?:\bwith|\brecursive|,)\s*+(\w++)\s*+(?:\([^()]*+\)\s*+)?as\s*+\(")
+    names = (F.regexp_extract_all(code, F.lit(pattern), 1) for pattern in (used, defined))
+    return F.size(F.array_except(*names)) > 0
+
+
+def in_spark_dialect(text: Column | str) -> Column:
+    """The text as Spark takes a query: no '#' comments, ``[my-project:d.t]`` or final semicolon."""
+    named = rf"\b(?:FROM|JOIN)(?:\s|{_ANY_COMMENT})++(?!`){_NAME}"
+    ending = rf";(?:[\s;]|{_ANY_COMMENT})*+\z"
+    parts = _in_any_script(rf"^{named}")
+
+    def translated(match: Column) -> Column:
+        name = [F.nullif(F.regexp_extract(match, parts, group), F.lit("")) for group in (1, 2, 3)]
+        quoted = F.format_string("%s `%s`", F.left(match, F.lit(4)), F.concat_ws("`.`", *name))
+        otherwise = F.regexp_replace(match, "^#", "--")
+        return F.when(match.rlike(parts), quoted).when(~match.startswith(";"), otherwise)
+
+    return _rewritten(text, _in_any_script(rf"`[^`]*`|{_NOT_CODE}|{named}|{ending}"), translated)
 
 
 def is_blank(text: Column | str) -> Column:
@@ -73,8 +131,13 @@ def is_blank(text: Column | str) -> Column:
 
 
 def is_single_query(text: Column | str) -> Column:
-    """A quick check, short of parsing: one statement, a query, with nothing left unclosed."""
-    code = F.regexp_replace(text, rf"{_ANY_COMMENT}|{_STRING}|`[^`]*`", " ")
-    shaped = code.rlike(r"""(?i)\A[\s(]*+(?:SELECT|WITH)\b[^;'"`]*+[;\s]*+\z""")
-    opened, closed = (F.regexp_count(code, F.lit(bracket)) for bracket in (r"\(", r"\)"))
-    return shaped & (opened == closed) & ~code.contains("/*")
+    """A quick check, short of parsing: one query, with nothing unclosed and no clause empty."""
+
+    def check(code: Column) -> Column:
+        shaped = code.rlike(r"""(?i)\A[\s(]*+(?:SELECT|WITH)\b[^;'"`]*+[;\s]*+\z""")
+        filled = code.rlike(r"(?i)\bSELECT\b") & ~code.rlike(_EMPTY_CLAUSE)
+        opened, closed = (F.regexp_count(code, F.lit(bracket)) for bracket in (r"\(", r"\)"))
+        return shaped & filled & (opened == closed) & ~code.contains("/*")
+
+    # As a lambda's argument, the code is worked out once for all the checks.
+    return F.forall(F.array(F.regexp_replace(_code(text), "`[^`]*`", "x")), check)

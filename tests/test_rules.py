@@ -1,6 +1,9 @@
 """The business rules on single made-up rows, with the expected values worked out by hand."""
 
+import re
+import time
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +134,22 @@ def test_references_in_sql_text(spark):
     assert found == [(str(n), name) for n, names in enumerate(cases.values()) for name in names]
 
 
+def test_comments_are_cut_as_the_plain_pattern_does(spark):
+    random = Random(1)
+    texts = ["".join(random.choices(["/", "*", "-", "/*", "\n", "x"], k=14)) for _ in range(3000)]
+    frame = spark.createDataFrame([(text,) for text in texts], ["text"])
+    cut = dict(frame.select("text", sql_text.without_comments("text")).collect())
+    assert cut == {text: re.sub(sql_text.COMMENT_PATTERN, "", text) for text in texts}
+
+
+def test_unclosed_comments_take_linear_time(spark):
+    frame = spark.createDataFrame([("/* " * 350_000 + "from a.b -- from c.d",)], ["text"])
+    began = time.perf_counter()
+    checks = sql_text.reference_matches("text"), sql_text.is_single_query("text")
+    assert frame.select(*checks).collect() == [(["from a.b "], False)]
+    assert time.perf_counter() - began < 20
+
+
 def test_telling_single_queries_from_other_texts(spark):
     cases = {
         "-- note\n (SELECT ')', \";\", `a'b` FROM t);\n": True,
@@ -142,6 +161,10 @@ def test_telling_single_queries_from_other_texts(spark):
         "select (1": False,
         "select 'open": False,
         "select 1 /* open": False,
+        "select , from where group": False,
+        "select a from t group by": False,
+        "with": False,
+        "select t.from, 'a', `by` from t order by 1": True,
     }
     frame = spark.createDataFrame([(text,) for text in cases], ["text"])
     assert dict(frame.select("text", sql_text.is_single_query("text")).collect()) == cases

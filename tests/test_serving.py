@@ -1,12 +1,13 @@
 """SQL files become views that can be read, unless something is wrong with them or beneath them."""
 
-from datetime import datetime
 from functools import partial
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from fleetloom.catalog.serving import ViewUnavailable, folder_views_evaluate, serve_view
+from fleetloom.catalog.reading import ViewUnavailable
+from fleetloom.catalog.serving import folder_views_evaluate, serve_view
+from fleetloom.catalog.sync import catalog_sync
+from fleetloom.sources.schemas import OBJECTS, SCHEMAS
 from tests.support import rows_of, run_spec, write_tables
 
 # Made-up files; those in "bad" are broken on purpose.
@@ -19,6 +20,13 @@ FILES = {
         select o.id + u.id id, t.day, o.note
         from /* main */ ops.odd o join `mart-prod`.`ops`.`trips` t on t.id = o.id
         join ops.Trips u""",
+    "ops/pairs.sql": """with own as (select * from other.shared.small)
+        select own.id, trips.day from own, ops.trips, ops.odd o
+        where trips.id = own.id and o.id is not distinct from own.id""",
+    "bad/clauses.sql": "select , from where group",
+    "bad/keyword.sql": "with",
+    "bad/no_dataset.sql": "select * from nods.notable",
+    "bad/one_part.sql": "select * from `example`",
     "bad/blank.sql": " \r\n",
     "bad/command.sql": "drop table ops.trips",
     "bad/missing.sql": "select * from `raw-lake.feed.nothing`",
@@ -28,16 +36,19 @@ FILES = {
     "bad/taken.sql": "select 1",
     "bad/column.sql": "select no_such_column from ops.trips",
 }
-TABLES = [("raw-lake", "feed", "trips"), ("mart-prod", "bad", "taken")]
+DEPLOYED = [
+    ("raw-lake", "feed", "trips", "TABLE"),
+    ("mart-prod", "bad", "taken", "TABLE"),
+    ("other", "shared", "small", "VIEW", "select id from `raw-lake.feed.trips` where id < 3"),
+]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    fields = "project", "dataset", "object_name", "table_type", "modified_at"
     return write_tables(
         tmp_path_factory.mktemp("serving"),
         sql_files=[{"file_path": path, "file_text": text} for path, text in FILES.items()],
-        deployed_objects=[dict(zip(fields, (*t, "TABLE", datetime(2024, 1, 1)))) for t in TABLES],
+        deployed_objects=[dict(zip(SCHEMAS[OBJECTS].names, row)) for row in DEPLOYED],
     )
 
 
@@ -59,28 +70,49 @@ def test_views_get_a_wave_or_a_reason(report):
         ("above", None, "blocked"),
         ("blank", None, "blank"),
         ("circle", None, "blocked"),
+        ("clauses", None, "not_a_query"),
         ("column", 1, None),
         ("command", None, "not_a_query"),
         ("far_above", None, "blocked"),
+        ("keyword", None, "not_a_query"),
         ("missing", None, "missing_input"),
+        ("no_dataset", None, "missing_input"),
         ("odd", 1, None),
+        ("one_part", None, "missing_input"),
+        ("pairs", 2, None),
         ("taken", None, "name_taken"),
         ("top", 2, None),
         ("trips", 0, None),
     ]
 
 
+def test_the_report_says_which_checks_a_view_passed(report):
+    passed = dict(report.select("view_name", "checks_passed").collect())
+    stages = [passed[name] for name in ("keyword", "missing", "above", "top")]
+    assert stages == ["", "shape", "shape,inputs", "shape,inputs,order"]
+
+
+def test_comma_joins_and_views_of_other_projects_are_resolved(read):
+    assert rows_of(read("ops", "pairs")) == [(1, 2)]
+
+
+def test_a_sync_makes_its_views_readable(spark, folder, read):
+    catalog_sync(spark, folder, store=f"{folder}/catalog")
+    served = serve_view(spark, f"{folder}/catalog", f"{folder}/tables", "ops", "pairs")
+    assert rows_of(served) == [(1, 2)]
+
+
 def test_stacked_views_serve_their_rows(read):
     note = " from ops.trips -- "
     assert rows_of(read("ops", "top")) == [(101, 2, note), (103, 4, note)]
 
 
 def test_reading_says_why_a_view_is_unavailable(read):
-    with pytest.raises(ViewUnavailable, match="blocked"):
+    with pytest.raises(ViewUnavailable, match="no such object"):
         read("bad", "above")
-    with pytest.raises(ViewUnavailable, match="no_file"):
+    with pytest.raises(ViewUnavailable, match="no such object"):
         read("ops", "TRIPS")
-    with pytest.raises(AnalysisException, match="no_such_column"):
+    with pytest.raises(ViewUnavailable, match="no_such_column"):
         read("bad", "column")
 
 
