@@ -4,10 +4,10 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from types import UnionType
 from typing import get_args
 
-from fleetloom.catalog.serving import serve_view
-from fleetloom.jobs import JOBS, STREAMS, Job
+from fleetloom.jobs import JOBS, SERVICES, STREAMS, Job
 from fleetloom.session import get_session
 
 _CONVERTERS = {date: date.fromisoformat, int: int, str: str}
@@ -20,7 +20,8 @@ def _add_command(commands, name: str, job: Job) -> None:
     command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        kind = parameter.annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
         elif kind in _CONVERTERS:
@@ -37,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="fleetloom", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in {**JOBS, **STREAMS, "serve_view": serve_view}.items():
+    for name, job in {**JOBS, **STREAMS, **SERVICES}.items():
         _add_command(commands, name, job)
     return parser
 

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetloom.catalog import serving, steps, sync
+from fleetloom.catalog import releases, serving, steps, sync
 from fleetloom.ingest import loads, sheets
-from fleetloom.mart import build, extracts, history, store
+from fleetloom.mart import build, corrections, extracts, history, named_view, publishing, store
 from fleetloom.models import early_return, forecast, maintenance_risk, usage
 from fleetloom.plans import changes, rollout
 from fleetloom.quality import coverage, deliveries, identity, validation
@@ -20,7 +20,7 @@ from fleetloom.reports import (
     uptime,
 )
 from fleetloom.streaming import pushes, snapshots, vehicles
-from fleetloom.views import folder, lineage, references
+from fleetloom.views import access, folder, lineage, references
 
 Job = Callable[..., DataFrame]
 
@@ -35,6 +35,10 @@ JOBS = _by_name(
     build.vehicle_mart_latest_day,
     store.vehicle_mart_incremental,
     store.vehicle_mart_backfill_restart,
+    corrections.vehicle_mart_sheet_correction,
+    corrections.vehicle_mart_history_correction,
+    publishing.vehicle_mart_nightly_publish,
+    named_view.vehicle_mart_named_view,
     history.historic_vehicle_assignment,
     history.operator_count_periods,
     history.vehicle_day_spine,
@@ -96,6 +100,7 @@ JOBS = _by_name(
     references.cross_location_references,
     references.object_usage,
     references.grant_audit,
+    access.effective_table_access,
     lineage.view_lineage_closure,
     lineage.view_cycles,
     changes.sync_dry_run,
@@ -110,6 +115,8 @@ JOBS = _by_name(
     steps.view_authorisation,
     steps.removed_dataset_cleanup,
     serving.folder_views_evaluate,
+    releases.catalog_sync_serve,
+    releases.release_data_diff,
     snapshots.stream_snapshot_enrichment,
     snapshots.stream_daily_uptime,
     vehicles.stream_latest_vehicle_state,
@@ -129,3 +136,6 @@ STREAMS = _by_name(
     vehicles.follow_assignment_confirmation,
     pushes.follow_pushes,
 )
+
+# These work on a store that outlasts the run.
+SERVICES = _by_name(publishing.publish_night, publishing.published_mart, serving.serve_view)
