@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import skew_join, with_group_totals
-from fleetloom.sources.scratch import checkpoint, materialise
+from fleetloom.sources.scratch import checkpoint, materialise, tidy
 
 # A search that takes fewer passes than this is not worth speeding up.
 _SHALLOW = 6
@@ -56,6 +56,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+@tidy
 def paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of ``shortest_paths`` that end in a target (column ``dst``).
 
@@ -84,6 +85,7 @@ def _chain_links(edges: DataFrame) -> DataFrame:
     return _hop(_leading_on(edges).groupBy("src").agg(only).dropna(), distinct=False)
 
 
+@tidy
 def heights(edges: DataFrame) -> DataFrame:
     """Per ``node`` with outgoing edges, the ``height``: the length of its longest path.
 
@@ -115,6 +117,7 @@ def _advanced(paths: DataFrame) -> DataFrame:
     return paths.where(~is_open).union(met.select("src", F.stack(F.lit(2), *onward, *closing)))
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` linked to another, the smallest node of its ``component``, ignoring direction.
 
@@ -137,6 +140,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = below.select(F.when(dst == low, src).otherwise(dst).alias("src"), low.alias("dst"))
 
 
+@tidy
 def cycles(edges: DataFrame) -> DataFrame:
     """Per ``node`` that can reach itself, a number for its strongly connected ``component``.
 

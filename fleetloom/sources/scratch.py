@@ -1,10 +1,16 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``materialise`` has made within the innermost call of a ``tidy`` function.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,4 +41,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
+    _made.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def tidy(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function save its result and then free the rows that it materialised on the way."""
+
+    @wraps(compute)
+    def tidied(*arguments, **options) -> DataFrame:
+        outer = _made.set(made := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _made.reset(outer)
+        result, spark = materialise(rows), rows.sparkSession
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return result
+
+    return tidied

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from fleetloom.sources.scratch import checkpoint, materialise, new_folder, shared_root
+from fleetloom.sources.scratch import checkpoint, materialise, new_folder, shared_root, tidy
 from tests.support import rows_of
 
 
@@ -37,3 +38,19 @@ def fake_session(master, settings):
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_a_tidy_function_frees_only_what_it_made(spark):
+    steps = []
+
+    @tidy
+    def doubled(rows):
+        steps.append(materialise(rows.union(rows)))
+        return steps[0]
+
+    def exists(rows):
+        return [Path(urlparse(path).path).exists() for path in rows.inputFiles()]
+
+    given = materialise(spark.range(3))
+    assert doubled(given).count() == 6
+    assert all(exists(given)) and not any(exists(steps[0]))
