@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args
@@ -10,6 +10,7 @@ from typing import get_args
 from fleetloom.jobs import JOBS, SERVICES, STREAMS, Job
 from fleetloom.session import get_session
 
+_FLEET = JOBS | STREAMS | SERVICES
 _CONVERTERS = {date: date.fromisoformat, int: int, str: str}
 
 
@@ -34,18 +35,18 @@ def _add_command(commands, name: str, job: Job) -> None:
     command.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = _FLEET) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="fleetloom", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in {**JOBS, **STREAMS, **SERVICES}.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = _FLEET) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     result = job(get_session(), **arguments)
     if output:
