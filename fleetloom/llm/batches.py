@@ -24,7 +24,7 @@ def extend(
     new = StructType.fromDDL(added)
     names = [name.lower() for name in rows.columns]
     sources = [names.index(name.lower()) for name in inputs]
-    kept = [place for place, name in enumerate(names) if name not in new.names]
+    kept = [place for place, name in enumerate(names) if name not in map(str.lower, new.names)]
     numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
     schema = StructType([*(numbered.schema[place] for place in kept), *new])
     types, labels = [to_arrow_type(field.dataType) for field in new], schema.names

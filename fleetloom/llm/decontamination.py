@@ -23,7 +23,7 @@ from fleetloom.sources.scratch import materialise
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 # The most benchmark text in one broadcast. Its index is about ten times as large.
-BROADCAST_TEXT_BYTES = 16 << 20
+BROADCAST_TEXT_BYTES = 8 << 20
 
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 

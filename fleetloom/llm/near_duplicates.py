@@ -22,13 +22,14 @@ from fleetloom.llm.bottom_k import Similarity, merge_similar
 from fleetloom.llm.joins import lookup
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.joins import broadcast_if_small
-from fleetloom.sources.scratch import materialise
+from fleetloom.sources.scratch import materialise, tidy
 
 # A block holds about this many documents, or fewer if they average over _SHINGLES_PER_SEAT.
 BLOCK_DOCUMENTS = 500
 _SHINGLES_PER_SEAT = 600
 
 
+@tidy
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -137,7 +138,7 @@ def _blocks(counted: Column, block: int) -> Column:
 
 
 def _connected(links: DataFrame) -> DataFrame:
-    return materialise(connected_components(links).toDF("id", "component"))
+    return connected_components(links).toDF("id", "component")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetloom.llm.joins import lookup
 from fleetloom.llm.stable_hashing import StableHashing, tuned
 from fleetloom.session import shuffle_partitions
-from fleetloom.sources.scratch import materialise
+from fleetloom.sources.scratch import materialise, tidy
 
 # How many vector components a block holds, and how many scores are computed at once.
 BLOCK_VALUES = 1 << 21
@@ -28,6 +28,7 @@ _ROWS_PER_BUCKET = 256
 _PLACED_ROWS = 1_000
 
 
+@tidy
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -75,6 +76,7 @@ def nearest_neighbours(
     return found.toDF("query_id", "rank", key, "score")
 
 
+@tidy
 def exact_neighbours(
     vectors: DataFrame,
     queries: DataFrame,

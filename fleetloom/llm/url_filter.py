@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.joins import lookup
-from fleetloom.sources.scratch import materialise
+from fleetloom.sources.scratch import materialise, tidy
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -107,6 +107,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return between_hosts.groupBy(src, dst).agg(F.count("*").alias("pages"))
 
 
+@tidy
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
