@@ -10,7 +10,6 @@ import heapq
 import json
 import re
 import struct
-import sys
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -20,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetloom.llm.batches import as_strings, extend, flat_bytes
 
@@ -27,7 +27,8 @@ from fleetloom.llm.batches import as_strings, extend, flat_bytes
 SHORT_WORD = 96
 # How many characters of encoded words a task remembers; an entry costs about 100 more.
 _MEMO_CHARACTERS = 60_000_000
-_NO_MERGE = sys.maxsize
+# Above every rank, yet small enough for the interpreter to compare in one step.
+_NO_MERGE = 1 << 29
 
 
 class Merges:
@@ -98,6 +99,7 @@ def _load(tokenizer_file: str) -> str:
     if (
         spec["model"].get("type") != "BPE"
         or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
+        or not spec["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
         or any(map(spec["model"].get, options))
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
     ):
@@ -105,6 +107,11 @@ def _load(tokenizer_file: str) -> str:
     return source
 
 
+def _between_spaces(text: str) -> list[str]:
+    """The chunks of a text for a tokenizer that drops spaces and line ends."""
+    return text.replace("\n", " ").split(" ")
+
+
 def _text_encoder(source: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian 32-bit integers."""
     spec = json.loads(source)
@@ -116,17 +123,19 @@ def _text_encoder(source: str) -> Callable[[str], bytes]:
     steps = Tokenizer.from_str(json.dumps(spec | no_model))
     normalise = steps.normalizer.normalize_str if steps.normalizer else str
     split = steps.pre_tokenizer.pre_tokenize_str
+    inner_ids, final_ids = (
+        {sign: vocabulary[sign + end] for sign in ByteLevel.alphabet()} for end in ("", suffix)
+    )
 
     def encode_word(word: str) -> bytes:
-        symbols = *word[:-1], word[-1] + suffix
-        ids = merges.apply([vocabulary[symbol] for symbol in symbols if symbol in vocabulary])
+        ids = merges.apply([*map(inner_ids.__getitem__, word[:-1]), final_ids[word[-1]]])
         return struct.pack(f"<{len(ids)}I", *ids)
 
     # No word reaches from a visible character over a following space. So texts are cut there into
     # chunks, most of which have been seen before.
     words = _Memo(encode_word)
     chunks = _Memo(lambda chunk: b"".join([words[word] for word, _ in split(normalise(chunk))]))
-    cut = re.compile(r"(?<=\S)(?= )").split if split(" ") else lambda text: text.split(" ")
+    cut = re.compile(r"(?<=\S)(?= )").split if split(" \n") else _between_spaces
     added = {token["content"]: struct.pack("<I", token["id"]) for token in spec["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
     around_added = re.compile(f"({longest_first or '(?!)'})").split
