@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a table, scaled down to the columns that it selects."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind a lookup table are small enough to broadcast it."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= BROADCAST_LIMIT_BYTES
+    return stored_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
