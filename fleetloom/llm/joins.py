@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import is_small
+from fleetloom.operators.joins import stored_bytes
 
+# Narrow tables of hashes grow tenfold from Parquet to a broadcast, so the limit is low.
+BROADCAST_BYTES = 1 << 20
 HOT_KEYS = 10_000
 
 
@@ -23,16 +25,16 @@ def lookup(
 ) -> DataFrame:
     """Left-join a saved table that has one row per key, and in ``weight`` that key's row count.
 
-    A small table is broadcast. Of a large one only the ``HOT_KEYS`` heaviest keys are; their rows
-    are salted with ``spread_by`` and pass the shuffle join unmatched. So no key that is joined in
-    one task holds more than one row in ``HOT_KEYS``.
+    A small table is broadcast. Of a large one only the keys are that hold more than one row in
+    ``HOT_KEYS``, and there cannot be that many of them. Their rows are salted with ``spread_by``
+    and pass the shuffle join unmatched, so no task gets a heavy key.
     """
     keys = list(keys)
-    if is_small(table):
+    if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, "left")
     hot, cold, salt = (unused_name(rows, stem) for stem in ("_hot", "_cold", "_salt"))
     values = [name for name in table.columns if name not in keys]
-    heaviest = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
+    heaviest = table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar())
     scattered = F.when(F.isnotnull(hot), F.hash(spread_by).bitwiseOR(1)).otherwise(0)
     # The optimiser would turn a literal 0 into a filter, and shuffle by the keys alone.
     zero = F.least(F.col(weight), F.lit(0)).cast("int")

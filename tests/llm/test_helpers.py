@@ -35,8 +35,8 @@ def test_added_columns_replace_namesakes_and_leave_the_rest(spark, monkeypatch):
 
 
 def test_a_large_lookup_spreads_its_hot_key(spark, monkeypatch, settings):
-    monkeypatch.setattr(joins, "is_small", lambda table: False)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
     rows = spark.range(4000).withColumn("key", F.greatest(F.col("id") - 2000, F.lit(0)))
     table = rows.where("key != 7").groupBy("key").count()
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

@@ -50,8 +50,8 @@ def _hard_corpus():
 @pytest.mark.parametrize("block_documents", [500, 8])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_documents):
     if block_documents < 500:
-        monkeypatch.setattr(joins, "is_small", lambda table: False)
-        monkeypatch.setattr(joins, "HOT_KEYS", 3)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(joins, "HOT_KEYS", 300)
     texts = _hard_corpus()
     docs = documents(spark, texts, id="own", component_id="own")
     assert rows_of(near_duplicates(docs, block_documents=block_documents)) == _all_pairs(texts)
