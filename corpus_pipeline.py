@@ -37,9 +37,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and count ``n_chars`` anew. Every row stays; null stays null."""
+    """Replace secrets by a marker and adjust ``n_chars``. Every row stays; null stays null."""
     model = randomness.train(randomness.labelled_samples(docs))
-    return redact_secrets(docs, model).withColumn("n_chars", F.length("text").cast("long"))
+    length = F.zeroifnull(F.length("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
