@@ -46,6 +46,7 @@ def test_each_stage_acts_on_its_own_case(spark, sample_dir):
 def test_later_stages_keep_odd_rows_and_extra_columns(spark, sample_dir, stage):
     extra = dict.fromkeys(["kept", "contamination", "secrets", "id"], "own")
     docs = documents(spark, ODD_TEXTS[:-1], lang=None, source=None, **extra)
+    docs = docs.withColumn("n_chars", F.nullif("doc_id", F.lit(3)))
     result = stage(spark, docs, sample_dir).select(*docs.columns)
     assert sorted(result.collect()) == sorted(docs.collect())
 
