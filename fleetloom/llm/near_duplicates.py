@@ -208,7 +208,7 @@ def _links(seats: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         moved = firsts[after[firsts] != before[firsts]]
         return pa.table({"src": names.take(moved), "dst": names.take(firsts[after[moved]])})
 
-    seated = seats.join(texts, "id").select(
+    seated = texts.join(broadcast_if_small(materialise(seats)), "id").select(
         "pool", F.explode("tiles").alias("tile"), "component", "text"
     )
     kind = seats.schema["component"].dataType.simpleString()
