@@ -17,7 +17,7 @@ from fleetloom.catalog.reading import read_view
 from fleetloom.catalog.store import Catalog
 from fleetloom.functions import sql_text
 from fleetloom.functions.common import is_true, names_where
-from fleetloom.operators.joins import skew_join, with_presence
+from fleetloom.operators.joins import with_presence
 from fleetloom.plans.rollout import with_waves
 from fleetloom.settings import PROJECT
 from fleetloom.sources.schemas import OBJECTS, SCHEMAS
