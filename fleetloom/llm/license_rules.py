@@ -22,11 +22,12 @@ class LicenseRule(NamedTuple):
     license: str
     category: str
     sentences: str
+    only_alone: bool = False
 
 
 _UNDER = (
     "(?:(?<!not |never |longer )(?:licensed|released|distributed|available|published|provided"
-    "|modify it) under(?: the terms(?: and conditions)? of)?|governed by|subject to the terms of"
+    "|modify it) under(?: the terms(?: and conditions)? of)?|governed by|subject to(?: the terms of)?"
     "|spdx license identifier)(?: the| an?)?"
 )
 
@@ -93,6 +94,9 @@ SENTENCES = {
     "apache_title": "apache license version 2 0 january 2004",
     "gpl_3_title": "gnu general public license version 3 29 june 2007",
     "gpl_2_title": "gnu general public license version 2 june 1991",
+    "lgpl_3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gfdl_title": "gnu free documentation license version 1 [23](?: 3)? november",
+    "psf_title": "python software foundation license version 2",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "public_domain": "(?<!not )(?:dedicated to|placed in(?:to)?|released into) the public domain",
     "comply": "you may not use this file except in compliance with the license",
@@ -115,19 +119,19 @@ RULES = (
     LicenseRule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_no_endorsement"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary"),
     LicenseRule("MIT", "permissive", "mit_grant mit_keep_notice no_warranty? no_liability?"),
+    LicenseRule("NCSA", "permissive", "mit_grant bsd_source bsd_binary bsd_no_endorsement"),
     LicenseRule("MIT-0", "permissive", "mit_grant no_warranty no_liability"),
     LicenseRule("ISC", "permissive", "isc_grant no_warranty? no_liability?"),
     LicenseRule("Zlib", "permissive", "no_warranty no_liability zlib_grant"),
     LicenseRule("Apache-2.0", "permissive", "apache_title"),
     LicenseRule("GPL-3.0", "copyleft", "gpl_3_title"),
     LicenseRule("GPL-2.0", "copyleft", "gpl_2_title"),
+    LicenseRule("LGPL-3.0", "copyleft", "lgpl_3_title"),
+    LicenseRule("GFDL", "copyleft", "gfdl_title"),
+    LicenseRule("PSF-2.0", "permissive", "psf_title"),
     LicenseRule("Unlicense", "public_domain", "unlicense_grant"),
     LicenseRule("Public-Domain", "public_domain", "public_domain"),
     *(LicenseRule(name, category, f"under_{name}") for name, category, _ in _notices()),
-)
-
-# Reserving all rights is the customary opening of many licences. Only on its own does it forbid.
-RULES = (
-    *(rule._replace(sentences=f"rights_reserved? {rule.sentences}") for rule in RULES),
-    LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
+    # Reserving all rights is the customary opening of many licences. Only alone does it forbid.
+    LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved", only_alone=True),
 )

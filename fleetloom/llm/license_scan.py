@@ -89,4 +89,10 @@ def _matched(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
         )
         sequence = F.regexp_replace(sequence, run, f"[{rule.license}]")
     found = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[(.*?)\]"), 1))
-    return F.when(F.size(sentence_ids) > 0, found).otherwise(sentence_ids)
+    weak = F.lit([rule.license for rule in rules if rule.only_alone]).cast("array<string>")
+
+    def prevailing(names: Column) -> Column:
+        others = F.array_except(names, weak)
+        return F.when(F.size(others) > 0, others).otherwise(names)
+
+    return F.when(F.size(sentence_ids) > 0, let(found, prevailing)).otherwise(sentence_ids)

@@ -37,6 +37,7 @@ CASES = [
     ("Released under MIT\nReleased under the MIT License", ["MIT"], "permissive"),
     ("This is released under the GPL.", ["GPL"], "copyleft"),
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
+    ("Released under the ISC license. All rights reserved.", ["ISC"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They studied at MIT, under Mitchell.", [], "none"),
     ("A word. " * 200_000 + "Placed in the public domain", ["Public-Domain"], "public_domain"),
