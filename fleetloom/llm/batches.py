@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 19
+# Spark's default of 64 MB is held several times over, off the heap and in every Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def extend(
@@ -20,7 +22,10 @@ def extend(
     Every task calls ``start`` once. The function that it returns takes an Arrow array per input
     and gives an array or list per added column. It gets about ``SLICE_BYTES`` of the first input
     at a time, so its memory follows the longest value and not the size of Spark's batches.
+    Those are made smaller too, unless the session has chosen their size.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     new = StructType.fromDDL(added)
     names = [name.lower() for name in rows.columns]
     sources = [names.index(name.lower()) for name in inputs]
