@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import stored_bytes
 
-# Narrow tables of hashes grow tenfold from Parquet to a broadcast, so the limit is low.
+# Narrow tables of hashes grow tenfold from Parquet to a broadcast, so the limit is low. A lower
+# broadcast threshold of the session holds too.
 BROADCAST_BYTES = 1 << 20
 HOT_KEYS = 10_000
 
@@ -30,7 +31,8 @@ def lookup(
     and pass the shuffle join unmatched, so no task gets a heavy key.
     """
     keys = list(keys)
-    if stored_bytes(table) <= BROADCAST_BYTES:
+    allowed = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if stored_bytes(table) <= min(BROADCAST_BYTES, allowed):
         return rows.join(F.broadcast(table), keys, "left")
     hot, cold, salt = (unused_name(rows, stem) for stem in ("_hot", "_cold", "_salt"))
     values = [name for name in table.columns if name not in keys]
