@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import stored_bytes
@@ -22,13 +22,21 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, weight: str, spread_by: str | Column
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    weight: str,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Left-join a saved table that has one row per key, and in ``weight`` that key's row count.
 
     A small table is broadcast. Of a large one only the keys are that hold more than one row in
-    ``HOT_KEYS``, and there cannot be that many of them. Their rows are salted with ``spread_by``
-    and pass the shuffle join unmatched, so no task gets a heavy key.
+    ``HOT_KEYS``, and there cannot be that many of them. Their rows are salted and pass the
+    shuffle join unmatched, so no task gets a heavy key.
+
+    The salt is ``spread_by``, a column that tells a key's rows apart. Where rows may be copies
+    there is none, and it is the number of their partition, which a repeated task gets again.
     """
     keys = list(keys)
     allowed = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -37,7 +45,8 @@ def lookup(
     hot, cold, salt = (unused_name(rows, stem) for stem in ("_hot", "_cold", "_salt"))
     values = [name for name in table.columns if name not in keys]
     heaviest = table.where(F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar())
-    scattered = F.when(F.isnotnull(hot), F.hash(spread_by).bitwiseOR(1)).otherwise(0)
+    draw = F.hash(spread_by or F.spark_partition_id())
+    scattered = F.when(F.isnotnull(hot), draw.bitwiseOR(1)).otherwise(0)
     # The optimiser would turn a literal 0 into a filter, and shuffle by the keys alone.
     zero = F.least(F.col(weight), F.lit(0)).cast("int")
     unsalted = table.select(*keys, zero.alias(salt), F.struct(*values).alias(cold))

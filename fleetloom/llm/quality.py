@@ -155,7 +155,7 @@ def score_quality(
 
     packed = F.struct("n", "good", "host_n", "host_good")
     per_site = paths.select("site", packed, "size").toDF(site, totals, size)
-    scored = lookup(scored, per_site, [site], weight=size, spread_by=text)
+    scored = lookup(scored, per_site, [site], weight=size)
     sums = F.col(totals)
     host_prior = _shrunk(sums.host_good - own, sums.host_n - counted, corpus_share, host_strength)
     path_prior = _shrunk(sums.good - own, sums.n - counted, host_prior, path_strength)

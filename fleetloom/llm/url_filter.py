@@ -71,7 +71,7 @@ def judge_urls(
     reputation = materialise(hosts.drop(ALLOW, BLOCK).join(scores, "host", "left").fillna(0.0))
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     located = located.drop("host_pages", "trust", "distrust")
-    judged = lookup(located, reputation, ["host"], weight="host_pages", spread_by="url")
+    judged = lookup(located, reputation, ["host"], weight="host_pages")
     by_graph = F.when(distrusted, BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", by_graph))
 

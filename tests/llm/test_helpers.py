@@ -3,10 +3,13 @@
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.llm import batches, joins
+from fleetloom.llm.quality import QualityClassifier, score_quality
 from fleetloom.llm.spans import SPANS, pattern_spans, replace_spans
+from fleetloom.llm.url_filter import judge_urls
 from fleetloom.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, column, documents, jumbles
 from tests.support import rows_of
@@ -48,6 +51,21 @@ def test_a_large_lookup_spreads_its_hot_key(spark, monkeypatch, settings):
     assert len({task for key, _, task in found if key == 0}) == 8
 
 
+@pytest.mark.parametrize("operator", ["urls", "quality"])
+def test_a_heap_of_copies_on_one_site_is_spread_too(spark, settings, operator):
+    copy = {"url": "http://a.example/", "html": "", "text": "the same"}
+    rows = spark.range(0, 1600, 1, 16).withColumns({k: F.lit(v) for k, v in copy.items()})
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(plain):
+        rows = rows.drop("id").checkpoint()
+        if operator == "urls":
+            result = judge_urls(rows, [])
+        else:
+            result = score_quality(rows, QualityClassifier((), 0.0, 0.5), host="url", path="html")
+        tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 1600 and max(map(tasks.count, set(tasks))) <= 600
+
+
 def test_matches_are_located_in_code_points(spark):
     texts = ODD_TEXTS + jumbles(["a", "b", "😀", "é", "\n"], 50, 60)
     found = documents(spark, texts).withColumn("spans", pattern_spans(F.col("text"), "k", "ab*"))
