@@ -2,10 +2,13 @@
 
 The normalised word n-grams of the benchmark are broadcast as a hash set. Each task hashes every
 window of its documents, looks it up, and verifies a hit word by word. No document is shuffled.
+
+A benchmark too large for one broadcast is applied in parts. A Bloom filter of all its windows first
+clears the documents that have none of them, so only the suspects are saved and scanned per part.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,17 @@ from fleetloom.llm.batches import extend, ranges
 from fleetloom.llm.joins import unused_name
 from fleetloom.llm.spans import SPANS, replace_spans
 from fleetloom.llm.words import Words
-from fleetloom.sources.scratch import materialise
+from fleetloom.sources.scratch import materialise, tidy
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 # The most benchmark text in one broadcast. Its index is about ten times as large.
 BROADCAST_TEXT_BYTES = 8 << 20
+# The Bloom filter is as large as the benchmark's text, up to this. A crowded one clears less.
+FILTER_BYTES = 128 << 20
 
+_FILTER_HASHES = 10
+_FINDINGS = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
 
@@ -43,7 +50,7 @@ def find_contamination(
     ``window_words`` consecutive words of an item of ``benchmark`` (item_id, text), or the whole of
     a shorter item. A document's word is hit if it lies in an occurrence of a window. ``item_ids``
     are the distinct items with such a window, as sorted strings. A benchmark larger than
-    ``broadcast_bytes`` is applied in several passes, with the same result.
+    ``broadcast_bytes`` is applied in parts, with the same result.
 
     A null or empty text has no words, on either side. An item with a null id hits but is not
     listed. Repeated documents get the same result, repeated items count once, an empty benchmark
@@ -51,16 +58,28 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    passes = max(math.ceil((size or 0) / broadcast_bytes), 1)
-    added = f"{into} struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS}>"
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(part, window_words))
-        docs = extend(docs, [text, into] if number else [text], added, _scanner(index))
-        if number + 1 < passes:
-            docs = materialise(docs)
+    count, added = math.ceil((size or 0) / broadcast_bytes), f"{into} {_FINDINGS}"
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    if count <= 1:
+        index = broadcast(_index(items.toArrow(), window_words))
+        return extend(docs, [text], added, _applying(_scan, index))
+
+    items = materialise(items)
+    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
+    windows = _WindowFilter(min(size, FILTER_BYTES))
+    for part in parts:
+        windows.add(part.toArrow()["text"].combine_chunks(), window_words)
+    screened = extend(docs, [text], added, _applying(_WindowFilter.cleared, broadcast(windows)))
+
+    @tidy
+    def scanned(suspects: DataFrame) -> DataFrame:
+        for part in parts:
+            index = broadcast(_index(part.toArrow(), window_words))
+            suspects = materialise(extend(suspects, [text, into], added, _applying(_scan, index)))
             index.destroy()
-    return docs
+        return suspects
+
+    return screened.where(F.isnotnull(into)).union(scanned(screened.where(F.isnull(into))))
 
 
 def is_contaminated(found: Column, min_hit_percent: float = MIN_HIT_PERCENT) -> Column:
@@ -87,15 +106,55 @@ def cut_contamination(
     return scanned.withColumn(text, cut).drop(found)
 
 
+def _item_windows(words: Words, window_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width that the items' windows have, and the first words of those windows."""
+    widths = np.minimum(words.counts, window_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = np.flatnonzero(widths == width)
+        yield width, ranges(words.firsts[chosen], words.counts[chosen] - width + 1)
+
+
+class _WindowFilter:
+    """A Bloom filter of benchmark windows. It may suspect a clean text, but clears no other."""
+
+    def __init__(self, size_bytes: int):
+        self._bytes, self._widths = np.zeros(size_bytes, np.uint8), set()
+
+    def _bits(self, hashes: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the mask of one of each hash's bits."""
+        places = (hashes + turn * (hashes >> 32 | 1)) % (8 * len(self._bytes))
+        return places >> 3, (1 << (places & 7)).astype(np.uint8)
+
+    def add(self, items: pa.Array, window_words: int) -> None:
+        """Enter all windows of the items' texts."""
+        words = Words(items, _SEPARATORS)
+        for width, starts in _item_windows(words, window_words):
+            self._widths.add(width)
+            hashes = words.range_hashes(starts, starts + width)
+            for turn in range(_FILTER_HASHES):
+                np.bitwise_or.at(self._bytes, *self._bits(hashes, turn))
+
+    def cleared(self, texts: pa.Array) -> list[tuple | None]:
+        """The result for each text that cannot be hit, and null for a suspect."""
+        words, suspect = Words(texts, _SEPARATORS), np.zeros(len(texts), bool)
+        for width in self._widths:
+            hashes = words.window_hashes(width)
+            starts = np.flatnonzero(words.owners[: len(hashes)] == words.owners[width - 1 :])
+            for turn in range(_FILTER_HASHES):
+                places, masks = self._bits(hashes[starts], turn)
+                starts = starts[self._bytes[places] & masks > 0]
+            suspect[words.owners[starts]] = True
+        counts = words.counts.tolist()
+        return [None if doubt else (count, 0, [], []) for doubt, count in zip(suspect, counts)]
+
+
 def _index(items: pa.Table, window_words: int) -> dict:
     """The benchmark's words and ids, and per width its distinct windows in order of their hash."""
     words = Words(items["text"].combine_chunks(), _SEPARATORS)
     spellings = words.spellings()
     numbers = spellings.dictionary_encode().indices.to_numpy()
-    widths, tables = np.minimum(words.counts, window_words), {}
-    for width in np.unique(widths[widths > 0]).tolist():
-        chosen = np.flatnonzero(widths == width)
-        starts = ranges(words.firsts[chosen], words.counts[chosen] - width + 1)
+    tables = {}
+    for width, starts in _item_windows(words, window_words):
         content = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
         hashes = words.range_hashes(starts, starts + width)
         order = np.lexsort((*content.T, hashes))
@@ -129,12 +188,12 @@ def _occurrences(words: Words, index: dict, width: int) -> tuple[np.ndarray, np.
     return starts, windows
 
 
-def _scanner(index: Broadcast) -> Callable[[], Callable]:
-    return lambda: lambda *columns: [_scan(index.value, *columns)]
+def _applying(scan: Callable, shared: Broadcast) -> Callable[[], Callable]:
+    return lambda: lambda *columns: [scan(shared.value, *columns)]
 
 
 def _scan(index: dict, texts: pa.Array, earlier: pa.Array | None = None) -> list[tuple]:
-    """The result for each text, united with that of earlier passes."""
+    """The result for each text, united with that of earlier parts of the benchmark."""
     words = Words(texts, _SEPARATORS)
     hit, items = np.zeros(len(words), bool), [set() for _ in texts]
     for width, table in index["tables"].items():

@@ -5,10 +5,11 @@ import re
 import numpy as np
 import pytest
 
-from fleetloom.llm import words
+from fleetloom.llm import decontamination, words
 from fleetloom.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from fleetloom.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
-from tests.llm.corpus import LOWER, ODD_TEXTS, column, documents, jumbles, run_sql
+from fleetloom.sources.scratch import materialise
+from tests.llm.corpus import LOWER, ODD_TEXTS, column, documents, invented_words, jumbles, run_sql
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -48,6 +49,28 @@ def test_hits_equal_a_direct_search(spark, monkeypatch, variant):
     assert [row[:3] for row in column(found, "contamination")] == expected
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_benchmark_in_parts_saves_only_the_suspects(spark, monkeypatch, crowded):
+    items = [" ".join(invented_words(40, seed)) for seed in range(30)]
+    clean = [" ".join(invented_words(60, seed)) for seed in range(100, 400)]
+    docs = documents(spark, [*ODD_TEXTS, *clean, items[3], f"{clean[0]} {' '.join(items)}"])
+    benchmark, saved = spark.createDataFrame(list(enumerate(items)), ITEMS), []
+
+    def counting(rows):
+        rows = materialise(rows)
+        saved.append(rows.count() if "doc_id" in rows.columns else 0)
+        return rows
+
+    monkeypatch.setattr(decontamination, "materialise", counting)
+    if crowded:
+        monkeypatch.setattr(decontamination, "FILTER_BYTES", 1)
+    in_parts = find_contamination(docs, benchmark, broadcast_bytes=3_000)
+    at_once = find_contamination(docs, benchmark)
+    assert column(in_parts, "contamination") == column(at_once, "contamination")
+    assert max(saved) == (302 if crowded else 2)
+    assert find_contamination(docs.limit(0), benchmark, broadcast_bytes=5_000).isEmpty()
+
+
 def test_documents_go_at_a_twentieth_or_lose_their_spans(spark):
     benchmark = spark.createDataFrame([(1, "Who is there?")], ITEMS)
     texts = [None, "", "😀 who, IS there! " + "x " * 56, "who is there " + "x " * 58, "x " * 500_000]
