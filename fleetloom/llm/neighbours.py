@@ -46,7 +46,8 @@ def nearest_neighbours(
     Both tables have an integer key and a vector. The score is the inner product in double
     precision, ties go to the smaller key, and a query never finds the row with its own key. The
     index is tuned until it finds ``target_recall`` of the true neighbours of ``sample_queries``
-    queries, picked by hash. A query that finds fewer than ``k`` is answered exhaustively.
+    queries, picked by hash. Of the ``tables`` it uses as many as shuffle the fewest rows. A query
+    that finds fewer than ``k`` is answered exhaustively.
 
     Rows take no part if their key or vector is null, or the vector is empty, zero or holds a null
     or non-finite component. A shorter vector is padded with zeros. Repeated rows count once, other
@@ -64,8 +65,13 @@ def nearest_neighbours(
     index = exhaustive
     if len(pairs):
         examples = (_matrix(column, index.dimension) for column in pairs.columns)
-        buckets = size / _ROWS_PER_BUCKET
-        index = tuned(replace(index, tables=tables), *examples, buckets, target_recall)
+        buckets, asking = size / _ROWS_PER_BUCKET, asked.count()
+        _, cells = _layout(size, index.dimension, block_values)
+
+        def shuffled(probes: int) -> int:
+            return size + asking * min(probes, cells)
+
+        index = tuned(replace(index, tables=tables), *examples, buckets, target_recall, shuffled)
 
     found = materialise(_search(stored, asked, k, index, size, block_values))
     complete = found.where(F.col("rank") == k).select("query_id")
@@ -132,12 +138,17 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
+def _layout(size: int, dimension: int, block_values: int) -> tuple[int, int]:
+    """The rows of a block, and the cells of a table, which average at most half a block."""
+    block_rows = max(block_values // dimension, 1)
+    return block_rows, max(math.ceil(2 * size / block_rows), _MIN_CELLS_PER_TABLE)
+
+
 def _search(
     stored: DataFrame, asked: DataFrame, k: int, index: StableHashing, size: int, block_values: int
 ) -> DataFrame:
     """Each query's best ``k`` (query_id, rank, id, score) among the buckets that it probes."""
-    block_rows = max(block_values // index.dimension, 1)
-    cells = max(math.ceil(2 * size / block_rows), _MIN_CELLS_PER_TABLE)
+    block_rows, cells = _layout(size, index.dimension, block_values)
     rows = _placed(stored, index, cells, False).union(_placed(asked, index, cells, True))
     is_query = F.col("is_query")
     layout = materialise(

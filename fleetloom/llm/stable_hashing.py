@@ -9,6 +9,7 @@ estimated chance of success (Lv et al., "Multi-Probe LSH", 2007).
 
 import heapq
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,11 +31,12 @@ class StableHashing:
 
     def _positions(self, lifted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's position along each line, in widths, and each line's factor in a key."""
-        random = np.random.default_rng(self.seed)
+        # Separate streams, drawn table by table, so a table is the same however many follow it.
+        directions, offsets, factors = np.random.default_rng(self.seed).spawn(3)
         shape = self.tables, self.hashes
-        lines = random.standard_normal((self.dimension + 1, math.prod(shape)))
-        positions = (lifted @ lines).reshape(len(lifted), *shape) / self.width
-        return positions + random.random(shape), random.integers(-(2**63), 2**63, shape) | 1
+        lines = directions.standard_normal((math.prod(shape), self.dimension + 1))
+        positions = (lifted @ lines.T).reshape(len(lifted), *shape) / self.width
+        return positions + offsets.random(shape), factors.integers(-(2**63), 2**63, shape) | 1
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each stored vector's bucket, by vector and table."""
@@ -79,12 +81,19 @@ def perturbations(hashes: int, count: int) -> np.ndarray:
 
 
 def tuned(
-    index: StableHashing, queries: np.ndarray, nearest: np.ndarray, buckets: float, recall: float
+    index: StableHashing,
+    queries: np.ndarray,
+    nearest: np.ndarray,
+    buckets: float,
+    recall: float,
+    table_cost: Callable[[int], float] = float,
 ) -> StableHashing:
     """Settings under which ``recall`` of the pairs of a query and a true neighbour meet.
 
     The width follows the distance to the neighbours. The hashes are as many as make about
-    ``buckets`` buckets, or fewer if ``MAX_PROBES`` would not do, and the probes as few as suffice.
+    ``buckets`` buckets, or fewer if ``MAX_PROBES`` would not do. Probes then stand in for tables,
+    of which ``index`` has the most allowed, as far as that lowers the total of ``table_cost``:
+    what one table costs with a given number of probes.
     """
     cosines = (queries * nearest).sum(axis=1) / np.linalg.norm(queries, axis=1) / index.max_norm
     width = 2.5 * math.sqrt(max(2 - 2 * np.quantile(cosines, 0.25), 1e-4))
@@ -92,12 +101,17 @@ def tuned(
     ratio = width / 2
     agree = math.erf(ratio) - (1 - math.exp(-(ratio**2))) / (ratio * math.sqrt(math.pi))
     most = min(max(round(math.log(max(buckets, 1)) / -math.log(agree)), 2), MAX_HASHES)
+    distinct, which = np.unique(queries, axis=0, return_inverse=True)
     for hashes in range(most, 0, -1):
         trial = replace(index, hashes=hashes, width=width, probes=MAX_PROBES)
-        distinct, which = np.unique(queries, axis=0, return_inverse=True)
         probed, homes = trial.probed(distinct), trial.buckets(nearest)
-        met = np.array([(probed[q] == home[:, None]).any(axis=0) for q, home in zip(which, homes)])
-        reached = np.maximum.accumulate(met, axis=1).mean(axis=0) >= recall
-        if reached.any():
-            return replace(trial, probes=int(reached.argmax()) + 1)
+        met = np.array([probed[q] == home[:, None] for q, home in zip(which, homes)])
+        shares = np.maximum.accumulate(np.maximum.accumulate(met, axis=1), axis=2).mean(axis=0)
+        sufficient = [
+            replace(trial, tables=tables, probes=int(reached.argmax()) + 1)
+            for tables, reached in enumerate(shares >= recall, 1)
+            if reached.any()
+        ]
+        if sufficient:
+            return min(sufficient, key=lambda one: one.tables * table_cost(one.probes))
     return replace(index, tables=1, hashes=0, probes=1)

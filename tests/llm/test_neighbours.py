@@ -58,6 +58,20 @@ def test_a_query_meets_few_of_the_clustered_vectors():
     assert np.mean([np.isin(homes, keys).any(axis=1).mean() for keys in probed]) < 0.1
 
 
+def test_probes_replace_tables_where_tables_cost_more():
+    matrix = _clustered(10_000, 4)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-matrix[:400] @ matrix.T)[:, 1:11]
+    examples = np.repeat(matrix[:200], 10, axis=0), matrix[nearest[:200].ravel()]
+    largest = StableHashing(24, 1.0, tables=12)
+    few_probes = tuned(largest, *examples, 5_000, 0.95)
+    few_tables = tuned(largest, *examples, 5_000, 0.95, lambda probes: 1_000 + probes)
+    assert few_tables.tables < few_probes.tables and few_tables.probes > few_probes.probes
+    homes, probed = few_tables.buckets(matrix), few_tables.probed(matrix[200:400])
+    held_out = [np.isin(homes[rows], keys).any(axis=1) for rows, keys in zip(nearest[200:], probed)]
+    assert np.mean(held_out) >= 0.9
+
+
 def test_probes_start_at_home_and_cover_each_neighbouring_bucket_once():
     sets = perturbations(3, 100)
     assert sets[:3].tolist() == [[0] * 6, [1, 0, 0, 0, 0, 0], [0, 1, 0, 0, 0, 0]]
