@@ -110,7 +110,9 @@ def _prepared(
     """The saved vectors and queries, the index of an exhaustive search, and the vectors' number."""
     # Ties go to the smaller key, so of equal vectors only the first k + 1 can be in any answer.
     # Spark applies this limit before the shuffle too, which shrinks a heap of copies in each task.
-    among_copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    # The hash comes first, so that sorting compares whole vectors only among copies.
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector")
+    among_copies = F.dense_rank().over(copies.orderBy("id"))
     stored = _usable(vectors, key, vector).withColumn("copy", among_copies)
     stored = materialise(stored.where(F.col("copy") <= k + 1).drop("copy"))
     asked = materialise(_usable(queries, key, vector))
