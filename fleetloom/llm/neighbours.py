@@ -4,10 +4,12 @@ Every vector is stored in one bucket of each hash table, and buckets are dealt i
 travels to each cell in which it probes a bucket, is scored exactly against those buckets' vectors
 and leaves only its best. A crowded cell is cut into blocks of vectors and of queries, so no task
 is large and no candidate is lost. The tables' results are merged by their exact scores.
+
+The vectors are shuffled once per hash table. Finding copies and tuning shuffle only narrow rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -26,6 +28,7 @@ BLOCK_VALUES = 1 << 21
 _MIN_CELLS_PER_TABLE = 4
 _ROWS_PER_BUCKET = 256
 _PLACED_ROWS = 1_000
+_SCORED = "query_id long, id long, score double"
 
 
 @tidy
@@ -50,12 +53,13 @@ def nearest_neighbours(
     that finds fewer than ``k`` is answered exhaustively.
 
     Rows take no part if their key or vector is null, or the vector is empty, zero or holds a null
-    or non-finite component. A shorter vector is padded with zeros. Repeated rows count once, other
-    columns are ignored, and an empty table on either side gives an empty result.
+    or non-finite component. A shorter vector is padded with zeros. A repeated key counts once,
+    with the vector that sorts first. Other columns are ignored, and an empty table on either side
+    gives an empty result.
     """
     stored, asked, exhaustive, size = _prepared(vectors, queries, k, key, vector)
     sample = materialise(asked.orderBy(F.xxhash64("id"), "id").limit(sample_queries))
-    truth = _search(stored, sample, k, exhaustive, size, block_values)
+    truth = _scan(stored, sample.toArrow(), k, exhaustive.dimension)
     pairs = (
         stored.join(F.broadcast(truth), "id")
         .join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
@@ -109,12 +113,7 @@ def _prepared(
 ) -> tuple[DataFrame, DataFrame, StableHashing, int]:
     """The saved vectors and queries, the index of an exhaustive search, and the vectors' number."""
     # Ties go to the smaller key, so of equal vectors only the first k + 1 can be in any answer.
-    # Spark applies this limit before the shuffle too, which shrinks a heap of copies in each task.
-    # The hash comes first, so that sorting compares whole vectors only among copies.
-    copies = Window.partitionBy(F.xxhash64("vector"), "vector")
-    among_copies = F.dense_rank().over(copies.orderBy("id"))
-    stored = _usable(vectors, key, vector).withColumn("copy", among_copies)
-    stored = materialise(stored.where(F.col("copy") <= k + 1).drop("copy"))
+    stored = materialise(_first_copies(_usable(vectors, key, vector), k + 1))
     asked = materialise(_usable(queries, key, vector))
     length = F.max(F.size("vector"))
     size, longest, max_norm = stored.agg(F.count("*"), length, F.max(_norm("vector"))).first()
@@ -130,7 +129,28 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("vector", lambda value: value != 0)
-    return rows.where(F.isnotnull("id") & finite & nonzero).dropDuplicates(["id"])
+    usable = rows.where(F.isnotnull("id") & finite & nonzero)
+    repeated = rows.select("id").dropna().groupBy("id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return usable
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of the rows with one vector, known by a 128-bit fingerprint, the ``count`` smallest ids."""
+    halves = {"high": F.xxhash64("vector"), "low": F.xxhash64(F.lit(1), "vector")}
+    rows, fingerprint = rows.withColumns(halves), list(halves)
+    sizes = rows.groupBy(*fingerprint).agg(F.count("*").alias("copies"))
+    heaps = materialise(sizes.where(F.col("copies") > count))
+    if not heaps.isEmpty():
+        members = lookup(rows.drop("vector"), heaps, fingerprint, weight="copies", spread_by="id")
+        # Spark applies this limit before the shuffle too, which shrinks a heap in each task.
+        place = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("id"))
+        lasts = members.dropna().withColumn("place", place).where(F.col("place") == count)
+        lasts = materialise(lasts.select(*fingerprint, "copies", F.col("id").alias("last")))
+        rows = lookup(rows, lasts, fingerprint, weight="copies", spread_by="id")
+        rows = rows.where(F.col("id") <= F.coalesce("last", "id"))
+    return rows.select("id", "vector")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -174,11 +194,28 @@ def _search(
         .select(*tile, "is_query", "id", "vector", "buckets")
         .repartition(shuffle_partitions(stored.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(
-            lambda table: _best_in_tile(table, k, index.dimension),
-            "query_id long, id long, score double",
-        )
+        .applyInArrow(lambda table: _best_in_tile(table, k, index.dimension), _SCORED)
     )
+    return _ranked(best, k)
+
+
+def _scan(stored: DataFrame, few: pa.Table, k: int, dimension: int) -> DataFrame:
+    """The exact best ``k`` of a bounded number of queries, which go to where the vectors are."""
+    shared = stored.sparkSession.sparkContext.broadcast(few)
+    visitors, step = np.arange(len(few)), max(BLOCK_VALUES // 2 // max(len(few), dimension), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                block = pa.table(batch.slice(first, step))
+                everyone = [(visitors, np.arange(len(block)))]
+                yield from _best(shared.value, block, everyone, k, dimension).to_batches()
+
+    return _ranked(stored.mapInArrow(run, _SCORED), k)
+
+
+def _ranked(best: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` distinct rows by falling score, with their ``rank``."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = best.select("query_id", rank.alias("rank"), "id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
@@ -213,6 +250,13 @@ def _placed(rows: DataFrame, index: StableHashing, cells: int, is_query: bool) -
 def _best_in_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
     """Per query of a tile, its ``k`` best vectors among those that share a bucket with it."""
     asked, stored = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+    return _best(asked, stored, _meetings(asked["buckets"], stored["buckets"]), k, dimension)
+
+
+def _best(
+    asked: pa.Table, stored: pa.Table, meetings: Iterable[tuple], k: int, dimension: int
+) -> pa.Table:
+    """Per query its ``k`` best among the vectors that it meets. A meeting names rows of both."""
     queries, vectors = _matrix(asked["vector"], dimension), _matrix(stored["vector"], dimension)
     query_ids, ids = asked["id"].to_numpy(), stored["id"].to_numpy()
     # Matrix products round in no fixed order, so they only make a shortlist, with this much slack.
@@ -231,7 +275,7 @@ def _best_in_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
         order = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) < k]
         return q[order], v[order], scores[order]
 
-    for visitors, residents in _meetings(asked["buckets"], stored["buckets"]):
+    for visitors, residents in meetings:
         rough = queries[visitors] @ vectors[residents].T
         if len(residents) > k:
             lowest = np.partition(rough, -k - 1, axis=1)[:, -k - 1] - slack[visitors]

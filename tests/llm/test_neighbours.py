@@ -89,6 +89,27 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0), 20).isEmpty()
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_copies_and_repeated_keys_with_and_without_broadcasts(spark, settings, threshold):
+    heap = [(key, [1.0, 1.0]) for key in range(1, 60)]
+    rows = [*heap, *heap[:2] * 30, (70, [9.0, 0.0]), (70, [0.5, 0.0])]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = nearest_neighbours(vectors, vectors.where("vec_id in (2, 40, 70)"), 3)
+    answers = [(2, [1, 3, 4], 2.0), (40, [1, 2, 3], 2.0), (70, [1, 2, 3], 0.5)]
+    assert rows_of(found) == [
+        (query, rank, key, score)
+        for query, keys, score in answers
+        for rank, key in enumerate(keys, 1)
+    ]
+
+
+def test_either_side_may_be_empty(spark):
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], VECTORS)
+    assert nearest_neighbours(vectors, vectors.limit(0), 3).isEmpty()
+    assert nearest_neighbours(vectors.limit(0), vectors, 3).isEmpty()
+
+
 def test_the_job_reaches_its_recall(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     exact = _brute_force(np.array([row["embedding"] for row in rows]), 20)
