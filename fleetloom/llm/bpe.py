@@ -3,7 +3,8 @@
 The file is in the JSON format of the ``tokenizers`` library, and the ids equal that library's.
 It is used only to apply the file's normaliser and word splitter. The merging is done here: a word
 is an array of parts beside an array of the ranks of adjacent pairs, and each step scans for the
-lowest rank, deletes that boundary and refreshes the two ranks next to it.
+lowest rank, deletes that boundary and refreshes the two ranks next to it. Words with equally many
+parts are the rows of one matrix, and take that step together.
 """
 
 import heapq
@@ -11,10 +12,10 @@ import json
 import re
 import struct
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ from fleetloom.llm.batches import as_strings, extend, flat_bytes
 SHORT_WORD = 96
 # How many characters of encoded words a task remembers; an entry costs about 100 more.
 _MEMO_CHARACTERS = 60_000_000
+# How many new words are encoded at once.
+_WORDS_AT_ONCE = 20_000
 # Above every rank, yet small enough for the interpreter to compare in one step.
 _NO_MERGE = 1 << 29
 
@@ -36,25 +39,59 @@ class Merges:
 
     def __init__(self, rules: Sequence[tuple[int, int, int]]):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(rules)}
-        self._made = [made for _, _, made in rules]
-
-    def apply(self, parts: list[int]) -> list[int]:
-        """The ids of a word after all merges, lowest rank first and of equal ones the leftmost."""
-        ranks = [self._ranks.get(pair, _NO_MERGE) for pair in pairwise(parts)]
-        merge = self._by_scanning if len(parts) <= SHORT_WORD else self._by_heap
-        return merge(parts, ranks)
-
-    def _by_scanning(self, parts: list[int], ranks: list[int]) -> list[int]:
-        rank_of, made = self._ranks.get, self._made
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = joined = made[lowest]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], joined), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((joined, parts[at + 1]), _NO_MERGE)
-        return parts
+        self._made = np.array([made for _, _, made in rules], np.int32)
+        self._pairs = pd.Index([left << 32 | right for left, right in self._ranks], np.int64)
+        self._pair_ranks = np.array([*self._ranks.values(), _NO_MERGE], np.int32)
+
+    def apply(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """Each word's packed ids after all merges, lowest rank first and of equals the leftmost.
+
+        The words lie one after another in ``ids``, and none is empty.
+        """
+        ids, stops, sizes = ids.astype("<i4"), np.cumsum(lengths), lengths.copy()
+        starts, short = stops - lengths, lengths <= SHORT_WORD
+        ranks = self._ranks_of(ids, np.roll(ids, -1))
+        ranks[stops - 1] = _NO_MERGE
+        sizes[short] = self._by_scanning(ids, ranks, starts[short], lengths[short])
+        for word in np.flatnonzero(~short):
+            own = slice(starts[word], stops[word])
+            merged = self._by_heap(ids[own].tolist(), ranks[own][:-1].tolist())
+            ids[own][: len(merged)], sizes[word] = merged, len(merged)
+        packed, bounds = ids.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+        return [packed[4 * start : 4 * stop] for start, stop in bounds]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pair_ranks[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+    def _by_scanning(
+        self, ids: np.ndarray, first_ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Merge words in place, each towards its start in ``ids``, and return their new lengths.
+
+        Every step narrows the matrices by one column, and the words of that length join them.
+        """
+        sizes, words, widest = lengths.copy(), np.empty(0, int), lengths.max(initial=0)
+        parts = ranks = np.empty((0, widest), np.int32)
+        for width in range(widest, 0, -1):
+            columns, joining = np.arange(width), np.flatnonzero(lengths == width)
+            places, words = starts[joining, None] + columns, np.append(words, joining)
+            parts, ranks = np.vstack([parts, ids[places]]), np.vstack([ranks, first_ranks[places]])
+
+            at = ranks.argmin(axis=1)
+            done = ranks[np.arange(len(words)), at] == _NO_MERGE
+            ids[starts[words[done], None] + columns], sizes[words[done]] = parts[done], width
+
+            staying = ~done[:, None] & (columns != at[:, None] + 1)
+            words, at = words[~done], at[~done]
+            parts, ranks = (old[staying].reshape(len(words), width - 1) for old in (parts, ranks))
+            rows = np.arange(len(words))
+            parts[rows, at], ranks[rows, at] = self._made[ranks[rows, at]], _NO_MERGE
+
+            rows, left = np.append(rows, rows), np.append(at - 1, at)
+            paired = (left >= 0) & (left < width - 2)
+            rows, left = rows[paired], left[paired]
+            ranks[rows, left] = self._ranks_of(parts[rows, left], parts[rows, left + 1])
+        return sizes
 
     def _by_heap(self, parts: list[int], ranks: list[int]) -> list[int]:
         size = len(parts)
@@ -66,7 +103,7 @@ class Merges:
             if ranks[at] != rank:
                 continue
             gone = after[at]
-            parts[at], parts[gone], ranks[gone] = self._made[rank], None, _NO_MERGE
+            parts[at], parts[gone], ranks[gone] = self._made.item(rank), None, _NO_MERGE
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at) if at > 0 else (at,):
                 ranks[left] = self._ranks.get((parts[left], parts[after[left]]), _NO_MERGE)
@@ -75,19 +112,22 @@ class Merges:
         return [part for part in parts if part is not None]
 
 
-class _Memo(dict):
-    """The results of a function of strings, all forgotten whenever they fill their allowance."""
+class _Memo:
+    """The encodings of strings, all forgotten whenever they have filled their allowance."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute, self._used = compute, 0
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]):
+        self._encode_all, self._known, self._used = encode_all, {}, 0
 
-    def __missing__(self, key: str) -> bytes:
-        self._used += len(key) + 100
+    def joined(self, sequences: list[list[str]]) -> list[bytes]:
+        """Per sequence, the encodings of its strings one after another."""
         if self._used > _MEMO_CHARACTERS:
-            self.clear()
-            self._used = len(key)
-        value = self[key] = self._compute(key)
-        return value
+            self._known, self._used = {}, 0
+        new = list(set().union(*sequences).difference(self._known))
+        self._used += sum(map(len, new)) + 100 * len(new)
+        for first in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[first : first + _WORDS_AT_ONCE]
+            self._known.update(zip(some, self._encode_all(some)))
+        return [b"".join(map(self._known.__getitem__, sequence)) for sequence in sequences]
 
 
 def _load(tokenizer_file: str) -> str:
@@ -96,10 +136,12 @@ def _load(tokenizer_file: str) -> str:
     spec = json.loads(source)
     options = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
     flags = "single_word", "lstrip", "rstrip", "normalized"
+    ends = "", spec["model"].get("end_of_word_suffix") or ""
+    single_bytes = {sign + end for sign in ByteLevel.alphabet() for end in ends}
     if (
         spec["model"].get("type") != "BPE"
         or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
-        or not spec["model"]["vocab"].keys() >= set(ByteLevel.alphabet())
+        or not spec["model"]["vocab"].keys() >= single_bytes
         or any(map(spec["model"].get, options))
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
     ):
@@ -112,8 +154,8 @@ def _between_spaces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def _text_encoder(source: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids as little-endian 32-bit integers."""
+def _text_encoder(source: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to the ids of each, as little-endian 32-bit integers."""
     spec = json.loads(source)
     model = spec["model"]
     vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
@@ -123,30 +165,37 @@ def _text_encoder(source: str) -> Callable[[str], bytes]:
     steps = Tokenizer.from_str(json.dumps(spec | no_model))
     normalise = steps.normalizer.normalize_str if steps.normalizer else str
     split = steps.pre_tokenizer.pre_tokenize_str
+    added = {token["content"]: struct.pack("<I", token["id"]) for token in spec["added_tokens"]}
+    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    around_added = re.compile(f"({longest_first or '(?!)'})").split
+    signs = [chr(code) for code in range(ord(max(ByteLevel.alphabet())) + 1)]
     inner_ids, final_ids = (
-        {sign: vocabulary[sign + end] for sign in ByteLevel.alphabet()} for end in ("", suffix)
+        np.array([vocabulary.get(sign + end, 0) for sign in signs]) for end in ("", suffix)
     )
 
-    def encode_word(word: str) -> bytes:
-        ids = merges.apply([*map(inner_ids.__getitem__, word[:-1]), final_ids[word[-1]]])
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_words(new: list[str]) -> list[bytes]:
+        codes = np.frombuffer("".join(new).encode("utf-16-le"), "<u2")
+        ids, lengths = inner_ids[codes], np.fromiter(map(len, new), int)
+        lasts = np.cumsum(lengths) - 1
+        ids[lasts] = final_ids[codes[lasts]]
+        return merges.apply(ids, lengths)
+
+    def encode_chunks(new: list[str]) -> list[bytes]:
+        ordinary = words.joined([[word for word, _ in split(normalise(chunk))] for chunk in new])
+        return list(map(added.get, new, ordinary))
 
     # No word reaches from a visible character over a following space. So texts are cut there into
     # chunks, most of which have been seen before.
-    words = _Memo(encode_word)
-    chunks = _Memo(lambda chunk: b"".join([words[word] for word, _ in split(normalise(chunk))]))
     cut = re.compile(r"(?<=\S)(?= )").split if split(" \n") else _between_spaces
-    added = {token["content"]: struct.pack("<I", token["id"]) for token in spec["added_tokens"]}
-    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
-    around_added = re.compile(f"({longest_first or '(?!)'})").split
 
-    def encode_text(text: str) -> bytes:
-        return b"".join(
-            added[part] if place % 2 else b"".join(map(chunks.__getitem__, cut(part)))
-            for place, part in enumerate(around_added(text))
-        )
+    def chunks_of(text: str) -> list[str]:
+        found = []
+        for place, part in enumerate(around_added(text)):
+            found += [part] if place % 2 else cut(part)
+        return found
 
-    return encode_text
+    words, chunks = _Memo(encode_words), _Memo(encode_chunks)
+    return lambda texts: chunks.joined([chunks_of(text) for text in texts])
 
 
 def _id_lists(ids: pa.Array) -> pa.ListArray:
@@ -171,10 +220,10 @@ def encode(
     source = docs.sparkSession.sparkContext.broadcast(_load(tokenizer_file))
 
     def start() -> Callable[[pa.Array], list]:
-        encode_text = _text_encoder(source.value)
+        encode_texts = _text_encoder(source.value)
 
         def compute(texts: pa.Array) -> list:
-            encoded = [encode_text(one) for one in as_strings(texts)]
+            encoded = encode_texts(as_strings(texts))
             ids = encoded if packed else _id_lists(pa.array(encoded, pa.large_binary()))
             return [ids, [len(one) // 4 for one in encoded]]
 

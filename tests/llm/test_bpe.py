@@ -6,6 +6,7 @@ import os
 import struct
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
@@ -22,6 +23,7 @@ TEXTS = [
     "".join(invented_words(20_000, 1)),
     "a" * 50_001 + " " + "=" * 3_000,
 ]
+SPELLINGS = strategies.text("012", min_size=1)
 
 
 def _file(name):
@@ -55,13 +57,25 @@ def test_odd_ids_and_readable_text(spark):
 
 
 @settings(database=None, deadline=None)
-@given(strategies.lists(strategies.integers(0, 2), min_size=1), strategies.integers(1, 60))
-def test_short_and_long_words_merge_as_one_rule_after_another(piece, repeats):
+@given(strategies.lists(strategies.tuples(SPELLINGS, strategies.integers(1, 60)), min_size=1))
+def test_short_and_long_words_merge_as_one_rule_after_another(pieces):
     rules = [(0, 0, 3), (1, 0, 4), (3, 3, 5), (4, 2, 6), (2, 3, 7), (5, 1, 8)]
-    expected = "".join(map(str, piece * repeats))
+    words = expected = [piece * repeats for piece, repeats in pieces]
     for left, right, made in rules:
-        expected = expected.replace(f"{left}{right}", str(made))
-    assert "".join(map(str, bpe.Merges(rules).apply(piece * repeats))) == expected
+        expected = [word.replace(f"{left}{right}", str(made)) for word in expected]
+    ids, lengths = np.array([*"".join(words)], int), np.array([len(word) for word in words])
+    merged = bpe.Merges(rules).apply(ids, lengths)
+    assert ["".join(map(str, np.frombuffer(word, "<i4"))) for word in merged] == expected
+
+
+def test_forgetting_and_small_batches_change_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_CHARACTERS", 5_000)
+    monkeypatch.setattr(bpe, "_WORDS_AT_ONCE", 7)
+    library, texts = Tokenizer.from_file(default_tokenizer()), jumbles(PIECES, 300, 25)
+    encode_texts = bpe._text_encoder(bpe._load(default_tokenizer()))
+    for text in texts:
+        ids = np.frombuffer(encode_texts([text])[0], "<i4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
