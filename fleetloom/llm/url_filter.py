@@ -52,7 +52,8 @@ def judge_urls(
     The longest rule that fits a URL decides, and of two equally long ones the blocking one.
     Any other URL is blocked if its host's distrust reaches ``min_distrust`` and exceeds its trust.
     A host is a seed if the rules give most of its pages one verdict, or if ``seeds`` (host,
-    verdict), a list of any size, names it.
+    verdict), a list of any size, names it. Scores fall short by at most ``tolerance``, which
+    should be well below ``min_distrust``.
 
     A null URL, or one without ``://``, has an empty host and path, is outside the graph and is
     allowed. A null or empty page has no links. Repeated rows each count and get the same verdict,
@@ -115,7 +116,8 @@ def propagate(
 
     Every seed starts with 1, so a threshold means the same in a graph of any size. In each pass a
     host hands on ``damping`` of what it has just received, split by the links' page counts. The
-    passes end when less than ``tolerance`` of the seeds' total still moves. Each is saved.
+    passes end when all later ones could add at most ``tolerance`` to all scores together, however
+    many seeds there are. Each is saved.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -129,8 +131,7 @@ def propagate(
         .agg(F.max(fresh).alias("fresh"), F.max("degree").alias("degree"))
         .withColumn("score", fresh)
     )
-    moving = seeded = _moving(state)
-    while moving > tolerance * seeded:
+    while _moving(state) * damping / (1 - damping) > tolerance:
         senders = state.where(fresh > 0).drop("score")
         sent = lookup(routes.drop("degree"), senders, node, weight="degree", spread_by="receiver")
         amount = damping * fresh * F.col("share")
@@ -141,7 +142,6 @@ def propagate(
             .groupBy(*node)
             .agg(*(F.sum(name).alias(name) for name in ("fresh", "degree", "score")))
         )
-        moving = _moving(state)
     return state.groupBy("host").agg(
         F.sum(F.when(F.col("verdict") == ALLOW, F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("verdict") == BLOCK, F.col("score")).otherwise(0.0)).alias("distrust"),
@@ -161,4 +161,5 @@ def _routes(links: DataFrame) -> DataFrame:
 
 
 def _moving(state: DataFrame) -> float:
-    return state.agg(F.sum("fresh")).first()[0] or 0.0
+    """What has just arrived at hosts that have a link to hand it on by."""
+    return state.where(F.col("degree") > 0).agg(F.sum("fresh")).first()[0] or 0.0

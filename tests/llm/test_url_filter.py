@@ -62,6 +62,16 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
     assert column(judged, "verdict", "page_id") == [BLOCK] * 3 + [ALLOW] * 4
 
 
+@pytest.mark.parametrize("targets", [(), ("hub.test",)], ids=["unlinked", "linked"])
+def test_unrelated_seeds_change_no_verdict(spark, targets):
+    chain = [_page(0, "h0.test"), *(_page(n, f"h{n}.test", f"h{n - 1}.test") for n in range(1, 5))]
+    unrelated = [_page(n, f"h{n}.org", *targets) for n in range(5, 2005)]
+    rules = [Rule(BLOCK, "h0.test", "/"), Rule(ALLOW, "org", "/")]
+    judged = judge_urls(spark.createDataFrame(chain + unrelated, PAGES), rules).where("page_id < 5")
+    assert column(judged, "verdict", "page_id") == [BLOCK] * 5
+    assert column(judged, "distrust", "page_id") == pytest.approx([0.85**n for n in range(5)])
+
+
 def test_scores_solve_the_page_rank_equations(spark):
     draw, size, damping = random.Random(1), 12, 0.3
     weights = np.zeros((size, size), int)
