@@ -4,12 +4,14 @@ Patterns are written against normalised sentences: lower case, ``license`` with
 space for every run of other characters than letters and digits, so ``2.0`` reads ``2 0``.
 """
 
+from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 # Kinds of terms, from the most to the least restrictive.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_domain")
 
-# A sentence is about licensing only if it holds one of these stems.
+# A sentence that is not a known one is still about licensing if it holds one of these stems.
 LEGAL_STEMS = (
     "licen[cs]|copyright|rights|warrant|liab|permi|distribut|endorse|acknowledg|domain|commons"
     r"|(?:released|available|published|provided)\W{1,9}under"
@@ -77,6 +79,13 @@ def _notices() -> list[tuple[str, str, str]]:
     return notices
 
 
+def any_of(forms: Iterable[str]) -> str:
+    """A pattern for any of the forms, in order. Notices are tried only where their opening fits."""
+    guards = {pattern: f"(?={_UNDER})" for _, _, pattern in _notices()}
+    runs = groupby(forms, lambda form: guards.get(form, ""))
+    return "|".join(f"{guard}(?:{'|'.join(run)})" for guard, run in runs)
+
+
 # Known sentences by identifier. Of two that match at the same place, the earlier one counts.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",

@@ -1,8 +1,8 @@
 """Recognise licences from their sentences (German, Manabe and Inoue, 2010).
 
-A text is cut into sentences. Those about licensing are normalised and mapped to the identifiers of
-known sentences, and the sequence of identifiers is matched against ordered rules. Everything runs
-in Spark's built-in functions, row by row, without a shuffle.
+A text is cut into sentences. They are normalised and mapped to the identifiers of known sentences,
+and the sequence of identifiers is matched against ordered rules. Everything runs in Spark's
+built-in functions, row by row, without a shuffle.
 """
 
 import re
@@ -11,7 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
+from fleetloom.llm.license_rules import (
+    CATEGORIES,
+    LEGAL_STEMS,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+    any_of,
+)
 from fleetloom.llm.spans import let
 
 UNKNOWN = "unknown"
@@ -60,8 +67,8 @@ def _normalised(sentence: Column) -> Column:
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_stems: str) -> Column:
     """Notices often lack full stops, so one stretch of text may hold several known sentences."""
-    legal = f"(?i){legal_stems}"
-    any_known = rf"\b(?:{'|'.join(sentences.values())})\b"
+    legal, nothing = f"(?i){legal_stems}", F.array().cast("array<string>")
+    any_known = rf"\b(?:{any_of(sentences.values())})\b"
 
     def identifier(wording: Column) -> Column:
         fits = [F.when(wording.rlike(f"^(?:{form})$"), name) for name, form in sentences.items()]
@@ -69,14 +76,13 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str], legal_stems: str)
 
     def identifiers(sentence: Column) -> Column:
         known = F.regexp_extract_all(_normalised(sentence), F.lit(any_known), 0)
+        by_stems = F.when(sentence.rlike(legal), F.lit([UNKNOWN])).otherwise(nothing)
         return let(
             F.transform(known, identifier),
-            lambda names: F.when(F.size(names) > 0, names).otherwise(F.lit([UNKNOWN])),
+            lambda names: F.when(F.size(names) > 0, names).otherwise(by_stems),
         )
 
-    about_licensing = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal))
-    found = F.flatten(F.transform(about_licensing, identifiers))
-    return F.when(text.rlike(legal), found).otherwise(F.array().cast("array<string>"))
+    return F.coalesce(F.flatten(F.transform(F.split(text, _SENTENCE_END), identifiers)), nothing)
 
 
 def _matched(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:

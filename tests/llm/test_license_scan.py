@@ -1,5 +1,6 @@
 """Licence notices and texts, and what must not be taken for one."""
 
+import random
 import re
 
 from fleetloom.llm.license_rules import RULES, SENTENCES
@@ -36,6 +37,11 @@ CASES = [
     ("Available under CC BY 4.0. Licensed under GPLv3.", ["CC-BY-4.0", "GPL-3.0"], "copyleft"),
     ("Released under MIT\nReleased under the MIT License", ["MIT"], "permissive"),
     ("This is released under the GPL.", ["GPL"], "copyleft"),
+    ("This code is governed by the GPL v3.", ["GPL-3.0"], "copyleft"),
+    ("Content subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("You may modify it under the terms of the GNU GPL.", ["GPL"], "copyleft"),
+    ("Like it or not. Modify it under the GPL.", ["GPL"], "copyleft"),
+    ("Prices are subject to change. The town is governed by a council.", [], "none"),
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("Released under the ISC license. All rights reserved.", ["ISC"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
@@ -54,6 +60,27 @@ def test_sequences_of_sentences_name_licences(spark):
     assert column(found, "license_sentences")[0] == opening
 
 
+def _wording(form, draw):
+    """A made-up text that fits the pattern, with each of its choices drawn at random."""
+
+    def choose(group):
+        return draw.choice(group[1].split("|") + [""] * len(group[2]))
+
+    text = re.sub(r"\(\?<!.*?\)|\.\{0,\d+\}", "", f"(?:{form})")
+    text = re.sub(r"\[(\d).*?\](?:\{(\d)\})?", lambda digit: digit[1] * int(digit[2] or 1), text)
+    text, groups = re.sub(r"([\w ])\?", r"(?:\1)?", text), 1
+    while groups:
+        text, groups = re.subn(r"\(\?:([^()]*)\)(\??)", choose, text)
+    return text
+
+
+def test_every_known_sentence_is_found_on_its_own(spark):
+    draw = random.Random(1)
+    names = {_wording(form, draw): [name] for name, form in SENTENCES.items() for _ in range(40)}
+    found = find_licenses(documents(spark, names))
+    assert column(found, "license_sentences") == list(names.values())
+
+
 def test_rules_use_only_known_sentences():
     assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} <= set(SENTENCES)
 
