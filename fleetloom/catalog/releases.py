@@ -1,12 +1,13 @@
 """Releases of a view folder whose texts run on the fleet tables: deploying and comparing them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.catalog.reading import Name, open_views
+from fleetloom.catalog.batches import Views, view_batches
+from fleetloom.catalog.reading import Name
 from fleetloom.catalog.store import Catalog
 from fleetloom.catalog.sync import synchronise
 from fleetloom.operators.joins import row_differences
@@ -15,7 +16,6 @@ from fleetloom.sources.schemas import DATASETS, OBJECTS, RELEASES, SCHEMAS
 from fleetloom.sources.scratch import materialise, new_folder
 from fleetloom.sources.tables import read_table
 from fleetloom.views.folder import VIEW_KEY, wanted_views
-from fleetloom.views.references import OBJECT, is_view
 
 # Views are evaluated this many to a plan: enough to share the work beneath them, and no more.
 _VIEWS_PER_PLAN = 64
@@ -33,15 +33,20 @@ def _source_objects(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(tables, SCHEMAS[OBJECTS]).coalesce(1)
 
 
-def _all_views(objects: DataFrame, data_dir: str, project: str) -> dict[Name, DataFrame | None]:
-    """Each view of the project, by dataset and name, over the fleet tables; None if unreadable."""
+def _report_views(
+    report: Callable[..., DataFrame], catalogs: Sequence[DataFrame], data_dir: str, project: str
+) -> DataFrame:
+    """A report on all views over the fleet tables. Each batch's part is saved before the next."""
+    spark = catalogs[0].sparkSession
 
     def open_table(_project: str, _dataset: str, name: str) -> DataFrame:
-        return read_table(objects.sparkSession, data_dir, SOURCE_TABLES[name])
+        return read_table(spark, data_dir, SOURCE_TABLES[name])
 
-    own = objects.where(is_view() & (F.col("project") == project)).select(*OBJECT)
-    views = open_views(objects, list(map(tuple, own.collect())), open_table)
-    return {name[1:]: view if isinstance(view, DataFrame) else None for name, view in views.items()}
+    folder = new_folder(spark, "view-report")
+    for batch in view_batches(catalogs, project, open_table, _VIEWS_PER_PLAN):
+        rows = report(spark, *batch)
+        rows.write.parquet(folder, "append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _cells(spark: SparkSession, views: Sequence[tuple[Name, DataFrame]]) -> DataFrame:
@@ -52,11 +57,7 @@ def _cells(spark: SparkSession, views: Sequence[tuple[Name, DataFrame]]) -> Data
         cells = F.array(*(F.col(column).cast("string") for column in numbered.columns))
         parts.append(numbered.select(*map(F.lit, name), cells.cast("array<string>")))
     nothing = spark.createDataFrame([], "dataset string, view_name string, cells array<string>")
-    plans = [
-        reduce(DataFrame.union, parts[first : first + _VIEWS_PER_PLAN], nothing.limit(0))
-        for first in range(0, max(len(parts), 1), _VIEWS_PER_PLAN)
-    ]
-    return reduce(DataFrame.union, map(materialise, plans[1:]), plans[0])
+    return reduce(DataFrame.union, parts, nothing.limit(0))
 
 
 def catalog_sync_serve(
@@ -77,8 +78,10 @@ def catalog_sync_serve(
         catalog.objects.replace(_source_objects(spark), "sources")
     for files in _releases(spark, data_dir):
         synchronise(catalog, files)
+    return _report_views(_served, [catalog.objects.read()], data_dir, project)
+
 
-    views = _all_views(catalog.objects.read(), data_dir, project)
+def _served(spark: SparkSession, views: Views) -> DataFrame:
     headings = [
         (*name, "unreadable", None) if view is None else (*name, "header", "\t".join(view.columns))
         for name, view in views.items()
@@ -107,13 +110,17 @@ def release_data_diff(spark: SparkSession, data_dir: str, project: str = PROJECT
 
     It is compared with the release before it, on the same tables. Nothing is deployed.
     """
+    sources = _source_objects(spark).drop("modified_at")
 
-    def views_of(files: DataFrame) -> dict[Name, DataFrame | None]:
+    def objects_of(files: DataFrame) -> DataFrame:
         wanted = wanted_views(files).select(F.lit(project), *VIEW_KEY, F.lit("VIEW"), "sql_text")
-        objects = _source_objects(spark).drop("modified_at").union(wanted)
-        return _all_views(materialise(objects), data_dir, project)
+        return materialise(sources.union(wanted))
+
+    catalogs = [sources, sources, *map(objects_of, _releases(spark, data_dir)[-2:])][-2:]
+    return _report_views(_changes, catalogs, data_dir, project)
+
 
-    before, after = [{}, {}, *map(views_of, _releases(spark, data_dir)[-2:])][-2:]
+def _changes(spark: SparkSession, before: Views, after: Views) -> DataFrame:
     known = {name: _outcome_without_rows(before, after, name) for name in before | after}
     # Views that are not comparable, or that resolve to the same plan, are only counted.
     compared = {

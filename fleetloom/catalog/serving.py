@@ -33,7 +33,7 @@ def _outside_objects(objects: DataFrame, project: str) -> DataFrame:
     return objects.where(~is_view() | (F.col("project") != project))
 
 
-def _inputs(views: DataFrame, objects: DataFrame) -> DataFrame:
+def view_inputs(views: DataFrame, objects: DataFrame) -> DataFrame:
     """Per view (``src``) its known ``inputs``, and whether it ``lacks_input``."""
     known = objects.select(node(OBJECT).alias("dst")).union(views.select(node(VIEW)))
     mention = F.explode(F.array_distinct(sql_text.table_mentions("sql_text"))).alias("mention")
@@ -65,7 +65,7 @@ def register_views(files: DataFrame, objects: DataFrame, project: str = PROJECT)
     views = materialise(with_presence(views, outside.toDF(*VIEW), "name_taken"))
     lacks_input = is_true("lacks_input") | sql_text.names_an_undefined_table("sql_text")
     checked = materialise(
-        views.join(_inputs(views, outside), node(VIEW) == F.col("src"), "left").select(
+        views.join(view_inputs(views, outside), node(VIEW) == F.col("src"), "left").select(
             *VIEW,
             "sql_text",
             "name_taken",

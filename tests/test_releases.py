@@ -6,7 +6,7 @@ from contextlib import suppress
 import duckdb
 import pytest
 
-from fleetloom.catalog import releases
+from fleetloom.catalog import reading, releases
 from fleetloom.settings import SOURCE_TABLES
 from fleetloom.sources.schemas import RELEASES
 from fleetloom.sources.tables import table_path
@@ -87,6 +87,58 @@ def test_every_outcome_of_a_release(spark, folder):
     assert_same_rows(releases.release_data_diff(spark, folder).collect(), expected)
 
 
+def _write_releases(folder, *texts):
+    files = [
+        {"release_no": number, "file_path": f"a/{name}.sql", "file_text": text}
+        for number, release in enumerate(texts)
+        for name, text in release.items()
+    ]
+    return write_tables(folder, sql_releases=files)
+
+
+def test_a_deep_chain_is_read_a_batch_at_a_time(spark, tmp_path, monkeypatch, settings):
+    load, held = reading._load, []
+
+    def counted(objects, names):
+        found, uses, faults = load(objects, names)
+        held.append(len(found))
+        return found, uses, faults
+
+    monkeypatch.setattr(reading, "_load", counted)
+    monkeypatch.setattr(releases, "_VIEWS_PER_PLAN", 3)
+    chain = {f"v{n}": f"select x + 1 x from a.v{n + 1}" for n in range(6)}
+    folder = _write_releases(tmp_path, chain | {"v6": "select 9 x"}, chain | {"v6": "select 0 x"})
+    with settings({"spark.sql.view.maxNestedViewDepth": "5"}):
+        served = releases.catalog_sync_serve(spark, folder).where("row_kind != 'header'").collect()
+        changes = releases.release_data_diff(spark, folder).collect()
+    assert_same_rows(served, [("a", f"v{n}", "data", str(6 - n)) for n in range(7)])
+    assert_same_rows(changes, [("a", f"v{n}", "rows_changed", 1, 1, 1, 1) for n in range(7)])
+    assert max(held) == 3 + 1
+
+
+def test_batches_change_no_views_readability(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "_VIEWS_PER_PLAN", 6)
+    # Made-up texts that mislead a pattern, cannot be stored, or are broken on purpose.
+    readable = {
+        "early": "select * from (a.late)",
+        "failing": "select 1 x, 1 / id y from range(1)",
+        "interval": "select 1 x, make_interval(1) y",
+        "void": "select null n, 1 `x. y`",
+        "late": "select f.x, v.* from a.failing f, a.interval i, a.void v",
+        "seeming": "select 1 x, a.circle from (select 2 circle) a",
+        "circle": "select * from a.seeming",
+    }
+    unreadable = {
+        "broken": "select missing",
+        "leaning": "select * from a.broken",
+        "ping": "select * from a.pong",
+        "pong": "select * from a.ping",
+    }
+    changes = releases.release_data_diff(spark, _write_releases(tmp_path, readable | unreadable))
+    expected = dict.fromkeys(readable, 1) | dict.fromkeys(unreadable)
+    assert_same_rows(changes.select("view_name", "rows_after").collect(), expected.items())
+
+
 def _served_by_duckdb(data_dir):
     files = read_rows(data_dir, RELEASES)
     newest, texts = max(file["release_no"] for file in files), {}
