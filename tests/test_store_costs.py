@@ -11,7 +11,7 @@ from fleetloom.mart.columns import MART_COLUMNS
 from fleetloom.mart.store import StoredMart
 from fleetloom.settings import AS_OF
 from fleetloom.sources.stored import StoredTable
-from tests.support import assert_matches_spec, write_tables
+from tests.support import assert_matches_spec, rows_of, write_tables
 
 CALENDAR = [{"my_date": date(2024, 6, day)} for day in range(1, 31)]
 
@@ -30,6 +30,19 @@ def seen(vehicle, day, contact=None, loaded_day=None):
     }
 
 
+def held(vehicle, contact, start, end):
+    """An assignment in June that is made up for these tests."""
+    return {
+        "assignment_id": 100 * vehicle + contact,
+        "vehicle_id": vehicle,
+        "contact_id": contact,
+        "created_at": datetime(2024, 6, start),
+        "ended_at": datetime(2024, 6, end),
+        "is_current": False,
+        "updated_at": datetime(2024, 6, end),
+    }
+
+
 def shuffles_of(column, frame):
     """How many shuffles in a frame's plan carry the column."""
 
@@ -104,3 +117,30 @@ def test_a_write_gives_the_session_its_settings_back(spark, settings, tmp_path):
     with settings({split: 2**30}):
         StoredTable(spark, str(tmp_path)).replace(spark.range(1), "all")
         assert spark.conf.get(split) == str(2**30)
+
+
+def test_new_counts_and_sheets_share_one_write_without_a_shuffle(catch_up, wide_shuffles):
+    rows = [seen(vehicle, day, "Ana") for vehicle in (1, 2) for day in (2, 6, 12)]
+    history = [held(1, 1, 1, 8), held(2, 2, 1, 20)]
+    catch_up(vehicle_daily_snapshot=rows, vehicle_assignment_history=history)
+    # The 6th falls into an overlap and loses its count, and the 12th gains an operator.
+    mart = catch_up(
+        vehicle_daily_snapshot=rows,
+        vehicle_assignment_history=[*history, held(1, 3, 5, 20)],
+        locations=[{"group_id": 1}] * 2,
+    )
+    recounted = mart.restated.read().dropna().select("vehicle_id", "date_snapshot")
+    assert rows_of(recounted) == [(1, date(2024, 6, 6)), (1, date(2024, 6, 12))]
+    assert wide_shuffles[1:] == [0]
+
+
+def test_counts_left_by_a_stopped_correction_are_put_right(catch_up, tmp_path):
+    def knowing(*history):
+        rows = [seen(1, 6), seen(1, 12)]
+        catch_up(vehicle_daily_snapshot=rows, vehicle_assignment_history=history)
+
+    knowing(held(1, 1, 1, 4))
+    knowing(held(1, 1, 1, 4), held(1, 2, 5, 8))
+    max(tmp_path.glob("lookups/*/_DONE")).unlink()
+    # The second contact's debut moves to another vehicle, so the 6th is as it was at first.
+    knowing(held(1, 1, 1, 4), held(1, 2, 5, 8), held(2, 2, 1, 3), held(1, 3, 10, 20))
