@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fleetloom.functions.common import moment
 from fleetloom.mart.build import MartInputs, read_sources
 from fleetloom.mart.store import StoredMart, month_bounds
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.intervals import collapse_days, covers
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.settings import AS_OF
-from fleetloom.sources.scratch import new_folder
+from fleetloom.sources.scratch import materialise, new_folder
 from fleetloom.sources.versions import SheetVersions
 
 
@@ -86,8 +87,11 @@ def vehicle_mart_history_correction(
     first = knowing(history.where(updated < moment(month)))
     mart = _corrected(first, later, store or new_folder(spark, "mart"))
     key = ["vehicle_id", "date_snapshot"]
-    steps = mart.restated.read().groupBy(*key).agg(F.count_distinct("corrected_at").alias("steps"))
-    return skew_join(mart.read(), steps, key, "left").select(
+    # A vehicle has one record per day and step. As runs of days they are few beside the mart.
+    records = mart.restated.read().repartition("vehicle_id")
+    steps = records.groupBy(*key).agg(F.count_distinct("corrected_at").alias("steps"))
+    runs = broadcast_if_small(materialise(collapse_days(steps, "date_snapshot")))
+    return skew_join(mart.read(), runs, ["vehicle_id"], "left", covers("date_snapshot")).select(
         *key,
         "zid",
         "location",

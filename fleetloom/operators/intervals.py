@@ -68,6 +68,19 @@ def expand_days(intervals: DataFrame, name: str) -> DataFrame:
     )
 
 
+def collapse_days(rows: DataFrame, day: str) -> DataFrame:
+    """The reverse of ``expand_days``: one interval per unbroken run of otherwise equal rows."""
+    others = [name for name in rows.columns if name != day]
+    position = F.row_number().over(Window.partitionBy(*others).orderBy(day))
+    return (
+        rows.distinct()
+        .withColumn("_run", F.date_sub(day, position))
+        .groupBy(*others, "_run")
+        .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        .drop("_run")
+    )
+
+
 def boundaries(intervals: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
     """Two steps per interval: each amount is added on its first day and taken off after its last.
 

@@ -8,6 +8,7 @@ import pytest
 
 from fleetloom.mart.build import MartInputs
 from fleetloom.mart.columns import MART_COLUMNS
+from fleetloom.mart.corrections import vehicle_mart_history_correction
 from fleetloom.mart.store import StoredMart
 from fleetloom.settings import AS_OF
 from fleetloom.sources.stored import StoredTable
@@ -144,3 +145,18 @@ def test_counts_left_by_a_stopped_correction_are_put_right(catch_up, tmp_path):
     max(tmp_path.glob("lookups/*/_DONE")).unlink()
     # The second contact's debut moves to another vehicle, so the 6th is as it was at first.
     knowing(held(1, 1, 1, 4), held(1, 2, 5, 8), held(2, 2, 1, 3), held(1, 3, 10, 20))
+
+
+def test_restatements_are_counted_without_shuffling_the_mart(spark, settings, tmp_path):
+    late = held(1, 2, 4, 6) | {"updated_at": datetime(2024, 7, 2)}
+    data_dir = write_tables(
+        tmp_path,
+        calendar_days=CALENDAR,
+        vehicle_daily_snapshot=[seen(1, day) for day in (1, 2, 3, 4, 4, 5, 6, 8)],
+        vehicle_assignment_history=[held(1, 1, 2, 20), late | {"contact_id": 1}],
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = vehicle_mart_history_correction(spark, data_dir)
+        assert shuffles_of("customer_previous", result) == 0
+    counted = rows_of(result.select("date_snapshot", "restatements"))
+    assert [steps for _, steps in counted] == [0, 1, 1, 2, 2, 2, 1, 1]
