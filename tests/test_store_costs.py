@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetloom.mart import store
 from fleetloom.mart.build import MartInputs
 from fleetloom.mart.columns import MART_COLUMNS
 from fleetloom.mart.corrections import vehicle_mart_history_correction
@@ -160,3 +161,16 @@ def test_restatements_are_counted_without_shuffling_the_mart(spark, settings, tm
         assert shuffles_of("customer_previous", result) == 0
     counted = rows_of(result.select("date_snapshot", "restatements"))
     assert [steps for _, steps in counted] == [0, 1, 1, 2, 2, 2, 1, 1]
+
+
+def test_only_late_contacts_are_compared_with_stored_rows(catch_up, monkeypatch):
+    def noting(stored, contacts, restatements=store._restatements):
+        compared.extend(rows_of(contacts.select("contact_full_name")))
+        return restatements(stored, contacts)
+
+    compared, first = [], [seen(1, 1, "Ana"), seen(1, 3), seen(2, 3, loaded_day=9)]
+    catch_up(vehicle_daily_snapshot=first)
+    monkeypatch.setattr(store, "_restatements", noting)
+    late = [seen(1, 2, "Bo", loaded_day=5), seen(2, 3, "Cy", loaded_day=5)]
+    catch_up(vehicle_daily_snapshot=[*first, *late, seen(1, 4, "Di"), seen(2, 4, "Ed")])
+    assert compared == [("Bo",), ("Cy",)]
