@@ -14,6 +14,7 @@ from fleetloom.functions.common import moment
 from fleetloom.mart.days import VEHICLE_DAY
 from fleetloom.mart.history import current_versions
 from fleetloom.operators.latest import latest_per_key
+from fleetloom.operators.tiles import TILE, Tiles
 from fleetloom.settings import AS_OF
 from fleetloom.sources.keyed import MergedTable
 from fleetloom.sources.schemas import HISTORY, SCHEMAS, SNAPSHOT
@@ -31,11 +32,18 @@ def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
 def merge_snapshot_load(table: StoredTable, load: DataFrame, label: str) -> None:
     """Merge a batch of snapshot rows, rewriting only the days that it has rows for."""
 
-    def keep_last_loaded(rows: DataFrame) -> DataFrame:
+    def keep_last_loaded(rows: DataFrame, *keys: str) -> DataFrame:
         first_seen = F.min("first_loaded_at")
-        return latest_per_key(rows, VEHICLE_DAY, ["loaded_at"], first_loaded_at=first_seen)
+        return latest_per_key(rows, keys, ["loaded_at"], first_loaded_at=first_seen)
 
-    table.merge(load.withColumn("first_loaded_at", F.col("loaded_at")), label, keep_last_loaded)
+    def combine(rows: DataFrame) -> DataFrame:
+        vehicle, day = VEHICLE_DAY
+        if (tiles := Tiles(rows, vehicle, day)).fit:
+            return keep_last_loaded(tiles.spread(rows), day, vehicle, TILE).drop(TILE)
+        return keep_last_loaded(rows, vehicle, day).hint("rebalance", day)
+
+    batch = load.withColumn("first_loaded_at", F.col("loaded_at"))
+    table.merge(batch, label, combine, VEHICLE_DAY, shuffle=False)
 
 
 def snapshot_load_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

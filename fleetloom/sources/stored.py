@@ -13,15 +13,19 @@ writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from fleetloom.operators.joins import is_small, skew_join
+from fleetloom.sources.scratch import materialise
+
 Partitions = Collection[date | str]
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +43,8 @@ _ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
 _MAX_SPLIT_BYTES = 32 * 1024 * 1024
 # HotSpot leaves methods with more bytecode than this to its interpreter.
 _JIT_LIMIT = 8000
+# Keys pack so tightly on disk that the size of their files alone says too little.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -101,10 +107,30 @@ class StoredTable:
         """Add rows and keep the stored ones, except those of the partitions in ``replacing``."""
         self._write(rows, "append", label, replacing, shuffle)
 
-    def merge(self, batch: DataFrame, label: str, combine: Combine) -> None:
-        """Rewrite the partitions that a batch touches as ``combine`` of their rows and its own."""
-        if touched := self.partitions_of(batch):
-            self.replace(combine(self.read(touched).unionByName(batch)), label, touched)
+    def merge(
+        self,
+        batch: DataFrame,
+        label: str,
+        combine: Combine,
+        keys: Sequence[str] = (),
+        shuffle: bool = True,
+    ) -> None:
+        """Rewrite the partitions that a batch touches as ``combine`` of their rows and its own.
+
+        If ``combine`` treats each value of ``keys`` on its own, and the batch has few of them in
+        stored partitions, the stored rows with other keys are copied as they are.
+        """
+        if not (touched := self.partitions_of(batch)):
+            return
+        stored, copied = self.read(touched), self.read([])
+        if keys and (known := set(touched) & set(self.partitions())):
+            late = batch.where(F.col(self.partition_by).isin(known))
+            named = materialise(late.select(*keys).distinct())
+            if is_small(named) and named.count() <= _MAX_BROADCAST_KEYS:
+                copied = skew_join(stored, F.broadcast(named), keys, "left_anti")
+                stored = skew_join(stored, F.broadcast(named), keys, "left_semi")
+        merged = combine(stored.unionByName(batch))
+        self.replace(merged.unionByName(copied), label, touched, shuffle)
 
     def compact(self, combine: Combine = lambda rows: rows) -> None:
         """Rewrite, through ``combine``, the partitions that have collected too many appends."""

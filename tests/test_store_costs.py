@@ -6,13 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetloom.ingest import loads
 from fleetloom.mart import store
 from fleetloom.mart.build import MartInputs
 from fleetloom.mart.columns import MART_COLUMNS
 from fleetloom.mart.corrections import vehicle_mart_history_correction
 from fleetloom.mart.store import StoredMart
+from fleetloom.operators.tiles import TILE_ROWS_SETTING, Tiles
 from fleetloom.settings import AS_OF
+from fleetloom.sources.schemas import SNAPSHOT
 from fleetloom.sources.stored import StoredTable
+from fleetloom.sources.tables import read_table
 from tests.support import assert_matches_spec, rows_of, write_tables
 
 CALENDAR = [{"my_date": date(2024, 6, day)} for day in range(1, 31)]
@@ -45,6 +49,10 @@ def held(vehicle, contact, start, end):
     }
 
 
+def snapshot_of(spark, folder, rows):
+    return read_table(spark, write_tables(folder, vehicle_daily_snapshot=rows), SNAPSHOT)
+
+
 def shuffles_of(column, frame):
     """How many shuffles in a frame's plan carry the column."""
 
@@ -174,3 +182,30 @@ def test_only_late_contacts_are_compared_with_stored_rows(catch_up, monkeypatch)
     late = [seen(1, 2, "Bo", loaded_day=5), seen(2, 3, "Cy", loaded_day=5)]
     catch_up(vehicle_daily_snapshot=[*first, *late, seen(1, 4, "Di"), seen(2, 4, "Ed")])
     assert compared == [("Bo",), ("Cy",)]
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (20, 2)])
+def test_a_merge_shuffles_its_rows_once_unless_a_vehicle_is_hot(
+    spark, settings, tmp_path, wide_shuffles, copies, shuffles
+):
+    first = [seen(vehicle, 1, "Ana") for vehicle in (None, *range(1, 12))]
+    second = [seen(None, 1, "Bo", loaded_day=9), *[seen(1, 1, loaded_day=9)] * copies]
+    table = loads.snapshot_table(spark, str(tmp_path / "table"))
+    with settings({TILE_ROWS_SETTING: 4}):
+        for label, rows in {"first": first, "second": second}.items():
+            loads.merge_snapshot_load(table, snapshot_of(spark, tmp_path / label, rows), label)
+    columns = "vehicle_id", "contact_full_name", "day(loaded_at)", "day(first_loaded_at)"
+    expected = [(None, "Bo", 9, 2), (1, None, 9, 2), *((n, "Ana", 2, 2) for n in range(2, 12))]
+    assert rows_of(table.read().selectExpr(*columns)) == expected
+    assert wide_shuffles == [1, shuffles]
+
+
+def test_tiles_stay_small_and_hold_few_days(spark, settings):
+    day = "date_add(DATE '2024-01-01', int(id % 30)) AS day"
+    rows = spark.range(30_000).selectExpr("id div 30 AS key", day)
+    with settings({TILE_ROWS_SETTING: 2_000}):
+        tiles = Tiles(rows, "key", "day")
+    placed = tiles.spread(rows).selectExpr("spark_partition_id() AS task", "day").toPandas()
+    days = placed.groupby("task").day
+    assert tiles.fit and len(placed) == 30_000
+    assert days.size().max() < 2_500 and days.nunique().max() == 7
