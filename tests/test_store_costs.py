@@ -209,3 +209,23 @@ def test_tiles_stay_small_and_hold_few_days(spark, settings):
     days = placed.groupby("task").day
     assert tiles.fit and len(placed) == 30_000
     assert days.size().max() < 2_500 and days.nunique().max() == 7
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (40, 3)])
+def test_a_backfill_shuffles_its_rows_once_unless_a_vehicle_is_hot(
+    spark, settings, tmp_path, wide_shuffles, copies, shuffles
+):
+    contacts = {1: None, 2: "Ana", 5: None, 6: None, 7: "Bo", 28: None}
+    rows = [seen(n, day, who and f"{who} {n}") for n in range(9) for day, who in contacts.items()]
+    rows += [seen(1, 7, loaded_day=20)] * copies + [seen(99, 6) | {"vehicle_name": "V2"}]
+    data_dir = write_tables(
+        tmp_path / "data",
+        calendar_days=CALENDAR,
+        vehicle_daily_snapshot=rows,
+        vehicle_assignment_history=[held(n % 8, n, n + 1, n + 10) for n in range(16)],
+    )
+    with settings({TILE_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        mart = StoredMart(MartInputs.read(spark, data_dir, AS_OF), str(tmp_path / "store"))
+        mart.backfill()
+    assert_matches_spec(mart.table.read().select(*MART_COLUMNS), data_dir, "vehicle_mart")
+    assert wide_shuffles == [shuffles]
