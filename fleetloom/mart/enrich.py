@@ -11,6 +11,7 @@ from fleetloom.operators.intervals import covers
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.latest import latest_per_key
 from fleetloom.operators.sequences import Sequences
+from fleetloom.operators.tiles import week_number
 from fleetloom.sources.schemas import CUSTOMERS, LOCATIONS, SNAPSHOT
 from fleetloom.sources.tables import read_table
 
@@ -99,19 +100,20 @@ def with_last_contact(rows: DataFrame) -> DataFrame:
     return Sequences(rows, "vehicle_name", NAME_ORDER).fill_forward(rows, CONTACT, LAST_CONTACT)
 
 
-def with_last_contact_by_day(rows: DataFrame) -> DataFrame:
+def with_last_contact_by_week(rows: DataFrame) -> DataFrame:
     """Like ``with_last_contact``, for plans that may not sample the rows first.
 
-    Each name is split by day, and a day starts from what the days before it closed with. Only the
-    distinct trail is sorted, and only rows without a contact are joined to it.
+    Each name is split by week, and a week starts from what the weeks before it closed with. Only
+    the distinct trail is sorted, and only rows without a contact are joined to it.
     """
-    name, (day, *within_day) = "vehicle_name", NAME_ORDER
-    trail = rows.select(*CONTACT_TRAIL).distinct()
-    closing = F.max_by(CONTACT, F.when(F.isnotnull(CONTACT), F.struct(*within_day)))
-    earlier_days = Window.partitionBy(name).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    openings = trail.groupBy(name, day).agg(F.last(closing, True).over(earlier_days).alias(CONTACT))
-    # An opening has no load time, so it sorts before the rows of its day.
-    last = F.last(CONTACT, True).over(Window.partitionBy(name, day).orderBy(*within_day))
+    name, week = "vehicle_name", "_week"
+    weekly = rows.select(*CONTACT_TRAIL, week_number("snapshot_date").alias(week))
+    trail = weekly.distinct()
+    closing = F.max_by(CONTACT, F.when(F.isnotnull(CONTACT), F.struct(*NAME_ORDER)))
+    earlier = Window.partitionBy(name).orderBy(week).rowsBetween(Window.unboundedPreceding, -1)
+    openings = weekly.groupBy(name, week).agg(F.last(closing, True).over(earlier).alias(CONTACT))
+    # An opening has no date, so it sorts before the rows of its week.
+    last = F.last(CONTACT, True).over(Window.partitionBy(name, week).orderBy(*NAME_ORDER))
     fills = (
         trail.unionByName(openings, allowMissingColumns=True)
         .withColumn(LAST_CONTACT, last)

@@ -24,12 +24,12 @@ def define_mart_view(
     """Define the view over a data folder. This reads no rows and stores none.
 
     The sources may change and grow afterwards, so nothing is decided from their present state:
-    no table is marked for broadcast, and hot vehicle names are split by day instead of by sample.
+    no table is marked for broadcast, and hot vehicle names are split by week instead of by sample.
     """
     snapshot, history, calendar, *sheets = read_sources(spark, data_dir)
     periods = operator_periods(history, calendar, as_of)
     inputs = MartInputs(snapshot.where(is_real()), periods, *sheets, as_of)
-    counted = enrich.with_operator_count(enrich.with_last_contact_by_day(inputs.rows), periods)
+    counted = enrich.with_operator_count(enrich.with_last_contact_by_week(inputs.rows), periods)
     inputs.finish(counted, hints=False).createOrReplaceTempView(name)
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetloom.ingest import loads
-from fleetloom.mart import store
+from fleetloom.mart import named_view, store
 from fleetloom.mart.build import MartInputs
 from fleetloom.mart.columns import MART_COLUMNS
 from fleetloom.mart.corrections import vehicle_mart_history_correction
@@ -229,3 +229,22 @@ def test_a_backfill_shuffles_its_rows_once_unless_a_vehicle_is_hot(
         mart.backfill()
     assert_matches_spec(mart.table.read().select(*MART_COLUMNS), data_dir, "vehicle_mart")
     assert wide_shuffles == [shuffles]
+
+
+def test_the_view_carries_contacts_over_weeks_with_one_summary_for_each(spark, settings, tmp_path):
+    def shuffled_rows(node):
+        children = node.children()
+        below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    contacts, days = {3: "Ana", 21: "Bo", 22: ""}, [*range(1, 6), *range(13, 30)]
+    rows = [seen(vehicle, day, contacts.get(day)) for vehicle in range(5) for day in days]
+    data_dir = write_tables(tmp_path, vehicle_daily_snapshot=rows)
+    named_view.define_mart_view(spark, data_dir, "weekly_mart")
+    assert_matches_spec(spark.table("weekly_mart"), data_dir, "vehicle_mart")
+    with settings({"spark.sql.adaptive.enabled": False}):
+        carried = spark.table("weekly_mart").select("customer_previous")
+        carried.collect()
+    assert 0 < shuffled_rows(carried._jdf.queryExecution().executedPlan()) < 3 * len(rows)
